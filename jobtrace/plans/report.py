@@ -263,9 +263,9 @@ def cluster_report(spark: SparkSession, data_dir: str, target: str | None = None
     clean = r.jobs.groupBy("cluster").agg(F.count("*").alias("clean_jobs"))
     in_window = r.rows.groupBy("cluster").agg(F.count("*").alias("window_jobs"))
     written = listing.groupBy("cluster").agg(F.count("*").cast("int").alias("views_written"))
-    uses_util = F.col("utilization")
+    uses_util = F.col("_util_on")
     return (
-        r.config.select("cluster", "utilization")
+        r.config.select("cluster", F.col("utilization").alias("_util_on"))
         .join(r.window.select("cluster", "window_start", "window_end"), "cluster")
         .join(clean, "cluster", "left")
         .join(in_window, "cluster", "left")
