@@ -13,6 +13,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
+# Folder chosen for a local session that has no checkpoint folder configured.
+LOCAL_DIR_CONF = "jobtrace.work.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -24,14 +26,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     to one machine cannot hold checkpoints that executors elsewhere must read.
     """
     sc = spark.sparkContext
-    conf = spark.conf.get(WORK_DIR_CONF, None)
+    conf = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get(LOCAL_DIR_CONF, None)
     if not conf:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{WORK_DIR_CONF} is not set; a cluster run needs a shared folder for checkpoints and tables"
             )
         conf = tempfile.mkdtemp(prefix="jobtrace-")
-        spark.conf.set(WORK_DIR_CONF, conf)
+        spark.conf.set(LOCAL_DIR_CONF, conf)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(conf)
     return conf
@@ -39,7 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared working folder."""
-    root = spark.conf.get("jobtrace.work.dir", None) or checkpoint_dir(spark).rstrip("/")
+    configured = checkpoint_dir(spark)
+    root = spark.conf.get(LOCAL_DIR_CONF, None) or configured
     return "/".join([root.rstrip("/"), *parts])
 
 
