@@ -7,7 +7,7 @@ table itself, so a pointer jumps 1, 2, 4, ... steps and any chain of depth
 ``d`` resolves in about ``log2(d)`` joins. No depth cap applies.
 
 Every round only touches the rows that have a parent and are not yet
-resolved; the link table is checkpointed to the shared folder each round so
+resolved; the link table is written to the shared folder each round so
 lineage stays short and a lost executor costs one round, not the whole walk.
 """
 
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtrace.session import materialize
+
 
 def resolve_parents(jobs: DataFrame) -> DataFrame:
     """Links ``(cluster, node, anc, anc_job)``: each row with a parent id to the
@@ -42,14 +44,14 @@ def chain_heads(jobs: DataFrame) -> DataFrame:
     whose walk revisits a row (a cycle, or a path into one) gets null head and
     depth. Needs a checkpoint folder on the session.
     """
-    links = resolve_parents(jobs).checkpoint()
+    links = materialize(resolve_parents(jobs))
     has_link = links.select("cluster", F.col("node").alias("anc"), F.lit(True).alias("_linked"))
     state = (
         links.join(has_link, ["cluster", "anc"], "left")
         .select("cluster", "node", "anc", "anc_job", F.lit(1).alias("dist"),
                 F.col("_linked").isNull().alias("done"))
-        .checkpoint()
     )
+    state = materialize(state)
     previous = None
     while True:
         active = state.filter(~F.col("done"))
@@ -73,7 +75,7 @@ def chain_heads(jobs: DataFrame) -> DataFrame:
             (F.col("dist") + F.col("_dist")).alias("dist"),
             F.col("_done").alias("done"),
         )
-        state = state.filter(F.col("done")).unionByName(stepped).checkpoint()
+        state = materialize(state.filter(F.col("done")).unionByName(stepped))
 
     resolved = state.select(
         "cluster",

@@ -9,8 +9,8 @@ Build order:
    are broadcast back (their size is the number of clusters).
 4. ``chain_heads`` resolves dependency chains by pointer doubling.
 
-Steps 2 to 4 read the typed rows several times, so those are checkpointed
-once to the shared folder first.
+Steps 2 to 4 read the typed rows several times, so those are written once
+to the shared folder first.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from jobtrace.functions import columns as C
 from jobtrace.operators.cleaning import clean_rows
 from jobtrace.operators.dependencies import chain_heads
+from jobtrace.session import materialize
 
 # (source column, code column) of the attributes numbered by first appearance.
 CODED_ATTRIBUTES = [
@@ -199,8 +200,8 @@ def build_job_table(scan: DataFrame, **options) -> DataFrame:
     """The full job table from scan rows. Runs a few small actions (checkpoints
     and the pointer-doubling rounds); the returned frame is still lazy in its
     final joins."""
-    typed = typed_jobs(scan, **options).checkpoint()
-    codes = code_tables(typed).checkpoint()
+    typed = materialize(typed_jobs(scan, **options))
+    codes = materialize(code_tables(typed))
     small = codes.count() <= CODE_BROADCAST_ROWS
     coded = attach_codes(typed, codes, broadcast=small)
     scored = attach_scores(coded)

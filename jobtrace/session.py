@@ -9,8 +9,9 @@ a local-mode session without that setting gets a fresh folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 # Folder chosen for a local session that has no checkpoint folder configured.
@@ -61,3 +62,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once as Parquet under the shared working folder and returns
+    the written table: later reads are columnar and pruned, and the lineage
+    stops here, so a lost executor never recomputes the steps before it."""
+    spark = df.sparkSession
+    path = work_dir(spark, "jobtrace", "stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

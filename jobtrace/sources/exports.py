@@ -148,8 +148,8 @@ def bind_fields(with_manifest: DataFrame) -> DataFrame:
         null_if_blank_token(F.get(F.col("_pieces"), F.col("_positions")[i])).alias(name)
         for i, (_, name) in enumerate(EXPORT_FIELDS)
     ]
-    return computed_once(
-        df,
+    return df.select(
+        "*",
         (F.col("_text") == F.col("_header_text")).alias("_is_header"),
         (F.size("_pieces") == F.col("_header_size")).alias("_fits"),
         *bound,
@@ -198,12 +198,13 @@ def bad_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 def usable_scan_rows(scan: DataFrame) -> DataFrame:
     """Scan rows that are not quarantined by :func:`bad_lines`: the id parses and
     every time field is ``Unknown``, missing or a valid time."""
-    return scan.filter(
+    usable = (
         F.col("job_id_raw").try_cast("long").isNotNull()
         & ~bad_time(F.col("submit"))
         & ~bad_time(F.col("start"))
         & ~bad_time(F.col("end_time"))
     )
+    return computed_once(scan, usable.alias("_usable")).filter("_usable").drop("_usable")
 
 
 def base_name(file_name: Column | str) -> Column:
