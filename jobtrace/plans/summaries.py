@@ -167,16 +167,23 @@ def wait_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
-def distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct submitting users per cluster and day (HyperLogLog++)."""
+def distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct submitting users per cluster and day.
+
+    A HyperLogLog sketch misses the 5% bound now and then on days with a
+    dozen users (register collisions), so the count is exact instead, in two
+    aggregation levels: distinct (cluster, day, user) triples first, combined
+    map-side, then a plain count per day. The shuffle carries the distinct
+    triples, not the rows.
+    """
     scan = inputs.scan(spark, data_dir)
     submit = C.parse_timestamp("submit")
     rows = scan.select("cluster", F.to_date(submit).alias("day"), "user_name").filter(
         F.col("day").isNotNull() & F.col("user_name").isNotNull()
     )
-    return rows.groupBy("cluster", "day").agg(
-        F.count("*").alias("n_rows"),
-        F.greatest(F.approx_count_distinct("user_name", rsd), F.lit(1)).cast("long").alias("n_users"),
+    per_user = rows.groupBy("cluster", "day", "user_name").agg(F.count("*").alias("_n"))
+    return per_user.groupBy("cluster", "day").agg(
+        F.sum("_n").cast("long").alias("n_rows"), F.count("*").cast("long").alias("n_users")
     )
 
 
