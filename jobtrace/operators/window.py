@@ -45,6 +45,19 @@ def report_window(scan: DataFrame, config: DataFrame, anchor: str = "last_line",
     )
 
 
+def window_from_anchors(anchors: DataFrame, config: DataFrame, hours: int | None = None) -> DataFrame:
+    """The report window from stored anchors (see ``window_anchors`` of the job
+    store): same result as :func:`report_window` with ``anchor='last_line'``,
+    without reading the export again."""
+    length = F.lit(hours) if hours is not None else F.col("hours")
+    return anchors.join(F.broadcast(config.select("cluster", "hours")), "cluster").select(
+        "cluster",
+        "anchor_line_no",
+        F.timestamp_add("HOUR", -length, F.col("anchor_t")).alias("window_start"),
+        F.col("anchor_t").alias("window_end"),
+    )
+
+
 def longest_job(jobs: DataFrame) -> DataFrame:
     """``(cluster, max_run_s, line_no)``: the longest run, smallest line on ties."""
     return jobs.groupBy("cluster").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtrace.session import work_dir
 from jobtrace.sources import tables
 from jobtrace.sources.exports import scan_accounting
-from jobtrace.sources.job_store import stored_job_table
+from jobtrace.sources.job_store import read_anchors, read_job_table, resolve_builds
 
 
 def lines_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -28,8 +28,32 @@ def job_store_root(spark: SparkSession) -> str:
     return work_dir(spark, "jobtrace", "job_store")
 
 
+def source_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Names the input tables with their files' sizes and modification times,
+    so a session recomputes the content fingerprint only when they change."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in ("export_files", "export_lines"):
+        path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        for st in fs.listStatus(path):
+            entries.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(sorted(entries))
+
+
+def builds(spark: SparkSession, data_dir: str, **options) -> dict[str, str]:
+    lines, files = lines_and_files(spark, data_dir)
+    return resolve_builds(spark, lines, files, job_store_root(spark), source_key=source_key(spark, data_dir), **options)
+
+
 def jobs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The job table of every cluster, built once and reused while the exports
     and options stay the same."""
-    lines, files = lines_and_files(spark, data_dir)
-    return stored_job_table(spark, lines, files, job_store_root(spark), **options)
+    return read_job_table(spark, builds(spark, data_dir, **options))
+
+
+def jobs_and_anchors(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame, DataFrame]:
+    """The job table and the stored report-window anchors of every cluster."""
+    current = builds(spark, data_dir, **options)
+    return read_job_table(spark, current), read_anchors(spark, current)

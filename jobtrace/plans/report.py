@@ -11,15 +11,16 @@ from jobtrace.functions import columns as C
 from jobtrace.operators import load, views
 from jobtrace.operators import window as W
 from jobtrace.plans import inputs
-from jobtrace.session import work_dir
+from jobtrace.session import materialize, work_dir
 
 
 @dataclass
 class ReportInputs:
     """Everything the report of all configured clusters is built from."""
 
+    spark: SparkSession
+    data_dir: str
     jobs: DataFrame
-    scan: DataFrame
     config: DataFrame
     window: DataFrame
     rows: DataFrame  # window jobs with their job-table columns and phase
@@ -28,19 +29,26 @@ class ReportInputs:
     def domain(self) -> DataFrame:
         return views.node_domain(self.config)
 
+    @property
+    def scan(self) -> DataFrame:
+        return inputs.scan(self.spark, self.data_dir)
+
 
 def report_inputs(spark: SparkSession, data_dir: str, hours: int | None = None) -> ReportInputs:
-    jobs = inputs.jobs(spark, data_dir)
-    scan = inputs.scan(spark, data_dir)
+    """The job table, the report window of every cluster (from anchors stored
+    with the job table) and the jobs of the padded window, written once so
+    the several outputs of a report do not recompute them."""
+    jobs, anchors = inputs.jobs_and_anchors(spark, data_dir)
     config = inputs.config(spark, data_dir)
-    window = W.report_window(scan, config, hours=hours)
-    rows = W.window_cut(jobs, window, W.longest_job(jobs))
-    return ReportInputs(jobs, scan, config, window, rows)
+    window = W.window_from_anchors(anchors, config, hours=hours)
+    rows = materialize(W.window_cut(jobs, window, W.longest_job(jobs)))
+    return ReportInputs(spark, data_dir, jobs, config, window, rows)
 
 
 def report_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's report window, ending at the last usable export line."""
-    return W.report_window(inputs.scan(spark, data_dir), inputs.config(spark, data_dir))
+    _, anchors = inputs.jobs_and_anchors(spark, data_dir)
+    return W.window_from_anchors(anchors, inputs.config(spark, data_dir))
 
 
 def node_domain(spark: SparkSession, data_dir: str) -> DataFrame:

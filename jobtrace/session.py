@@ -72,3 +72,16 @@ def materialize(df: DataFrame) -> DataFrame:
     path = work_dir(spark, "jobtrace", "stages", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions ``df`` over all cores when its input has fewer
+    partitions than the session's parallelism (a few large files or row
+    groups). Large inputs already have many splits and pass unchanged, so the
+    extra shuffle only ever moves small data."""
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

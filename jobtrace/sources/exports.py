@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrace.functions.columns import col_, null_if_blank_token, parse_timestamp
+from jobtrace.session import spread
 
 # Header names of the 22 exported fields and the column each binds to.
 EXPORT_FIELDS = [
@@ -132,7 +133,7 @@ def lines_of(lines: DataFrame, chosen_files: DataFrame, extra: list[str] | None
             *[F.array_position("_header_pieces", F.lit(h)).cast("int") - 1 for h, _ in EXPORT_FIELDS]
         ).alias("_positions"),
     )
-    return lines.join(F.broadcast(manifest), "file_name")
+    return spread(lines.join(F.broadcast(manifest), "file_name"))
 
 
 def bind_fields(with_manifest: DataFrame) -> DataFrame:

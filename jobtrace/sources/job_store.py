@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrace.operators.jobs import JOB_TABLE_COLUMNS, JOB_TABLE_SCHEMA, build_job_table
+from jobtrace.functions.columns import parse_timestamp
 from jobtrace.sources.exports import newest_exports, scan_accounting, usable_scan_rows
 
 
@@ -116,17 +117,40 @@ def _pointer_name(cluster: str) -> str:
     return cluster.encode("utf-8").hex() or "empty"
 
 
-def stored_job_table(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str,
-                     clusters: list[str] | None = None, as_of: str | None = None, clear: bool = False,
-                     **options) -> DataFrame:
-    """The job table of the given clusters (all with an export when None),
-    reused from ``root`` where the fingerprint is unchanged and rebuilt, for
-    the stale clusters only, otherwise."""
+ANCHOR_SCHEMA = "cluster string, anchor_line_no bigint, anchor_t timestamp_ntz, max_t timestamp_ntz"
+
+# Fingerprints already computed in this application, by source key; a source
+# key names the input files with their sizes and modification times.
+_KNOWN_FINGERPRINTS: dict[tuple, dict[str, str]] = {}
+
+
+def window_anchors(scan: DataFrame) -> DataFrame:
+    """Per cluster the report window's possible ends, from raw scan rows: the
+    end (else start) time of the last line that has one, and the greatest
+    such time of any line."""
+    t = F.coalesce(parse_timestamp("end_time"), parse_timestamp("start"))
+    usable = scan.select("cluster", "line_no", t.alias("_t")).filter(F.col("_t").isNotNull())
+    return usable.groupBy("cluster").agg(
+        F.max_by(F.struct("line_no", "_t"), "line_no").alias("_last"), F.max("_t").alias("max_t")
+    ).select("cluster", F.col("_last.line_no").alias("anchor_line_no"), F.col("_last._t").alias("anchor_t"), "max_t")
+
+
+def resolve_builds(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str,
+                   clusters: list[str] | None = None, as_of: str | None = None, clear: bool = False,
+                   source_key: tuple | None = None, **options) -> dict[str, str]:
+    """Build folder holding the current job table of each wanted cluster,
+    building the stale clusters (all of them in one run) first."""
     fs = _Files(spark, root)
-    prints = source_fingerprint(lines, files, as_of, options)
-    if clusters is not None:
-        prints = prints.filter(F.col("cluster").isin(clusters))
-    wanted = {r["cluster"]: r["fingerprint"] for r in prints.select("cluster", "fingerprint").collect()}
+    memo_key = None
+    if source_key is not None:
+        memo_key = (spark.sparkContext.applicationId, source_key, options_text(as_of, options))
+    wanted_all = _KNOWN_FINGERPRINTS.get(memo_key) if memo_key else None
+    if wanted_all is None:
+        prints = source_fingerprint(lines, files, as_of, options)
+        wanted_all = {r["cluster"]: r["fingerprint"] for r in prints.select("cluster", "fingerprint").collect()}
+        if memo_key:
+            _KNOWN_FINGERPRINTS[memo_key] = wanted_all
+    wanted = {c: fp for c, fp in wanted_all.items() if clusters is None or c in clusters}
 
     current: dict[str, str] = {}
     stale: list[str] = []
@@ -143,27 +167,59 @@ def stored_job_table(spark: SparkSession, lines: DataFrame, files: DataFrame, ro
     if stale:
         build = f"{root}/build-{uuid.uuid4().hex}"
         exports = newest_exports(files).filter(F.col("cluster").isin(stale))
-        scan = usable_scan_rows(scan_accounting(lines, files, exports=exports))
-        table = build_job_table(scan, as_of=as_of, **options)
-        table.write.mode("errorifexists").partitionBy("cluster").parquet(build)
+        scan = scan_accounting(lines, files, exports=exports)
+        window_anchors(scan).write.parquet(f"{build}/_anchors")
+        table = build_job_table(usable_scan_rows(scan), as_of=as_of, **options)
+        table.write.mode("append").partitionBy("cluster").parquet(build)
         for cluster in stale:
             version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
             fs.write_text(f"{root}/current/{_pointer_name(cluster)}/{version}", f"{wanted[cluster]} {build}")
             current[cluster] = build
+    return current
 
-    if not current:
-        return spark.createDataFrame([], JOB_TABLE_SCHEMA)
-    by_build: dict[str, list[str]] = {}
+
+def _by_build(current: dict[str, str]) -> list[tuple[str, list[str]]]:
+    grouped: dict[str, list[str]] = {}
     for cluster, build in current.items():
-        by_build.setdefault(build, []).append(cluster)
+        grouped.setdefault(build, []).append(cluster)
+    return sorted(grouped.items())
+
+
+def read_job_table(spark: SparkSession, current: dict[str, str]) -> DataFrame:
+    """The stored job table of the clusters in ``current`` (cluster -> build)."""
     parts = [
         spark.read.schema(JOB_TABLE_SCHEMA).parquet(build).filter(F.col("cluster").isin(names)).select(
             *JOB_TABLE_COLUMNS
         )
-        for build, names in sorted(by_build.items())
+        for build, names in _by_build(current)
     ]
+    if not parts:
+        return spark.createDataFrame([], JOB_TABLE_SCHEMA)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
+
+def read_anchors(spark: SparkSession, current: dict[str, str]) -> DataFrame:
+    """The stored window anchors of the clusters in ``current``."""
+    parts = [
+        spark.read.schema(ANCHOR_SCHEMA).parquet(f"{build}/_anchors").filter(F.col("cluster").isin(names))
+        for build, names in _by_build(current)
+    ]
+    if not parts:
+        return spark.createDataFrame([], ANCHOR_SCHEMA)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def stored_job_table(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str,
+                     clusters: list[str] | None = None, as_of: str | None = None, clear: bool = False,
+                     **options) -> DataFrame:
+    """The job table of the given clusters (all with an export when None),
+    reused from ``root`` where the fingerprint is unchanged and rebuilt, for
+    the stale clusters only, otherwise."""
+    current = resolve_builds(spark, lines, files, root, clusters, as_of, clear, **options)
+    return read_job_table(spark, current)
