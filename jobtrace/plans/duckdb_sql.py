@@ -284,8 +284,250 @@ DROP_ZERO_NODES_SQL = "WITH " + SCAN_ACCOUNTING_CTE + r"""
 SELECT cluster, line_no, nnodes FROM scan WHERE try_cast(trim(nnodes) AS INTEGER) IS DISTINCT FROM 0
 """
 
+WINDOW_CTE = JOBS_CTE + rf""",
+anchor_t AS (
+  SELECT cluster, line_no, coalesce({_ts('end_time')}, {_ts('start')}) AS t FROM scan
+),
+win AS (
+  SELECT a.cluster, arg_max(a.t, a.line_no) - to_hours(any_value(c.hours)) AS ws, arg_max(a.t, a.line_no) AS we
+  FROM anchor_t a JOIN cluster_config c USING (cluster) WHERE a.t IS NOT NULL GROUP BY a.cluster
+),
+bounds AS (
+  SELECT w.cluster, w.ws, w.we, w.ws - to_seconds(m.mr) AS lo, w.we + to_seconds(m.mr) AS hi
+  FROM win w JOIN (SELECT cluster, max(run_s) AS mr FROM jobs GROUP BY cluster) m USING (cluster)
+),
+phased AS (
+  SELECT j.*, CASE
+      WHEN j.submit_ts >= b.lo AND j.submit_ts < b.hi THEN 'workload'
+      WHEN j.submit_ts < b.lo AND j.start_ts >= b.lo THEN 'queue'
+      WHEN j.submit_ts < b.lo AND j.start_ts < b.lo AND j.finish_ts > b.lo THEN 'running' END AS phase
+  FROM jobs j JOIN bounds b USING (cluster)
+),
+window_rows AS (SELECT * FROM phased WHERE phase IS NOT NULL),
+top AS (
+  SELECT * FROM (
+    SELECT cluster, username, count(*) AS n_jobs,
+      row_number() OVER (PARTITION BY cluster ORDER BY count(*) DESC, username)::INTEGER AS user_rank
+    FROM window_rows GROUP BY cluster, username) WHERE user_rank <= 20
+)
+"""
+
+WINDOW_JOBS_SQL = "WITH " + WINDOW_CTE + r"""
+SELECT cluster, line_no, job_id, phase, username, submit_ts, start_ts, finish_ts FROM window_rows
+"""
+
+TOP_USERS_SQL = "WITH " + WINDOW_CTE + r"""
+SELECT cluster, username, n_jobs, user_rank FROM top
+"""
+
+TAG_TOP_USERS_SQL = "WITH " + WINDOW_CTE + r"""
+SELECT w.cluster, w.line_no, w.username, coalesce(t.user_rank, 0) AS user_rank
+FROM window_rows w LEFT JOIN top t ON t.cluster = w.cluster AND t.username = w.username
+"""
+
+EXIT_CLASS_EXPR = r"""CASE
+  WHEN state LIKE '%COMPLETED%' THEN 'COMPLETED' WHEN state LIKE '%TIMEOUT%' THEN 'TIMEOUT'
+  WHEN state LIKE '%CANCELLED%' THEN 'CANCELLED' WHEN state LIKE '%FAILED%' THEN 'FAILED'
+  WHEN state LIKE '%NODE_FAIL%' THEN 'NODE_FAIL' WHEN state LIKE '%RUNNING%' THEN 'RUNNING'
+  WHEN state LIKE '%OUT_OF_MEMORY%' THEN 'OUT_OF_MEMORY' END"""
+
+EXIT_STATE_BREAKDOWN_SQL = "WITH " + JOBS_CTE + rf""",
+c AS (SELECT *, {EXIT_CLASS_EXPR} AS exit_class FROM jobs)
+SELECT cluster, partition_name, exit_class, count(*) AS n_jobs,
+  sum(coalesce(n_nodes, 0)::BIGINT * run_s)::BIGINT AS node_s,
+  count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY cluster, partition_name) AS share
+FROM c GROUP BY cluster, partition_name, exit_class
+"""
+
+MONTHLY_CLUSTER_SUMMARY_SQL = "WITH " + JOBS_CTE + rf""",
+c AS (SELECT *, {EXIT_CLASS_EXPR} AS exit_class FROM jobs)
+SELECT cluster, date_trunc('month', start_ts)::DATE AS month, count(*) AS n_jobs,
+  count(DISTINCT username) AS n_users, sum(coalesce(n_nodes, 0)::BIGINT * run_s)::BIGINT AS node_s,
+  avg(wait_s::DOUBLE) AS mean_wait_s, max(wait_s)::BIGINT AS max_wait_s,
+  count(*) FILTER (WHERE exit_class IN ('FAILED', 'NODE_FAIL', 'OUT_OF_MEMORY')) AS failed,
+  count(*) FILTER (WHERE exit_class = 'TIMEOUT') AS timeouts
+FROM c GROUP BY ALL
+"""
+
+BACKFILL_SHARE_SQL = "WITH " + JOBS_CTE + r"""
+SELECT cluster, start_ts::DATE AS day, count(*) AS n_jobs,
+  count(*) FILTER (WHERE list_contains(string_split(flags, '|'), 'SchedBackfill')) AS backfilled,
+  (count(*) FILTER (WHERE list_contains(string_split(flags, '|'), 'SchedBackfill')))::DOUBLE / count(*) AS share
+FROM jobs GROUP BY ALL
+"""
+
+LIMIT_OVERREQUEST_SQL = "WITH " + JOBS_CTE + rf""",
+c AS (SELECT *, {EXIT_CLASS_EXPR} AS exit_class FROM jobs WHERE limit_s > 0)
+SELECT cluster, username, count(*) AS n_jobs, sum(run_s)::BIGINT AS used_s, sum(limit_s)::BIGINT AS limit_total_s,
+  sum(run_s)::DOUBLE / sum(limit_s) AS use_ratio, count(*) FILTER (WHERE exit_class = 'TIMEOUT') AS timeouts
+FROM c GROUP BY ALL
+"""
+
+TOP_USERS_BY_NODE_TIME_SQL = "WITH " + JOBS_CTE + r""",
+u AS (SELECT cluster, username, sum(coalesce(n_nodes, 0)::BIGINT * run_s)::BIGINT AS node_s FROM jobs GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY node_s DESC, username)::INTEGER AS rank,
+    sum(node_s) OVER (PARTITION BY cluster) AS total
+  FROM u)
+SELECT cluster, username, node_s, rank, CASE WHEN total <> 0 THEN node_s::DOUBLE / total END AS share
+FROM r WHERE rank <= 10
+"""
+
+NODE_FAILURES_SQL = "WITH " + JOBS_CTE + r"""
+SELECT cluster, line_no, job_id, start_ts AS event_ts, failed_node,
+  CASE WHEN regexp_full_match(failed_node, '[A-Za-z]+\d+')
+    THEN try_cast(regexp_extract(failed_node, '(\d+)$', 1) AS INTEGER) END AS node_id
+FROM jobs WHERE failed_node IS NOT NULL
+"""
+
+CLOSE_RUNNING_JOBS_SQL = "WITH " + SCAN_ACCOUNTING_CTE + r"""
+SELECT cluster, line_no,
+  CASE WHEN end_time = 'Unknown' THEN strftime(generated_at, '%Y-%m-%dT%H:%M:%S') ELSE end_time END AS end_time
+FROM scan
+"""
+
+DROP_UNKNOWN_TIMES_SQL = "WITH " + SCAN_ACCOUNTING_CTE + rf""",
+c AS (
+  SELECT cluster, line_no, submit, start,
+    CASE WHEN end_time = 'Unknown' THEN strftime(generated_at, '%Y-%m-%dT%H:%M:%S') ELSE end_time END AS end_time
+  FROM scan)
+SELECT cluster, line_no, {_ts('submit')} AS submit_ts, {_ts('start')} AS start_ts, {_ts('end_time')} AS finish_ts
+FROM c WHERE {_ts('submit')} IS NOT NULL AND {_ts('start')} IS NOT NULL AND {_ts('end_time')} IS NOT NULL
+"""
+
+PARSE_TIME_LIMIT_SQL = "WITH " + SCAN_ACCOUNTING_CTE + r"""
+SELECT cluster, line_no, timelimit,
+  CASE WHEN timelimit IS NULL THEN 0
+       WHEN regexp_full_match(timelimit, '(\d+-)?\d+:\d+:\d+') THEN
+         coalesce(try_cast(nullif(regexp_extract(timelimit, '^(\d+)-', 1), '') AS BIGINT), 0) * 86400
+         + cast(regexp_extract(timelimit, '(\d+):(\d+):(\d+)$', 1) AS BIGINT) * 3600
+         + cast(regexp_extract(timelimit, '(\d+):(\d+):(\d+)$', 2) AS BIGINT) * 60
+         + cast(regexp_extract(timelimit, '(\d+):(\d+):(\d+)$', 3) AS BIGINT)
+  END AS limit_s
+FROM scan
+"""
+
+LAUNCHER_SQL = "WITH " + SCAN_ACCOUNTING_CTE + r"""
+SELECT cluster, line_no, nullif(regexp_extract(submit_line, '^\s*(\S+)', 1), '') AS launcher FROM scan
+"""
+
+DEPENDENCY_PARENT_SQL = "WITH " + SCAN_ACCOUNTING_CTE + r"""
+SELECT cluster, line_no,
+  try_cast(nullif(regexp_extract(submit_line, '(?:afterany|afterok):(\d*)', 1), '') AS BIGINT) AS parent_id
+FROM scan
+"""
+
+JOB_ID_PARTS_SQL = "WITH " + SCAN_ACCOUNTING_CTE + r"""
+SELECT cluster, line_no,
+  CASE WHEN regexp_full_match(job_id, '\d+([_+]\d+)?') THEN try_cast(regexp_extract(job_id, '^(\d+)', 1) AS BIGINT) END
+    AS base_id,
+  CASE WHEN regexp_full_match(job_id, '\d+_\d+') THEN try_cast(regexp_extract(job_id, '_(\d+)$', 1) AS BIGINT) END
+    AS array_index,
+  CASE WHEN regexp_full_match(job_id, '\d+\+\d+') THEN try_cast(regexp_extract(job_id, '\+(\d+)$', 1) AS BIGINT) END
+    AS het_offset
+FROM scan
+"""
+
+DEDUPE_JOBS_SQL = "WITH " + SCAN_ACCOUNTING_CTE + r"""
+SELECT cluster, arg_max(file_name, line_no) AS file_name, max(line_no) AS line_no, job_id,
+  arg_max(job_id_raw, line_no) AS job_id_raw
+FROM scan GROUP BY cluster, job_id
+"""
+
+CLUSTER_FROM_FILENAME_SQL = r"""
+SELECT file_name,
+  CASE WHEN len(string_split(regexp_extract(file_name, '([^/]*)$', 1), '.')) >= 3
+    THEN string_split(regexp_extract(file_name, '([^/]*)$', 1), '.')[3] END AS derived_cluster,
+  coalesce(CASE WHEN len(string_split(regexp_extract(file_name, '([^/]*)$', 1), '.')) >= 3
+    THEN string_split(regexp_extract(file_name, '([^/]*)$', 1), '.')[3] END = cluster, false) AS matches
+FROM export_files
+"""
+
+SCAN_FIXED_WIDTH_IDS_SQL = r"""
+SELECT l.file_name, l.line_no,
+  CASE WHEN regexp_full_match(regexp_extract(l.line, '^\s*(\S+)', 1), '\d+')
+    THEN try_cast(regexp_extract(l.line, '^\s*(\S+)', 1) AS BIGINT) END AS job_id
+FROM export_lines l JOIN export_files f USING (file_name) WHERE f.format = 'text'
+"""
+
+SCAN_JSON_IDS_SQL = r"""
+WITH ids AS (
+  SELECT l.file_name, l.line_no, try_cast(unnest(regexp_extract_all(l.line, '"job_id":\s*(\d+)', 1)) AS BIGINT) AS job_id
+  FROM export_lines l JOIN export_files f USING (file_name) WHERE f.format = 'json'
+)
+SELECT file_name, job_id, max(line_no) AS last_line_no FROM ids
+WHERE job_id IS NOT NULL AND job_id <> 0 GROUP BY file_name, job_id
+"""
+
+UTILIZATION_TIMELINE_SQL = "WITH " + WINDOW_CTE + r""",
+runs AS (
+  SELECT j.cluster, j.n_nodes::BIGINT AS n, greatest(j.start_ts, w.ws) AS s, least(j.finish_ts, w.we) AS e
+  FROM jobs j JOIN win w USING (cluster)
+  WHERE j.purpose <> 'reservation' AND j.n_nodes IS NOT NULL AND greatest(j.start_ts, w.ws) < least(j.finish_ts, w.we)
+),
+ev AS (
+  SELECT cluster, s AS t, n AS d FROM runs UNION ALL SELECT cluster, e, -n FROM runs
+  UNION ALL SELECT cluster, ws, 0 FROM win
+),
+net AS (
+  SELECT ev.cluster, ev.t, sum(ev.d) AS d FROM ev JOIN win w USING (cluster)
+  WHERE ev.t >= w.ws AND ev.t < w.we GROUP BY ev.cluster, ev.t
+  HAVING sum(ev.d) <> 0 OR ev.t = any_value(w.ws)
+)
+SELECT n.cluster, n.t, coalesce(lead(n.t) OVER (PARTITION BY n.cluster ORDER BY n.t), w.we) AS next_t,
+  (sum(n.d) OVER (PARTITION BY n.cluster ORDER BY n.t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT
+    AS busy_nodes
+FROM net n JOIN win w USING (cluster)
+"""
+
+DEPENDENCY_CHAIN_HEAD_SQL = "WITH RECURSIVE " + JOBS_CTE + r""",
+labels AS (SELECT cluster, job_label, max(line_no) AS line_no FROM jobs GROUP BY cluster, job_label),
+links AS (
+  SELECT j.cluster, j.line_no AS node, p.line_no AS parent
+  FROM jobs j JOIN labels p ON p.cluster = j.cluster AND p.job_label = CAST(j.parent_id AS VARCHAR)
+),
+walk(cluster, start, cur, depth, path, cyc) AS (
+  SELECT cluster, line_no, line_no, 0, [line_no], false FROM jobs
+  UNION ALL
+  SELECT w.cluster, w.start, l.parent, w.depth + 1, list_append(w.path, l.parent), list_contains(w.path, l.parent)
+  FROM walk w JOIN links l ON l.cluster = w.cluster AND l.node = w.cur
+  WHERE NOT w.cyc
+),
+ends AS (
+  SELECT cluster, start, arg_max(cur, depth) AS cur, max(depth) AS depth, bool_or(cyc) AS cyc
+  FROM walk GROUP BY cluster, start
+)
+SELECT j.cluster, j.line_no, j.job_id,
+  CASE WHEN e.cyc THEN NULL ELSE h.job_id END AS chain_head,
+  CASE WHEN e.cyc THEN NULL ELSE e.depth END::INTEGER AS depth
+FROM ends e
+JOIN jobs j ON j.cluster = e.cluster AND j.line_no = e.start
+JOIN jobs h ON h.cluster = e.cluster AND h.line_no = e.cur
+"""
+
 # Queries whose reference statement is above, by registered name.
 REFERENCE_SQL = {
+    "dependency_chain_head": DEPENDENCY_CHAIN_HEAD_SQL,
+    "window_jobs": WINDOW_JOBS_SQL,
+    "top_users": TOP_USERS_SQL,
+    "tag_top_users": TAG_TOP_USERS_SQL,
+    "exit_state_breakdown": EXIT_STATE_BREAKDOWN_SQL,
+    "monthly_cluster_summary": MONTHLY_CLUSTER_SUMMARY_SQL,
+    "backfill_share": BACKFILL_SHARE_SQL,
+    "limit_overrequest": LIMIT_OVERREQUEST_SQL,
+    "top_users_by_node_time": TOP_USERS_BY_NODE_TIME_SQL,
+    "node_failures": NODE_FAILURES_SQL,
+    "close_running_jobs": CLOSE_RUNNING_JOBS_SQL,
+    "drop_unknown_times": DROP_UNKNOWN_TIMES_SQL,
+    "parse_time_limit": PARSE_TIME_LIMIT_SQL,
+    "launcher": LAUNCHER_SQL,
+    "dependency_parent": DEPENDENCY_PARENT_SQL,
+    "job_id_parts": JOB_ID_PARTS_SQL,
+    "dedupe_jobs": DEDUPE_JOBS_SQL,
+    "cluster_from_filename": CLUSTER_FROM_FILENAME_SQL,
+    "scan_fixed_width_ids": SCAN_FIXED_WIDTH_IDS_SQL,
+    "scan_json_ids": SCAN_JSON_IDS_SQL,
+    "utilization_timeline": UTILIZATION_TIMELINE_SQL,
     "job_durations": JOB_DURATIONS_SQL,
     "stretch": STRETCH_SQL,
     "watts_per_node": WATTS_PER_NODE_SQL,
