@@ -112,7 +112,7 @@ def utilization_summary(jobs: DataFrame, window: DataFrame, config: DataFrame, b
     )
 
 
-def step_function(events: DataFrame, window: DataFrame, measures: list[str], block_s: int = DAY_S) -> DataFrame:
+def step_function(events: DataFrame, window: DataFrame, measures: list[str], block_s: int = 3600) -> DataFrame:
     """Step rows ``(cluster, t, next_t, <measures>)`` from change events.
 
     ``events`` has ``cluster``, ``_t`` (seconds, within the window) and one
@@ -120,10 +120,11 @@ def step_function(events: DataFrame, window: DataFrame, measures: list[str], blo
     at the window start and wherever some measure changes; ``next_t`` is the
     next row's time or the window end.
 
-    The running sums are two-level: sums within fixed time blocks, plus the
-    running total of earlier blocks from a table of one row per block. The
-    same block table carries each block's first time, so ``next_t`` crosses
-    block borders without a cluster-wide window.
+    The running sums are two-level: sums within fixed time blocks (an hour by
+    default, so even a cluster's busiest stretch is spread over many tasks),
+    plus the running total of earlier blocks from a table of one row per
+    block. The same block table carries each block's first time, so
+    ``next_t`` crosses block borders without a cluster-wide window.
     """
     w = window.select("cluster", seconds("window_start").alias("_ws"), seconds("window_end").alias("_we"))
     starts = w.select("cluster", F.col("_ws").alias("_t"), *[F.lit(0).cast("long").alias(m) for m in measures])

@@ -133,7 +133,13 @@ def lines_of(lines: DataFrame, chosen_files: DataFrame, extra: list[str] | None
             *[F.array_position("_header_pieces", F.lit(h)).cast("int") - 1 for h, _ in EXPORT_FIELDS]
         ).alias("_positions"),
     )
-    return spread(lines.join(F.broadcast(manifest), "file_name"))
+    # The chosen files also become a literal filter on the lines, which the
+    # Parquet scan pushes down to skip row groups of other files (older
+    # snapshots, other formats) before any line is decoded. The manifest has
+    # one row per file, so collecting the names is cheap.
+    names = sorted({r[0] for r in chosen_files.select("file_name").collect()})
+    wanted = lines.filter(F.col("file_name").isin(names))
+    return spread(wanted.join(F.broadcast(manifest), "file_name"))
 
 
 def bind_fields(with_manifest: DataFrame) -> DataFrame:
