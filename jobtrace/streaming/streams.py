@@ -164,9 +164,10 @@ def sessionize(points: DataFrame, keys: list[str], gap_s: int, block_s: int = DA
 
     ``points`` has the keys, ``_t`` (seconds) and ``n`` (rows at that time).
     Sessions are first found within fixed time blocks (partitions per key
-    and block, so one heavy key is spread over its blocks); only the first
-    and last session of each block can join a neighbour, and those few rows
-    per block are stitched in a second, small pass.
+    and block, so one heavy key is spread over its blocks). Sessions inside a
+    block are final; only the first and last session of each block can join
+    a neighbouring block's, so just those, at most two rows per block, are
+    stitched in a second pass per key.
     """
     blk = F.floor(F.col("_t") / block_s)
     local_order = Window.partitionBy(*keys, "_blk").orderBy("_t")
@@ -176,17 +177,28 @@ def sessionize(points: DataFrame, keys: list[str], gap_s: int, block_s: int = DA
     local = starts.groupBy(*keys, "_blk", "_sid").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("n").alias("n_jobs")
     )
+    in_block = Window.partitionBy(*keys, "_blk")
+    local = local.withColumn(
+        "_edge", (F.col("_sid") == F.min("_sid").over(in_block)) | (F.col("_sid") == F.max("_sid").over(in_block))
+    )
+    finished = local.filter(~F.col("_edge")).select(
+        *keys,
+        timestamp_of(F.col("_first")).alias("session_start"),
+        timestamp_of(F.col("_last")).alias("session_end"),
+        F.col("n_jobs").cast("long").alias("n_jobs"),
+    )
     by_key = Window.partitionBy(*keys).orderBy("_first")
-    stitched = local.withColumn(
+    stitched = local.filter(F.col("_edge")).withColumn(
         "_prev_last", F.lag("_last").over(by_key)
     ).withColumn(
         "_new", F.coalesce((F.col("_first") - F.col("_prev_last") > gap_s).cast("int"), F.lit(1))
     ).withColumn("_gid", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
-    return stitched.groupBy(*keys, "_gid").agg(
+    merged = stitched.groupBy(*keys, "_gid").agg(
         timestamp_of(F.min("_first")).alias("session_start"),
         timestamp_of(F.max("_last")).alias("session_end"),
         F.sum("n_jobs").cast("long").alias("n_jobs"),
     ).drop("_gid")
+    return finished.unionByName(merged)
 
 
 def submission_bursts(spark: SparkSession, lines_folder: str, files: DataFrame, root: str,
