@@ -321,30 +321,34 @@ def nodes_outside_domain(jobs: DataFrame, domain: DataFrame) -> DataFrame:
     """``(cluster, line_no, job_id, n_outside, first_outside)`` for jobs naming
     node ids in no panel of their cluster.
 
-    Per merged range, the uncovered ids are its length minus its overlap with
-    the panels, and the smallest one is either the range start or just after
-    a panel's end; panels are at most two per cluster and broadcast as an
-    array.
+    The panels of a cluster (at most two, broadcast as one merged array) are
+    compared with each merged node range: the uncovered ids are the range's
+    length minus its overlaps with the disjoint panels, and the smallest one
+    is either the range start or just after a panel's end.
     """
-    panels = domain.groupBy("cluster").agg(F.collect_list(F.struct("lo", "hi")).alias("_panels"))
+    panels = domain.groupBy("cluster").agg(
+        C.merge_node_ranges(F.collect_list(F.struct(F.col("lo").cast("int").alias("lo"), F.col("hi").cast("int").alias("hi"))))
+        .alias("_panels")
+    )
+    empty = F.array().cast(C.NODE_RANGE_TYPE)
     ranges = jobs.filter(F.col("nodes").isNotNull()).join(F.broadcast(panels), "cluster", "left").select(
-        "cluster", "line_no", "job_id", F.coalesce("_panels", F.array().cast("array<struct<lo:int,hi:int>>")).alias("_panels"),
+        "cluster", "line_no", "job_id", F.coalesce(F.col("_panels"), empty).alias("_panels"),
         F.explode(C.merge_node_ranges("nodes")).alias("_r"),
+    ).select("cluster", "line_no", "job_id", "_panels",
+             F.col("_r.lo").cast("long").alias("_lo"), F.col("_r.hi").cast("long").alias("_hi"))
+    lo, hi = F.col("_lo"), F.col("_hi")
+    covered = F.aggregate(
+        "_panels",
+        F.lit(0).cast("long"),
+        lambda acc, p: acc + F.greatest(F.least(hi, p["hi"].cast("long")) - F.greatest(lo, p["lo"].cast("long")) + 1, F.lit(0).cast("long")),
     )
-    lo, hi = F.col("_r.lo").cast("long"), F.col("_r.hi").cast("long")
-
-    def inside(x: Column) -> Column:
-        return F.exists("_panels", lambda p: (x >= p["lo"]) & (x <= p["hi"]))
-
-    covered = _covered_count(lo, hi)
-    candidates = F.filter(
-        F.concat(F.array(lo), F.transform("_panels", lambda p: p["hi"].cast("long") + 1)),
-        lambda x: (x >= lo) & (x <= hi) & ~inside(x),
+    starts = F.concat(F.array(lo), F.transform("_panels", lambda p: p["hi"].cast("long") + 1))
+    uncovered = F.filter(
+        starts,
+        lambda x: (x >= lo) & (x <= hi) & ~F.exists("_panels", lambda p: (x >= p["lo"]) & (x <= p["hi"])),
     )
     per_range = ranges.select(
-        "cluster", "line_no", "job_id",
-        (hi - lo + 1 - covered).alias("_out"),
-        F.array_min(candidates).alias("_first"),
+        "cluster", "line_no", "job_id", (hi - lo + 1 - covered).alias("_out"), F.array_min(uncovered).alias("_first")
     )
     return (
         per_range.groupBy("cluster", "line_no", "job_id")
@@ -354,22 +358,6 @@ def nodes_outside_domain(jobs: DataFrame, domain: DataFrame) -> DataFrame:
     )
 
 
-def _covered_count(lo: Column, hi: Column) -> Column:
-    """Ids of ``[lo, hi]`` inside the union of ``_panels`` (at most two, possibly
-    overlapping): sum of single overlaps minus the pairwise overlap."""
-    def ov(a_lo: Column, a_hi: Column, b_lo: Column, b_hi: Column) -> Column:
-        return F.greatest(F.least(a_hi, b_hi) - F.greatest(a_lo, b_lo) + 1, F.lit(0).cast("long"))
-
-    p1 = F.get(F.col("_panels"), 0)
-    p2 = F.get(F.col("_panels"), 1)
-    one = F.coalesce(ov(lo, hi, p1["lo"].cast("long"), p1["hi"].cast("long")), F.lit(0).cast("long"))
-    two = F.coalesce(ov(lo, hi, p2["lo"].cast("long"), p2["hi"].cast("long")), F.lit(0).cast("long"))
-    both_lo = F.greatest(p1["lo"], p2["lo"]).cast("long")
-    both_hi = F.least(p1["hi"], p2["hi"]).cast("long")
-    both = F.coalesce(ov(lo, hi, both_lo, both_hi), F.lit(0).cast("long"))
-    return one + two - F.when(both_lo <= both_hi, both).otherwise(F.lit(0).cast("long"))
-
-
 def node_double_booking(jobs: DataFrame, node_block: int = 32, time_block_s: int = 6 * 3600) -> DataFrame:
     """Pairs of rows of one cluster whose node sets share ids while their runs
     overlap by at least one second.

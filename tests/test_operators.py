@@ -1,7 +1,5 @@
 """Operators checked against brute force on small made-up rows and on the test tables."""
 
-import datetime as dt
-
 import pyspark.sql.functions as F
 
 from jobtrace.operators import load
@@ -129,4 +127,3 @@ def test_window_phases_are_disjoint_and_complete(spark, data_root):
     rows = r.rows.groupBy("cluster", "line_no").count()
     assert rows.filter("count > 1").count() == 0
     assert r.rows.filter(F.col("phase").isNull()).count() == 0
-    assert isinstance(dt.datetime.now(), dt.datetime)
