@@ -505,8 +505,103 @@ JOIN jobs j ON j.cluster = e.cluster AND j.line_no = e.start
 JOIN jobs h ON h.cluster = e.cluster AND h.line_no = e.cur
 """
 
+WAIT_SCORE_SQL = "WITH " + JOBS_CTE + r""",
+m AS (SELECT cluster, max(eligible_wait_s) AS mw FROM jobs GROUP BY cluster)
+SELECT cluster, line_no, eligible_wait_s,
+  CASE WHEN m.mw <> 0 THEN trunc((1 - eligible_wait_s::DOUBLE / m.mw) * 100)::INTEGER END AS wait_score
+FROM jobs JOIN m USING (cluster)
+"""
+
+WASTE_SCORE_SQL = "WITH " + JOBS_CTE + r""",
+w AS (SELECT *, CASE WHEN limit_s IS NULL THEN NULL ELSE greatest(limit_s - run_s, 0) END AS wasted_s FROM jobs),
+m AS (SELECT cluster, max(wasted_s) AS mx FROM w GROUP BY cluster)
+SELECT cluster, line_no, wasted_s,
+  CASE WHEN m.mx <> 0 THEN trunc(wasted_s::DOUBLE / m.mx * 100)::INTEGER END AS waste_score
+FROM w JOIN m USING (cluster)
+"""
+
+POWER_SCORE_SQL = "WITH " + JOBS_CTE + r""",
+w AS (SELECT *, CASE WHEN n_nodes * run_s <> 0 THEN energy_j / (n_nodes * run_s)::DOUBLE END AS watts_per_node FROM jobs),
+m AS (
+  SELECT cluster, max(watts_per_node) AS pw,
+    count(DISTINCT watts_per_node) + max(CASE WHEN watts_per_node IS NULL THEN 1 ELSE 0 END) AS d
+  FROM w GROUP BY cluster
+)
+SELECT cluster, line_no, watts_per_node,
+  CASE WHEN m.d > 2 THEN coalesce(trunc(watts_per_node / m.pw * 100), 0) ELSE watts_per_node END AS power_score
+FROM w JOIN m USING (cluster)
+"""
+
+NODE_DOMAIN_SQL = r"""
+SELECT cluster, 1 AS panel, first_node AS lo, first_node + node_count - 1 AS hi, node_count AS size
+FROM cluster_config
+UNION ALL
+SELECT cluster, 2, start2, start2 + count2 - 1, count2 FROM cluster_config
+WHERE start2 IS NOT NULL AND count2 IS NOT NULL AND count2 > 0
+"""
+
+WINDOW_CUT_SQL = "WITH " + WINDOW_CTE + r"""
+SELECT cluster, line_no, job_id, phase FROM window_rows
+"""
+
+ROUND_ROBIN_INDEX_SQL = "WITH " + WINDOW_CTE + r"""
+SELECT cluster, line_no, ((row_number() OVER (PARTITION BY cluster ORDER BY line_no) - 1) % 8)::INTEGER AS color_index
+FROM window_rows
+"""
+
+RECONCILE_EXPORTS_SQL = r"""
+WITH latest AS (
+  SELECT f.* FROM export_files f
+  JOIN (SELECT cluster, max(generated_at) AS g FROM export_files GROUP BY cluster) m
+    ON m.cluster = f.cluster AND m.g = f.generated_at
+),
+text_ids AS (
+  SELECT f.cluster, l.line_no,
+    CASE WHEN regexp_full_match(regexp_extract(l.line, '^\s*(\S+)', 1), '\d+')
+      THEN try_cast(regexp_extract(l.line, '^\s*(\S+)', 1) AS BIGINT) END AS job_id
+  FROM export_lines l JOIN latest f USING (file_name) WHERE f.format = 'text'
+),
+json_ids AS (
+  SELECT cluster, job_id, max(line_no) AS last_line_no FROM (
+    SELECT f.cluster, l.line_no,
+      try_cast(unnest(regexp_extract_all(l.line, '"job_id":\s*(\d+)', 1)) AS BIGINT) AS job_id
+    FROM export_lines l JOIN latest f USING (file_name) WHERE f.format = 'json')
+  WHERE job_id IS NOT NULL AND job_id <> 0 GROUP BY cluster, job_id
+),
+""" + SCAN_ACCOUNTING_CTE.replace(
+    "newest AS (\n  SELECT * FROM (\n    SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY generated_at DESC, file_name DESC) AS rn\n    FROM export_files WHERE format IN ('delim', 'raw')) WHERE rn = 1\n)",
+    "newest AS (SELECT * FROM latest WHERE format IN ('delim', 'raw'))",
+) + r""",
+delim_ids AS (SELECT cluster, line_no, try_cast(job_id_raw AS BIGINT) AS job_id FROM scan),
+lt AS (SELECT cluster, arg_max(job_id, line_no) AS last_text FROM text_ids WHERE job_id IS NOT NULL GROUP BY cluster),
+ld AS (SELECT cluster, arg_max(job_id, line_no) AS last_delim FROM delim_ids WHERE job_id IS NOT NULL GROUP BY cluster),
+lj AS (SELECT cluster, arg_max(job_id, (last_line_no, job_id)) AS last_json FROM json_ids GROUP BY cluster),
+miss AS (
+  SELECT d.cluster, count(DISTINCT d.job_id) AS n FROM delim_ids d
+  WHERE d.job_id IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM text_ids t WHERE t.cluster = d.cluster AND t.job_id = d.job_id)
+  GROUP BY d.cluster
+),
+c AS (SELECT DISTINCT cluster FROM latest)
+SELECT c.cluster, lt.last_text, ld.last_delim, lj.last_json,
+  (CASE WHEN lt.last_text IS NULL OR lt.last_text IS DISTINCT FROM ld.last_delim THEN 2
+        WHEN lj.last_json IS NOT NULL AND lj.last_json IS DISTINCT FROM ld.last_delim THEN 3
+        WHEN lj.last_json IS NOT NULL AND lj.last_json IS DISTINCT FROM lt.last_text THEN 1
+        ELSE 0 END)::INTEGER AS status,
+  coalesce(miss.n, 0) AS missing_in_text
+FROM c LEFT JOIN lt USING (cluster) LEFT JOIN ld USING (cluster) LEFT JOIN lj USING (cluster)
+LEFT JOIN miss USING (cluster)
+"""
+
 # Queries whose reference statement is above, by registered name.
 REFERENCE_SQL = {
+    "wait_score": WAIT_SCORE_SQL,
+    "waste_score": WASTE_SCORE_SQL,
+    "power_score": POWER_SCORE_SQL,
+    "node_domain": NODE_DOMAIN_SQL,
+    "window_cut": WINDOW_CUT_SQL,
+    "round_robin_index": ROUND_ROBIN_INDEX_SQL,
+    "reconcile_exports": RECONCILE_EXPORTS_SQL,
     "dependency_chain_head": DEPENDENCY_CHAIN_HEAD_SQL,
     "window_jobs": WINDOW_JOBS_SQL,
     "top_users": TOP_USERS_SQL,
