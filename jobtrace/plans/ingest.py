@@ -5,8 +5,6 @@ Each function takes a session and a data folder and returns a DataFrame.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from jobtrace.operators.snapshots import (
 from jobtrace.plans import inputs
 from jobtrace.session import work_dir
 from jobtrace.sources import exports as X
+from jobtrace.sources.job_store import read_bad_lines
 from jobtrace.sources.job_store import source_fingerprint as fingerprint_of
 
 
@@ -76,18 +75,10 @@ def earliest_record_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the newest exports that cannot become job rows, with the reason.
-    They are also written to their own quarantine table."""
-    lines, files = inputs.lines_and_files(spark, data_dir)
-    quarantined = X.bad_lines(lines, files)
-    target = work_dir(spark, "jobtrace", "bad_lines", fingerprint_key(lines, files))
-    quarantined.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
 
-def fingerprint_key(lines: DataFrame, files: DataFrame) -> str:
-    """One key for the newest exports of all clusters together."""
-    rows = fingerprint_of(lines, files).orderBy("cluster").select("fingerprint").collect()
-    return hashlib.sha256("".join(r[0] for r in rows).encode()).hexdigest()[:32]
+    They are written to their own quarantine table by the job table's build
+    (one parse of the export serves both), and read from there."""
+    return read_bad_lines(spark, inputs.builds(spark, data_dir))
 
 
 def source_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,14 @@ from jobtrace.operators.dependencies import chain_heads
 from jobtrace.operators.window import longest_job as longest_job_of
 from jobtrace.plans import inputs
 from jobtrace.session import work_dir
-from jobtrace.sources import exports as X
 from jobtrace.sources.job_store import stored_job_table
 
 
 def job_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed job table of every cluster's newest export, stored partitioned
-    by cluster (and reused while the export is unchanged). Unparsable lines are
-    written to the quarantine table as well."""
-    lines, files = inputs.lines_and_files(spark, data_dir)
-    table = inputs.jobs(spark, data_dir)
-    X.bad_lines(lines, files).write.mode("overwrite").parquet(work_dir(spark, "jobtrace", "bad_lines", "latest"))
-    return table
+    by cluster (and reused while the export is unchanged). The same build
+    writes the unparsable lines to a quarantine table beside it."""
+    return inputs.jobs(spark, data_dir)
 
 
 def cached_jobs(spark: SparkSession, data_dir: str, clear: bool = False, root: str | None = None) -> DataFrame:

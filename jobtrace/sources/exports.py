@@ -171,7 +171,11 @@ def scan_accounting(lines: DataFrame, files: DataFrame, exports: DataFrame | Non
     also carries ``generated_at`` and ``line`` for later steps.
     """
     exports = newest_exports(files) if exports is None else exports
-    bound = bind_fields(lines_of(lines, exports))
+    return scan_rows(bind_fields(lines_of(lines, exports)))
+
+
+def scan_rows(bound: DataFrame) -> DataFrame:
+    """The rows of bound lines (:func:`bind_fields`) that fit their header."""
     return bound.filter(F.col("_fits") & ~F.col("_is_header")).select(*SCAN_COLUMNS, "generated_at", "line")
 
 
@@ -188,7 +192,11 @@ def bad_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the newest delimited exports that cannot become a job row, with
     the first reason that applies: ``empty``, ``header``, ``field_count``,
     ``bad_id`` or ``bad_time``."""
-    bound = bind_fields(lines_of(lines, newest_exports(files)))
+    return quarantined(bind_fields(lines_of(lines, newest_exports(files))))
+
+
+def quarantined(bound: DataFrame) -> DataFrame:
+    """Bound lines (:func:`bind_fields`) that cannot become a job row, with the reason."""
     reason = (
         F.when(F.trim(F.regexp_replace("_text", r"\s", "")) == "", F.lit("empty"))
         .when(F.col("_is_header"), F.lit("header"))

@@ -7,6 +7,7 @@ is written once per cluster and reused while the cluster's newest export,
 Layout under a root folder on shared storage::
 
     root/build-<id>/cluster=<name>/part-*.parquet   one folder per build run
+    root/build-<id>/_anchors, _bad_lines            report-window anchors, quarantined lines
     root/current/<hex of cluster name>/<version>    "<fingerprint> <build folder>"
 
 A build writes its folder completely (Spark's commit writes ``_SUCCESS``
@@ -21,17 +22,30 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrace.operators.jobs import JOB_TABLE_COLUMNS, JOB_TABLE_SCHEMA, build_job_table
 from jobtrace.functions.columns import parse_timestamp
-from jobtrace.sources.exports import newest_exports, scan_accounting, usable_scan_rows
+from jobtrace.sources.exports import (
+    bind_fields,
+    lines_of,
+    newest_exports,
+    quarantined,
+    scan_rows,
+    usable_scan_rows,
+)
+
+
+# Layout version of a build folder; part of every fingerprint, so folders
+# written by an older layout are rebuilt rather than misread.
+STORE_LAYOUT = 2
 
 
 def options_text(as_of: str | None, options: dict) -> str:
     items = sorted((k, repr(v)) for k, v in options.items())
-    return f"as_of={as_of!r};" + ";".join(f"{k}={v}" for k, v in items)
+    return f"layout={STORE_LAYOUT};as_of={as_of!r};" + ";".join(f"{k}={v}" for k, v in items)
 
 
 def source_fingerprint(lines: DataFrame, files: DataFrame, as_of: str | None = None,
@@ -167,10 +181,17 @@ def resolve_builds(spark: SparkSession, lines: DataFrame, files: DataFrame, root
     if stale:
         build = f"{root}/build-{uuid.uuid4().hex}"
         exports = newest_exports(files).filter(F.col("cluster").isin(stale))
-        scan = scan_accounting(lines, files, exports=exports)
-        window_anchors(scan).write.parquet(f"{build}/_anchors")
-        table = build_job_table(usable_scan_rows(scan), as_of=as_of, **options)
-        table.write.mode("append").partitionBy("cluster").parquet(build)
+        # The bound lines feed three outputs (anchors, quarantine, job rows);
+        # keeping them cached for the build parses each line once.
+        bound = bind_fields(lines_of(lines, exports)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            scan = scan_rows(bound)
+            window_anchors(scan).write.parquet(f"{build}/_anchors")
+            quarantined(bound).write.parquet(f"{build}/_bad_lines")
+            table = build_job_table(usable_scan_rows(scan), as_of=as_of, **options)
+            table.write.mode("append").partitionBy("cluster").parquet(build)
+        finally:
+            bound.unpersist()
         for cluster in stale:
             version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
             fs.write_text(f"{root}/current/{_pointer_name(cluster)}/{version}", f"{wanted[cluster]} {build}")
@@ -201,6 +222,15 @@ def read_job_table(spark: SparkSession, current: dict[str, str]) -> DataFrame:
     return out
 
 
+def read_bad_lines(spark: SparkSession, current: dict[str, str]) -> DataFrame:
+    """The quarantined lines written by the builds in ``current``."""
+    paths = sorted({f"{build}/_bad_lines" for build in current.values()})
+    schema = "file_name string, line_no bigint, reason string, line string"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def read_anchors(spark: SparkSession, current: dict[str, str]) -> DataFrame:
     """The stored window anchors of the clusters in ``current``."""
     parts = [
