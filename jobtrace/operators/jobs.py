@@ -197,13 +197,14 @@ def attach_scores(jobs: DataFrame) -> DataFrame:
 
 
 def build_job_table(scan: DataFrame, **options) -> DataFrame:
-    """The full job table from scan rows. Runs a few small actions (checkpoints
-    and the pointer-doubling rounds); the returned frame is still lazy in its
-    final joins."""
+    """The full job table from scan rows, plus ``chain_depth`` (links from each
+    row to its chain head), which is stored beside the table. Runs a few
+    small actions (stage writes and the pointer-doubling rounds); the
+    returned frame is still lazy in its final joins."""
     typed = materialize(typed_jobs(scan, **options))
     codes = materialize(code_tables(typed))
     small = codes.count() <= CODE_BROADCAST_ROWS
     coded = attach_codes(typed, codes, broadcast=small)
     scored = attach_scores(coded)
-    heads = chain_heads(typed).select("cluster", "line_no", "chain_head")
-    return scored.join(heads, ["cluster", "line_no"], "left").select(*JOB_TABLE_COLUMNS)
+    heads = chain_heads(typed).select("cluster", "line_no", "chain_head", F.col("depth").alias("chain_depth"))
+    return scored.join(heads, ["cluster", "line_no"], "left").select(*JOB_TABLE_COLUMNS, "chain_depth")

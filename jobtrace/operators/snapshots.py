@@ -126,10 +126,10 @@ def collection_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _published_before(spark: SparkSession, store: str) -> DataFrame:
-    from jobtrace.sources.job_store import _Files
+    from jobtrace.sources.job_store import SharedFiles
 
     manifest = f"{store}/manifest"
-    if _Files(spark, store).exists(manifest):
+    if SharedFiles(spark, store).exists(manifest):
         return spark.read.parquet(manifest).select("cluster", "snapshot_date").distinct()
     return spark.createDataFrame([], "cluster string, snapshot_date date")
 
@@ -272,9 +272,9 @@ def merge_snapshot_history(spark: SparkSession, lines: DataFrame, files: DataFra
     version was built from, so rerunning with the same snapshots writes an
     equal table. Versions are new folders; the newest complete one is current.
     """
-    from jobtrace.sources.job_store import _Files
+    from jobtrace.sources.job_store import SharedFiles
 
-    fs = _Files(spark, history)
+    fs = SharedFiles(spark, history)
     merged = history_of(snapshot_records(lines, files))
     version = f"{history}/v-{uuid.uuid4().hex}"
     merged.write.parquet(version)

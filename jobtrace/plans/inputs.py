@@ -47,10 +47,10 @@ def builds(spark: SparkSession, data_dir: str, **options) -> dict[str, str]:
     return resolve_builds(spark, lines, files, job_store_root(spark), source_key=source_key(spark, data_dir), **options)
 
 
-def jobs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def jobs(spark: SparkSession, data_dir: str, with_depth: bool = False, **options) -> DataFrame:
     """The job table of every cluster, built once and reused while the exports
-    and options stay the same."""
-    return read_job_table(spark, builds(spark, data_dir, **options))
+    and options stay the same (``with_depth`` adds the stored chain depth)."""
+    return read_job_table(spark, builds(spark, data_dir, **options), with_depth)
 
 
 def jobs_and_anchors(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrace.functions import columns as C
-from jobtrace.operators.dependencies import chain_heads
 from jobtrace.operators.window import longest_job as longest_job_of
 from jobtrace.plans import inputs
 from jobtrace.session import work_dir
@@ -116,6 +115,9 @@ def node_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dependency_chain_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First job of each job's dependency chain, and the number of links to it."""
-    return chain_heads(inputs.jobs(spark, data_dir))
+    """First job of each job's dependency chain, and the number of links to it
+    (resolved by pointer doubling when the job table is built)."""
+    return inputs.jobs(spark, data_dir, with_depth=True).select(
+        "cluster", "line_no", "job_id", "chain_head", F.col("chain_depth").alias("depth")
+    )
 

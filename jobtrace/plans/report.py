@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +14,7 @@ from jobtrace.operators import load, views
 from jobtrace.operators import window as W
 from jobtrace.plans import inputs
 from jobtrace.session import materialize, work_dir
+from jobtrace.sources.job_store import SharedFiles
 
 
 @dataclass
@@ -213,13 +216,16 @@ def nodes_outside_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_views(spark: SparkSession, r: ReportInputs, target: str) -> DataFrame:
-    """Writes one output per (cluster, view) under ``target`` and returns the
-    list ``(cluster, view, window_start, window_end, n_rows)``.
+    """Writes one output per (cluster, view) and returns the list
+    ``(cluster, view, window_start, window_end, n_rows)``.
 
     All views go out in one write, partitioned by cluster and view; the
     utilization timeline is the ``utilization`` view of clusters that ask for
-    it. The target is replaced as a whole, so a rerun leaves no stale output.
+    it. Each run writes a new folder under ``target/runs`` and then points
+    ``target/current`` at it, so the current report holds exactly the
+    outputs of the latest complete run and nothing is deleted or overwritten.
     """
+    run = f"{target}/runs/{time.time_ns():020d}-{uuid.uuid4().hex}"
     bounds = r.window.select("cluster", "window_start", "window_end")
     attrs = views.view_attributes(view_rows(r), r.config).join(F.broadcast(bounds), "cluster")
     attrs = attrs.select(
@@ -236,24 +242,32 @@ def write_views(spark: SparkSession, r: ReportInputs, target: str) -> DataFrame:
         "t", "next_t", "busy_nodes", "window_start", "window_end",
     )
     out = attrs.unionByName(timeline)
-    out.write.mode("overwrite").partitionBy("cluster", "view").parquet(target)
-    written = spark.read.parquet(target)
+    out.write.partitionBy("cluster", "view").parquet(f"{run}/views")
+    written = spark.read.parquet(f"{run}/views")
     counts = written.groupBy("cluster", "view").agg(F.count("*").alias("n_rows"))
     expected = r.config.select(
         "cluster", F.explode(F.when(F.col("utilization"), F.array_union("views", F.array(F.lit("utilization")))).otherwise(F.col("views"))).alias("view")
     ).join(F.broadcast(bounds), "cluster")
-    return expected.join(counts, ["cluster", "view"], "left").select(
+    listing = expected.join(counts, ["cluster", "view"], "left").select(
         "cluster", "view", "window_start", "window_end", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
     )
+    listing.write.parquet(f"{run}/listing")
+    SharedFiles(spark, target).write_text(f"{target}/current/{time.time_ns():020d}-{uuid.uuid4().hex}", run)
+    return spark.read.parquet(f"{run}/listing")
+
+
+def current_report(spark: SparkSession, target: str) -> DataFrame | None:
+    """The views of the latest complete report run under ``target``."""
+    files = SharedFiles(spark, target)
+    newest = files.newest_child(f"{target}/current")
+    return spark.read.parquet(f"{files.read_text(newest)}/views") if newest else None
 
 
 def write_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Writes the report views of every cluster and lists the outputs."""
     r = report_inputs(spark, data_dir)
     target = target or work_dir(spark, "jobtrace", "report")
-    listing = write_views(spark, r, target)
-    listing.write.mode("overwrite").parquet(f"{target}_listing")
-    return spark.read.parquet(f"{target}_listing")
+    return write_views(spark, r, target)
 
 
 def cluster_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -261,8 +275,6 @@ def cluster_report(spark: SparkSession, data_dir: str, target: str | None = None
     r = report_inputs(spark, data_dir)
     target = target or work_dir(spark, "jobtrace", "report")
     listing = write_views(spark, r, target)
-    listing.write.mode("overwrite").parquet(f"{target}_listing")
-    listing = spark.read.parquet(f"{target}_listing")
     tagged = _tagged(r)
     top = W.top_users(r.rows, 20).groupBy("cluster").agg(F.count("*").alias("top_users"))
     segments = views.gantt_segments(r.rows, r.window, r.domain).groupBy("cluster").agg(F.count("*").alias("segments"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtrace.functions import columns as C
-from jobtrace.operators.dependencies import chain_heads, chain_stats
+from jobtrace.operators.dependencies import chain_stats
 from jobtrace.plans import inputs
 from jobtrace.plans.jobs import node_failures
 
@@ -134,8 +134,9 @@ def partition_wait_summary(spark: SparkSession, data_dir: str, long_wait_s: int
 
 def dependency_chain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, depth, node time and span of every dependency chain of two or more jobs."""
-    jobs = inputs.jobs(spark, data_dir)
-    return chain_stats(chain_heads(jobs), jobs).select(
+    jobs = inputs.jobs(spark, data_dir, with_depth=True)
+    heads = jobs.select("cluster", "line_no", "job_id", "chain_head", F.col("chain_depth").alias("depth"))
+    return chain_stats(heads, jobs).select(
         "cluster", "chain_head", "n_jobs", "max_depth", "node_s", "first_submit", "last_finish", "span_s"
     )
 

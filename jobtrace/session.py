@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +66,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     )
 
 
+# Open stage scopes, innermost last; each collects the stage folders written in it.
+_STAGE_SCOPES: list[list[str]] = []
+
+
+@contextmanager
+def stage_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Removes, on exit, the stage folders that :func:`materialize` wrote inside
+    the block; use it around work whose results are written elsewhere."""
+    paths: list[str] = []
+    _STAGE_SCOPES.append(paths)
+    try:
+        yield paths
+    finally:
+        _STAGE_SCOPES.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Writes ``df`` once as Parquet under the shared working folder and returns
     the written table: later reads are columnar and pruned, and the lineage
@@ -71,6 +94,8 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, "jobtrace", "stages", uuid.uuid4().hex)
     df.write.parquet(path)
+    if _STAGE_SCOPES:
+        _STAGE_SCOPES[-1].append(path)
     return spark.read.parquet(path)
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from jobtrace.operators.jobs import JOB_TABLE_COLUMNS, JOB_TABLE_SCHEMA, build_job_table
 from jobtrace.functions.columns import parse_timestamp
+from jobtrace.session import stage_scope
 from jobtrace.sources.exports import (
     bind_fields,
     lines_of,
@@ -40,7 +41,7 @@ from jobtrace.sources.exports import (
 
 # Layout version of a build folder; part of every fingerprint, so folders
 # written by an older layout are rebuilt rather than misread.
-STORE_LAYOUT = 2
+STORE_LAYOUT = 3
 
 
 def options_text(as_of: str | None, options: dict) -> str:
@@ -80,7 +81,7 @@ def source_fingerprint(lines: DataFrame, files: DataFrame, as_of: str | None = N
     return joined.select("cluster", "file_name", n_lines.alias("n_lines"), F.sha2(key, 256).alias("fingerprint"))
 
 
-class _Files:
+class SharedFiles:
     """Small helper over the Hadoop file system of a path (works on any shared
     store Spark can write to)."""
 
@@ -154,7 +155,7 @@ def resolve_builds(spark: SparkSession, lines: DataFrame, files: DataFrame, root
                    source_key: tuple | None = None, **options) -> dict[str, str]:
     """Build folder holding the current job table of each wanted cluster,
     building the stale clusters (all of them in one run) first."""
-    fs = _Files(spark, root)
+    fs = SharedFiles(spark, root)
     memo_key = None
     if source_key is not None:
         memo_key = (spark.sparkContext.applicationId, source_key, options_text(as_of, options))
@@ -185,11 +186,12 @@ def resolve_builds(spark: SparkSession, lines: DataFrame, files: DataFrame, root
         # keeping them cached for the build parses each line once.
         bound = bind_fields(lines_of(lines, exports)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            scan = scan_rows(bound)
-            window_anchors(scan).write.parquet(f"{build}/_anchors")
-            quarantined(bound).write.parquet(f"{build}/_bad_lines")
-            table = build_job_table(usable_scan_rows(scan), as_of=as_of, **options)
-            table.write.mode("append").partitionBy("cluster").parquet(build)
+            with stage_scope(spark):
+                scan = scan_rows(bound)
+                window_anchors(scan).write.parquet(f"{build}/_anchors")
+                quarantined(bound).write.parquet(f"{build}/_bad_lines")
+                table = build_job_table(usable_scan_rows(scan), as_of=as_of, **options)
+                table.write.mode("append").partitionBy("cluster").parquet(build)
         finally:
             bound.unpersist()
         for cluster in stale:
@@ -206,16 +208,19 @@ def _by_build(current: dict[str, str]) -> list[tuple[str, list[str]]]:
     return sorted(grouped.items())
 
 
-def read_job_table(spark: SparkSession, current: dict[str, str]) -> DataFrame:
-    """The stored job table of the clusters in ``current`` (cluster -> build)."""
+STORED_SCHEMA = JOB_TABLE_SCHEMA + ", chain_depth int"
+
+
+def read_job_table(spark: SparkSession, current: dict[str, str], with_depth: bool = False) -> DataFrame:
+    """The stored job table of the clusters in ``current`` (cluster -> build);
+    ``with_depth`` adds each row's ``chain_depth``."""
+    columns = [*JOB_TABLE_COLUMNS, "chain_depth"] if with_depth else JOB_TABLE_COLUMNS
     parts = [
-        spark.read.schema(JOB_TABLE_SCHEMA).parquet(build).filter(F.col("cluster").isin(names)).select(
-            *JOB_TABLE_COLUMNS
-        )
+        spark.read.schema(STORED_SCHEMA).parquet(build).filter(F.col("cluster").isin(names)).select(*columns)
         for build, names in _by_build(current)
     ]
     if not parts:
-        return spark.createDataFrame([], JOB_TABLE_SCHEMA)
+        return spark.createDataFrame([], STORED_SCHEMA).select(*columns)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -30,7 +30,7 @@ from jobtrace.operators.load import DAY_S, load_jobs, seconds, timestamp_of
 from jobtrace.session import work_dir
 from jobtrace.sources import exports as X
 from jobtrace.sources import tables
-from jobtrace.sources.job_store import _Files, stored_job_table
+from jobtrace.sources.job_store import SharedFiles, stored_job_table
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 HOUR_S = 3600
@@ -57,7 +57,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.files = _Files(spark, root)
+        self.files = SharedFiles(spark, root)
 
     def commit(self, df: DataFrame, batch_id: int) -> None:
         folder = f"{self.root}/data/{batch_id:012d}-{uuid.uuid4().hex}"
@@ -229,7 +229,7 @@ def incremental_refresh(spark: SparkSession, lines_folder: str, files: DataFrame
     used, so a newer export replaces the rows of older ones.
     """
     store = f"{root}/lines"
-    fs = _Files(spark, root)
+    fs = SharedFiles(spark, root)
     manifest = F.broadcast(files.select("file_name", "cluster"))
 
     def committed_lines() -> DataFrame:
