@@ -54,7 +54,7 @@ JOB_TABLE_SCHEMA = (
 )
 
 # Largest code table broadcast to the job rows; beyond it the join shuffles.
-CODE_BROADCAST_ROWS = 2_000_000
+CODE_BROADCAST_ROWS = 500_000
 
 
 def typed_columns(clean: DataFrame) -> DataFrame:

@@ -138,8 +138,8 @@ def lines_of(lines: DataFrame, chosen_files: DataFrame, extra: list[str] | None
     # snapshots, other formats) before any line is decoded. The manifest has
     # one row per file, so collecting the names is cheap.
     names = sorted({r[0] for r in chosen_files.select("file_name").collect()})
-    wanted = lines.filter(F.col("file_name").isin(names))
-    return spread(wanted.join(F.broadcast(manifest), "file_name"))
+    wanted = spread(lines.filter(F.col("file_name").isin(names)))
+    return wanted.join(F.broadcast(manifest), "file_name")
 
 
 def bind_fields(with_manifest: DataFrame) -> DataFrame:
