@@ -48,10 +48,14 @@ def report_inputs(spark: SparkSession, data_dir: str, hours: int | None = None)
     return ReportInputs(spark, data_dir, jobs, config, window, rows)
 
 
-def report_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's report window, ending at the last usable export line."""
+def report_window(spark: SparkSession, data_dir: str, anchor: str = "last_line") -> DataFrame:
+    """Each cluster's report window, ending at the last usable export line
+    (``anchor='max'``: at the latest time of any line)."""
+    config = inputs.config(spark, data_dir)
+    if anchor == "max":
+        return W.report_window(inputs.scan(spark, data_dir), config, anchor="max")
     _, anchors = inputs.jobs_and_anchors(spark, data_dir)
-    return W.window_from_anchors(anchors, inputs.config(spark, data_dir))
+    return W.window_from_anchors(anchors, config)
 
 
 def node_domain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,24 @@ def test_window_phases_are_disjoint_and_complete(spark, data_root):
     rows = r.rows.groupBy("cluster", "line_no").count()
     assert rows.filter("count > 1").count() == 0
     assert r.rows.filter(F.col("phase").isNull()).count() == 0
+
+
+def test_report_rerun_points_at_new_outputs(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.001"
+    target = str(tmp_path / "report")
+    first = sorted(tuple(r) for r in report.write_report(spark, d, target).collect())
+    second = sorted(tuple(r) for r in report.write_report(spark, d, target).collect())
+    assert first == second
+    current = report.current_report(spark, target)
+    counts = sorted(
+        (r["cluster"], r["view"], r["count"]) for r in current.groupBy("cluster", "view").count().collect()
+    )
+    assert counts == sorted((c, v, n) for c, v, _, _, n in second if n > 0)
+
+
+def test_window_anchor_max_never_earlier(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    last = {r["cluster"]: r["window_end"] for r in report.report_window(spark, d).collect()}
+    latest = {r["cluster"]: r["window_end"] for r in report.report_window(spark, d, anchor="max").collect()}
+    assert set(last) == set(latest)
+    assert all(latest[c] >= last[c] for c in last)
