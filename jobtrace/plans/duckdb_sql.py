@@ -593,8 +593,89 @@ FROM c LEFT JOIN lt USING (cluster) LEFT JOIN ld USING (cluster) LEFT JOIN lj US
 LEFT JOIN miss USING (cluster)
 """
 
+ACCOUNT_ALPHA_SQL = "WITH " + JOBS_CTE + r""",
+firsts AS (SELECT cluster, account, min(line_no) AS f FROM jobs WHERE account IS NOT NULL GROUP BY ALL),
+codes AS (SELECT cluster, account, (row_number() OVER (PARTITION BY cluster ORDER BY f) - 1)::INTEGER AS code FROM firsts),
+j AS (
+  SELECT j.cluster, j.line_no, coalesce(c.code, -1) AS account_code
+  FROM jobs j LEFT JOIN codes c ON c.cluster = j.cluster AND c.account = j.account
+),
+m AS (SELECT cluster, max(account_code) AS mx FROM j GROUP BY cluster)
+SELECT cluster, line_no, account_code,
+  CASE WHEN m.mx <> 0 THEN 1 - account_code::DOUBLE / m.mx END AS account_alpha
+FROM j JOIN m USING (cluster)
+"""
+
+NODE_FAILURE_COUNTS_SQL = "WITH " + JOBS_CTE + r""",
+ev AS (
+  SELECT cluster, job_id, start_ts AS event_ts, failed_node,
+    CASE WHEN regexp_full_match(failed_node, '[A-Za-z]+\d+')
+      THEN try_cast(regexp_extract(failed_node, '(\d+)$', 1) AS INTEGER) END AS node_id
+  FROM jobs WHERE failed_node IS NOT NULL
+)
+SELECT cluster, failed_node, any_value(node_id) AS node_id, count(*) AS n_failures, count(DISTINCT job_id) AS n_jobs,
+  min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM ev GROUP BY cluster, failed_node
+"""
+
+HEAVY_SUBMITTERS_SQL = "WITH " + SCAN_ACCOUNTING_CTE + r""",
+u AS (SELECT cluster, user_name, count(*) AS n FROM scan WHERE user_name IS NOT NULL GROUP BY ALL),
+t AS (SELECT cluster, sum(n) AS total FROM u GROUP BY cluster)
+SELECT cluster, user_name, n::DOUBLE / total AS est_share FROM u JOIN t USING (cluster)
+WHERE n::DOUBLE / total >= 0.05
+"""
+
+DISTINCT_USERS_SQL = "WITH " + SCAN_ACCOUNTING_CTE + rf"""
+SELECT cluster, ({_ts('submit')})::DATE AS day, count(*) AS n_rows, count(DISTINCT user_name) AS n_users
+FROM scan WHERE ({_ts('submit')}) IS NOT NULL AND user_name IS NOT NULL GROUP BY ALL
+"""
+
+HISTORY_UTILIZATION_SQL = "WITH " + JOBS_CTE + r""",
+l AS (SELECT * FROM jobs WHERE purpose <> 'reservation' AND n_nodes IS NOT NULL),
+span AS (SELECT cluster, min(start_ts)::DATE AS d0, (max(finish_ts) - INTERVAL 1 SECOND)::DATE AS d1 FROM l GROUP BY cluster),
+days AS (SELECT cluster, unnest(generate_series(d0, greatest(d0, d1), INTERVAL 1 DAY))::DATE AS day FROM span),
+agg AS (
+  SELECT d.cluster, d.day,
+    sum(l.n_nodes::BIGINT * greatest(date_diff('second', greatest(l.start_ts, d.day::TIMESTAMP),
+        least(l.finish_ts, d.day::TIMESTAMP + INTERVAL 1 DAY)), 0)) AS busy,
+    count(l.line_no) FILTER (WHERE l.start_ts < d.day::TIMESTAMP + INTERVAL 1 DAY AND l.finish_ts > d.day::TIMESTAMP)
+      AS jobs
+  FROM days d LEFT JOIN l ON l.cluster = d.cluster
+    AND l.start_ts < d.day::TIMESTAMP + INTERVAL 1 DAY AND l.finish_ts > d.day::TIMESTAMP
+  GROUP BY d.cluster, d.day
+)
+SELECT a.cluster, a.day, coalesce(a.busy, 0)::BIGINT AS busy_node_s, a.jobs,
+  coalesce(a.busy, 0)::DOUBLE / ((c.node_count + coalesce(c.count2, 0)) * 86400) AS utilization
+FROM agg a JOIN cluster_config c USING (cluster)
+"""
+
+EARLIEST_RECORD_DATE_SQL = "WITH " + SCAN_ACCOUNTING_CTE.replace(
+    "newest AS (\n  SELECT * FROM (\n    SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY generated_at DESC, file_name DESC) AS rn\n    FROM export_files WHERE format IN ('delim', 'raw')) WHERE rn = 1\n)",
+    "newest AS (SELECT * FROM export_files WHERE format IN ('delim', 'raw'))",
+) + r""",
+firsts AS (
+  SELECT * FROM (
+    SELECT file_name, start, end_time, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS r
+    FROM scan WHERE start IS NOT NULL AND end_time IS NOT NULL) WHERE r <= 3
+),
+vals AS (
+  SELECT file_name, r * 2 - 1 AS pos, start AS v FROM firsts
+  UNION ALL SELECT file_name, r * 2, end_time FROM firsts
+),
+pick AS (SELECT file_name, arg_min(v, pos) AS v FROM vals WHERE v LIKE '%:%' GROUP BY file_name)
+SELECT f.file_name, coalesce(split_part(p.v, 'T', 1), '2023-03-15') AS earliest_date, p.v IS NULL AS defaulted,
+  coalesce(split_part(p.v, 'T', 1), '2023-03-15') = regexp_extract(f.file_name, 'start=([^T]*)T', 1) AS start_matches
+FROM export_files f LEFT JOIN pick p USING (file_name) WHERE f.format IN ('delim', 'raw')
+"""
+
 # Queries whose reference statement is above, by registered name.
 REFERENCE_SQL = {
+    "account_alpha": ACCOUNT_ALPHA_SQL,
+    "node_failure_counts": NODE_FAILURE_COUNTS_SQL,
+    "heavy_submitters_approx": HEAVY_SUBMITTERS_SQL,
+    "distinct_users_approx": DISTINCT_USERS_SQL,
+    "history_utilization": HISTORY_UTILIZATION_SQL,
+    "earliest_record_date": EARLIEST_RECORD_DATE_SQL,
     "wait_score": WAIT_SCORE_SQL,
     "waste_score": WASTE_SCORE_SQL,
     "power_score": POWER_SCORE_SQL,
