@@ -668,8 +668,79 @@ SELECT f.file_name, coalesce(split_part(p.v, 'T', 1), '2023-03-15') AS earliest_
 FROM export_files f LEFT JOIN pick p USING (file_name) WHERE f.format IN ('delim', 'raw')
 """
 
+WINDOW_CARDINALITIES_SQL = "WITH " + WINDOW_CTE + r""",
+firsts AS (
+  SELECT cluster, 'account' AS attr, account AS v, min(line_no) AS f FROM jobs WHERE account IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT cluster, 'username', username, min(line_no) FROM jobs WHERE username IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT cluster, 'partition', partition_name, min(line_no) FROM jobs WHERE partition_name IS NOT NULL GROUP BY ALL
+),
+codes AS (
+  SELECT cluster, attr, v, (row_number() OVER (PARTITION BY cluster, attr ORDER BY f) - 1)::INTEGER AS code FROM firsts
+),
+tagged AS (
+  SELECT w.cluster, coalesce(a.code, -1) AS account_code, coalesce(p.code, -1) AS partition_code,
+    coalesce(u.code, -1) AS user_code, coalesce(t.user_rank, 0) AS user_rank
+  FROM window_rows w
+  LEFT JOIN codes a ON a.cluster = w.cluster AND a.attr = 'account' AND a.v = w.account
+  LEFT JOIN codes p ON p.cluster = w.cluster AND p.attr = 'partition' AND p.v = w.partition_name
+  LEFT JOIN codes u ON u.cluster = w.cluster AND u.attr = 'username' AND u.v = w.username
+  LEFT JOIN top t ON t.cluster = w.cluster AND t.username = w.username
+),
+counts AS (
+  SELECT cluster, count(DISTINCT account_code) AS n_accounts, count(DISTINCT partition_code) AS n_partitions,
+    count(DISTINCT user_code) AS n_users, count(DISTINCT user_rank) AS n_user_ranks,
+    max(user_code)::INTEGER AS max_user_code
+  FROM tagged GROUP BY cluster
+)
+SELECT c.cluster, n_accounts, n_partitions, n_users, n_user_ranks, max_user_code,
+  NOT coalesce((list_contains(cc.views, 'project') AND n_accounts = 0)
+    OR (list_contains(cc.views, 'user') AND n_users = 0)
+    OR (list_contains(cc.views, 'user_top_20') AND n_user_ranks = 0), false) AS views_ok
+FROM counts c LEFT JOIN cluster_config cc USING (cluster)
+"""
+
+DEPENDENCY_CHAIN_STATS_SQL = DEPENDENCY_CHAIN_HEAD_SQL.replace(
+    """SELECT j.cluster, j.line_no, j.job_id,
+  CASE WHEN e.cyc THEN NULL ELSE h.job_id END AS chain_head,
+  CASE WHEN e.cyc THEN NULL ELSE e.depth END::INTEGER AS depth
+FROM ends e
+JOIN jobs j ON j.cluster = e.cluster AND j.line_no = e.start
+JOIN jobs h ON h.cluster = e.cluster AND h.line_no = e.cur
+""",
+    """, heads AS (
+  SELECT j.cluster, j.line_no, coalesce(j.n_nodes, 0)::BIGINT * j.run_s AS node_s, j.submit_ts, j.finish_ts,
+    CASE WHEN e.cyc THEN NULL ELSE h.job_id END AS chain_head,
+    CASE WHEN e.cyc THEN NULL ELSE e.depth END::INTEGER AS depth
+  FROM ends e
+  JOIN jobs j ON j.cluster = e.cluster AND j.line_no = e.start
+  JOIN jobs h ON h.cluster = e.cluster AND h.line_no = e.cur
+)
+SELECT cluster, chain_head, count(*) AS n_jobs, max(depth) AS max_depth, sum(node_s)::BIGINT AS node_s,
+  min(submit_ts) AS first_submit, max(finish_ts) AS last_finish,
+  date_diff('second', min(submit_ts), max(finish_ts)) AS span_s
+FROM heads WHERE chain_head IS NOT NULL GROUP BY cluster, chain_head HAVING count(*) >= 2
+""",
+)
+
+REQUEUE_HISTORY_SQL = "WITH " + SCAN_ACCOUNTING_CTE + r""",
+r AS (SELECT cluster, try_cast(job_id_raw AS BIGINT) AS job_id, line_no, state, line FROM scan),
+k AS (SELECT * FROM r WHERE job_id IS NOT NULL),
+dup AS (SELECT cluster, job_id FROM k GROUP BY ALL HAVING count(*) >= 2),
+same AS (
+  SELECT cluster, job_id, sum(n - 1)::INTEGER AS identical_lines
+  FROM (SELECT cluster, job_id, line, count(*) AS n FROM k GROUP BY ALL) GROUP BY ALL
+)
+SELECT k.cluster, k.job_id, count(*)::INTEGER AS n_lines, list(k.state ORDER BY k.line_no) AS states,
+  arg_max(k.state, k.line_no) AS last_state, any_value(s.identical_lines) AS identical_lines
+FROM k JOIN dup USING (cluster, job_id) JOIN same s USING (cluster, job_id)
+GROUP BY k.cluster, k.job_id
+"""
+
 # Queries whose reference statement is above, by registered name.
 REFERENCE_SQL = {
+    "window_cardinalities": WINDOW_CARDINALITIES_SQL,
+    "dependency_chain_stats": DEPENDENCY_CHAIN_STATS_SQL,
+    "requeue_history": REQUEUE_HISTORY_SQL,
     "account_alpha": ACCOUNT_ALPHA_SQL,
     "node_failure_counts": NODE_FAILURE_COUNTS_SQL,
     "heavy_submitters_approx": HEAVY_SUBMITTERS_SQL,
