@@ -736,8 +736,57 @@ FROM k JOIN dup USING (cluster, job_id) JOIN same s USING (cluster, job_id)
 GROUP BY k.cluster, k.job_id
 """
 
+SNAPSHOT_UPSERT_SQL = "WITH " + SCAN_ACCOUNTING_CTE.replace(
+    "newest AS (\n  SELECT * FROM (\n    SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY generated_at DESC, file_name DESC) AS rn\n    FROM export_files WHERE format IN ('delim', 'raw')) WHERE rn = 1\n)",
+    "newest AS (SELECT * FROM export_files WHERE format IN ('delim', 'raw'))",
+) + rf""",
+rec AS (
+  SELECT cluster, try_cast(job_id_raw AS BIGINT) AS job_id,
+    regexp_replace(state, '^CANCELLED by [0-9]+', 'CANCELLED') AS state,
+    {_ts('start')} AS start_ts, {_ts('end_time')} AS finish_ts, file_name, line_no, generated_at
+  FROM scan WHERE try_cast(job_id_raw AS BIGINT) IS NOT NULL
+)
+SELECT cluster, job_id,
+  arg_max(state, (generated_at, line_no, file_name)) AS state,
+  arg_max(start_ts, (generated_at, line_no, file_name)) AS start_ts,
+  arg_max(finish_ts, (generated_at, line_no, file_name)) AS finish_ts,
+  arg_max(file_name, (generated_at, line_no, file_name)) AS file_name,
+  arg_max(line_no, (generated_at, line_no, file_name)) AS line_no,
+  min(generated_at) AS first_seen_at, count(DISTINCT file_name)::INTEGER AS n_snapshots
+FROM rec GROUP BY cluster, job_id
+"""
+
+QUEUE_DEPTH_TIMELINE_SQL = "WITH " + WINDOW_CTE + rf""",
+q AS (
+  SELECT s.cluster, coalesce(try_cast(trim(s.nnodes) AS BIGINT), 0) AS n,
+    greatest({_ts('s.submit')}, w.ws) AS qs,
+    least(CASE WHEN {_ts('s.submit')} IS NOT NULL AND {_ts('s.start')} IS NOT NULL THEN {_ts('s.start')}
+               WHEN {_ts('s.submit')} IS NOT NULL AND s.start = 'Unknown' THEN s.generated_at END, w.we) AS qe
+  FROM scan s JOIN win w USING (cluster)
+  WHERE {_ts('s.submit')} IS NOT NULL AND ({_ts('s.start')} IS NOT NULL OR s.start = 'Unknown')
+),
+ev AS (
+  SELECT cluster, qs AS t, 1 AS dj, n AS dn FROM q WHERE qs < qe
+  UNION ALL SELECT cluster, qe, -1, -n FROM q WHERE qs < qe
+  UNION ALL SELECT cluster, ws, 0, 0 FROM win
+),
+net AS (
+  SELECT ev.cluster, ev.t, sum(ev.dj) AS dj, sum(ev.dn) AS dn FROM ev JOIN win w USING (cluster)
+  WHERE ev.t >= w.ws AND ev.t < w.we GROUP BY ev.cluster, ev.t
+  HAVING sum(ev.dj) <> 0 OR sum(ev.dn) <> 0 OR ev.t = any_value(w.ws)
+)
+SELECT n.cluster, n.t, coalesce(lead(n.t) OVER (PARTITION BY n.cluster ORDER BY n.t), w.we) AS next_t,
+  (sum(n.dj) OVER (PARTITION BY n.cluster ORDER BY n.t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT
+    AS queued_jobs,
+  (sum(n.dn) OVER (PARTITION BY n.cluster ORDER BY n.t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT
+    AS queued_nodes
+FROM net n JOIN win w USING (cluster)
+"""
+
 # Queries whose reference statement is above, by registered name.
 REFERENCE_SQL = {
+    "snapshot_upsert": SNAPSHOT_UPSERT_SQL,
+    "queue_depth_timeline": QUEUE_DEPTH_TIMELINE_SQL,
     "window_cardinalities": WINDOW_CARDINALITIES_SQL,
     "dependency_chain_stats": DEPENDENCY_CHAIN_STATS_SQL,
     "requeue_history": REQUEUE_HISTORY_SQL,
