@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrace.llm import language_model, packing, warc
+from jobtrace.llm import decontamination, language_id, language_model, packing, urls, warc
 from jobtrace.session import work_dir
 from jobtrace.sources.tables import read_table
 
@@ -44,3 +44,28 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens."""
     return packing.pack(read_table(spark, data_dir, "documents")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+#: Hosts and paths that are decided by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which page URLs to crawl: by rule, else by how they are spelled."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by profiles learnt from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold("doc_id", 4) == 2)
+    profiles = language_id.learn_profiles(docs.filter(~F.coalesce("held_out", F.lit(False))))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), profiles)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_contamination(docs.select("doc_id", "text"), benchmark)
+    items = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated")
