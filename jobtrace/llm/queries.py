@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrace.llm import decontamination, language_id, language_model, packing, urls, warc
+from jobtrace.llm import decontamination, language_id, language_model, near_duplicates, packing, quality, secrets, urls, warc
 from jobtrace.session import work_dir
 from jobtrace.sources.tables import read_table
 
@@ -69,3 +69,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.find_contamination(docs.select("doc_id", "text"), benchmark)
     items = F.sha2(F.array_join("items", ",").cast("binary"), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document is made of, and whether it is good enough to keep."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.judge(docs, keep_text=False).select("doc_id", *quality.MEASURES, "base_failed", "kept", "quality")
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document, a document standing for a repository and
+    its source for the owner."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    found = secrets.find_secrets(docs, repository="doc_id", owner="source")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    strict = F.filter("secrets", lambda s: s["kind"].isin(*secrets.STRICT))
+    live = F.size(F.filter("secrets", lambda s: s["live"])).cast("long")
+    return found.select("doc_id", *map(count, secrets.STRICT), F.sha2(_listed(strict).cast("binary"), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"), live.alias("n_live"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document."""
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), _scratch(spark, "frequencies"))
