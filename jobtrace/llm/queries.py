@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrace.llm import decontamination, language_id, language_model, near_duplicates, packing, quality, secrets, urls, warc
+from jobtrace.llm import decontamination, language_id, language_model, near_duplicates, packing, personal_data, quality, secrets, urls, warc
 from jobtrace.session import work_dir
 from jobtrace.sources.tables import read_table
 
@@ -96,3 +96,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), _scratch(spark, "frequencies"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), keep_text=False)
+    strict = F.filter("personal_data", lambda s: s["votes"] < 0)
+    count = lambda kind: F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(_listed(strict).cast("binary"), 256).alias("base_sha256"), _listed(F.col("personal_data")).alias("spans"))
