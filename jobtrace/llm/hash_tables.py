@@ -36,11 +36,26 @@ def summed(matrix: np.ndarray, belonging: int = 0) -> np.ndarray:
     return np.vstack([one[:, order[starts]], *(np.add.reduceat(row[order], starts)[None] for row in add)])
 
 
+def packed(matrix: np.ndarray) -> bytes:
+    """A sorted matrix as bytes that compress well: steps between keys, and of
+    all numbers first the lowest bytes, then the next."""
+    steps = matrix.copy()
+    steps[0, 1:] -= matrix[0, :-1]
+    return steps.view(np.uint8).reshape(len(steps), -1, 8).transpose(0, 2, 1).tobytes()
+
+
+def unpacked(data: pa.Buffer, height: int) -> np.ndarray:
+    parts = np.frombuffer(data, np.uint8).reshape(height, 8, -1).transpose(0, 2, 1)
+    matrix = np.array(parts, order="C").view(np.uint64).reshape(height, -1)
+    matrix[0] = np.cumsum(matrix[0])
+    return matrix
+
+
 def dealt(matrix: np.ndarray, buckets: int) -> pa.RecordBatch:
     """A sorted matrix as rows of :data:`ROWS`, one for each bucket it touches."""
     cut = np.searchsorted(bucket_of(matrix[0], buckets), np.arange(buckets + 1))
     full = np.flatnonzero(cut[1:] > cut[:-1])
-    data = [matrix[:, cut[b] : cut[b + 1]].tobytes() for b in full]
+    data = [packed(matrix[:, cut[b] : cut[b + 1]]) for b in full]
     return pa.record_batch([pa.array(full, pa.int64()), pa.array(data, pa.binary()), pa.nulls(len(full), pa.string())], schema=_SCHEMA)
 
 
@@ -56,7 +71,7 @@ def merged(rows: DataFrame, height: int, belonging: int, finish: Callable[[int,
         bucket = table["bucket"][0].as_py()
         if bucket < 0:
             return table
-        parts = [np.frombuffer(x.as_buffer(), np.uint64).reshape(height, -1) for x in table["data"]]
+        parts = [unpacked(x.as_buffer(), height) for x in table["data"]]
         return pa.Table.from_batches(finish(bucket, summed(np.concatenate(parts, axis=1), belonging)), _SCHEMA)
 
     return rows.groupBy("bucket").applyInArrow(run, ROWS)
@@ -91,7 +106,7 @@ class HashTable:
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """The values of each key, one row per value; 0 where a key is absent."""
         asked, place = np.unique(keys, return_inverse=True)
-        found = np.zeros((self.height, len(asked)), self.dtype)
+        found = np.zeros((self.height, len(asked)))
         cut = np.searchsorted(bucket_of(asked, self.buckets), np.arange(self.buckets + 1))
         for bucket in np.flatnonzero(cut[1:] > cut[:-1]):
             if bucket in self.parts:

@@ -28,7 +28,7 @@ BEGIN, END = np.uint64(1), np.uint64(2)
 _STEP = 0xD6E8FEB86659FD93  # odd; the key of an n-gram is its prefix's key times this plus its last word
 _BACK = np.uint64(pow(_STEP, -1, 1 << 64))
 #: Tokens that a task gathers before it sums them up and sends them on.
-GATHERED = 1_500_000
+GATHERED = 2_500_000
 #: Numbers kept for n-grams below the longest: occurrences, distinct words before, and as a context
 #: the sum of its continuations' counts and how many of these are 1, 2 and more.
 STATISTICS = 6
@@ -38,6 +38,7 @@ def _token_grid(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.n
     """All tokens with ``order - 1`` begin marks before each text; the places of
     the tokens that count; and where each text's tokens start among those."""
     words, first = hashed_words(data, offsets, SPACED)
+    words &= np.uint64(0xFFFFFFFFFFFFFF00)  # 56 bits tell words apart and take less room on the way
     texts = len(offsets) - 1
     row = np.repeat(np.arange(texts), np.diff(first))
     grid = np.full(len(words) + texts * order, BEGIN)
@@ -86,7 +87,7 @@ def _merge_level(level: int, order: int, buckets: int, folder: str):
         # What starts a text has nothing before it, so its occurrences count instead.
         count = seen if level == order else np.where(values[1] == 0, seen, values[1])
         of = [int((count == n).sum()) for n in (1, 2, 3, 4)]
-        path = tables.write_part(folder, f"{level}-grams", key, values, "f4" if level == order else "f8")
+        path = tables.write_part(folder, f"{level}-grams", key, values, "f4")
         told = {"level": level, "bucket": bucket, "path": path, "of": of, "more": int((count > 2).sum()), "sum": int(count.sum()), "tokens": int(seen.sum()), "known": int((seen > 0).sum())}
         yield tables.report(bucket + level * buckets, json.dumps(told))
         if level == 1:
@@ -95,7 +96,7 @@ def _merge_level(level: int, order: int, buckets: int, folder: str):
         last = words[-1]
         start = (key - sum((w * np.uint64(pow(_STEP, level - 2 - i, 1 << 64)) for i, w in enumerate(words)), none)) * np.uint64(pow(int(_BACK), level - 1, 1 << 64))
         context = [(key - last) * _BACK, *words[:-1], none, none, count, count == 1, count == 2, count > 2]
-        shorter = [key - start * np.uint64(pow(_STEP, level - 1, 1 << 64)), *words[1:], seen, seen > 0, none, none, none, none]
+        shorter = [key - start * np.uint64(pow(_STEP, level - 1, 1 << 64)), *words[1:], seen, (seen > 0) & (words[0] != BEGIN), none, none, none, none]
         both = np.concatenate([np.vstack([np.asarray(x, np.uint64) for x in part]) for part in (context, shorter)], axis=1)
         yield tables.dealt(tables.summed(both, level - 2), buckets)
 
@@ -179,7 +180,7 @@ def train(docs: DataFrame, folder: str, text: str = "text", order: int = 2, wher
     once, twice = (sum(x["of"][k] for x in words) for k in (0, 1))
     return NgramModel(
         order,
-        {level: tables.HashTable({x["bucket"]: x["path"] for x in found}, buckets, 1 if level == order else STATISTICS, "f4" if level == order else "f8") for level, found in by.items()},
+        {level: tables.HashTable({x["bucket"]: x["path"] for x in found}, buckets, 1 if level == order else STATISTICS, "f4") for level, found in by.items()},
         discounts,
         sum(x["tokens"] for x in words),
         sum(x["known"] for x in words),
