@@ -7,6 +7,8 @@ UDF is involved anywhere in the job pipeline.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,8 +43,9 @@ def parse_timestamp(text: Column | str) -> Column:
 
 
 def format_timestamp(ts: Column | str) -> Column:
-    """Inverse of :func:`parse_timestamp`: ``YYYY-MM-DDTHH:MM:SS`` text."""
-    return F.date_format(col_(ts), "yyyy-MM-dd'T'HH:mm:ss")
+    """Inverse of :func:`parse_timestamp`: ``YYYY-MM-DDTHH:MM:SS`` text, the same in
+    any session time zone."""
+    return F.translate(F.substring(col_(ts).cast("string"), 1, 19), " ", "T")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -130,14 +133,16 @@ def node_id_count(merged: Column | str) -> Column:
 
 
 def parse_time_limit(timelimit: Column | str) -> Column:
-    """``[D-]HH:MM:SS`` to seconds; a missing limit is 0, any other text null."""
+    """``[D-]HH:MM:SS`` to seconds; a missing limit is 0, any other text and a
+    limit beyond the range of a long are null."""
     t = col_(timelimit)
 
     def part(i: int) -> Column:
         return F.regexp_extract(t, TIME_LIMIT_SHAPE, i).try_cast("long")
 
     days = F.coalesce(F.nullif(F.regexp_extract(t, TIME_LIMIT_SHAPE, 1), F.lit("")).try_cast("long"), F.lit(0))
-    total = days * 86400 + part(2) * 3600 + part(3) * 60 + part(4)
+    terms = (F.try_multiply(days, F.lit(86400)), F.try_multiply(part(2), F.lit(3600)), F.try_multiply(part(3), F.lit(60)))
+    total = reduce(F.try_add, terms, part(4))
     return F.when(t.isNull(), F.lit(0).cast("long")).when(t.rlike(TIME_LIMIT_SHAPE), total)
 
 
@@ -190,7 +195,7 @@ def truncated_score(numerator: Column, denominator: Column, one_minus: bool = Fa
     in doubles and in that order; null for a zero or null denominator."""
     ratio = F.try_divide(numerator.cast("double"), denominator.cast("double"))
     scaled = ((F.lit(1.0) - ratio) if one_minus else ratio) * F.lit(100.0)
-    return F.when(denominator.isNotNull() & (denominator != 0), scaled.cast("int"))
+    return F.when(denominator.isNotNull() & (denominator != 0), scaled.try_cast("int"))
 
 
 def job_id_parts(label: Column | str) -> tuple[Column, Column, Column]:
@@ -208,9 +213,9 @@ def job_id_parts(label: Column | str) -> tuple[Column, Column, Column]:
 
 def plain_number_text(value: Column) -> Column:
     """Numbers as plain decimal text: integral values without a fraction, other
-    doubles in their shortest round-trip form."""
+    doubles in their shortest round-trip form, never with an exponent."""
     v = value.cast("double")
     integral = F.when(v == F.floor(v), v.try_cast("decimal(38,0)").cast("string"))
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(integral, v.cast("string"))
+        F.coalesce(integral, F.when(v.cast("string").contains("E"), F.regexp_replace(v.try_cast("decimal(38,20)").cast("string"), "0+$", "")), v.cast("string"))
     )

@@ -15,12 +15,13 @@ to the shared folder first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrace.functions import columns as C
 from jobtrace.operators.cleaning import clean_rows
 from jobtrace.operators.dependencies import chain_heads
+from jobtrace.operators.window import ordinal_in_cluster
 from jobtrace.session import materialize
 
 # (source column, code column) of the attributes numbered by first appearance.
@@ -53,10 +54,6 @@ JOB_TABLE_SCHEMA = (
     "flags array<string>"
 )
 
-# Largest code table broadcast to the job rows; beyond it the join shuffles.
-CODE_BROADCAST_ROWS = 500_000
-
-
 def typed_columns(clean: DataFrame) -> DataFrame:
     """Typed fields and row-local metrics of cleaned scan rows."""
     run_s = C.seconds_between("start_ts", "finish_ts")
@@ -112,8 +109,8 @@ def code_tables(jobs: DataFrame) -> DataFrame:
     non-null values of each coded attribute, in order of first appearance.
 
     Rows are first reduced to the distinct values (partial aggregation before
-    the shuffle); the rank runs over that small table, per cluster and
-    attribute.
+    the shuffle). Values such as launchers may still be many, so they are
+    ranked within blocks of lines, which are then offset.
     """
     stacked = jobs.select(
         "cluster",
@@ -123,23 +120,24 @@ def code_tables(jobs: DataFrame) -> DataFrame:
         ),
     ).filter(F.col("value").isNotNull())
     firsts = stacked.groupBy("cluster", "attribute", "value").agg(F.min("line_no").alias("_first"))
-    w = Window.partitionBy("cluster", "attribute").orderBy("_first")
-    return firsts.select("cluster", "attribute", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    numbered = ordinal_in_cluster(firsts, "_first", keys=("cluster", "attribute"))
+    return numbered.select("cluster", "attribute", "value", F.col("_ordinal").cast("int").alias("code"))
 
 
-def attach_codes(jobs: DataFrame, codes: DataFrame, broadcast: bool) -> DataFrame:
-    """Adds the five code columns; a null value gets -1."""
+def attach_codes(jobs: DataFrame, codes: DataFrame) -> DataFrame:
+    """Adds the five code columns; a null value gets -1. Each attribute's table
+    is joined as its own size suggests."""
     out = jobs
     for src, code_col in CODED_ATTRIBUTES:
         table = codes.filter(F.col("attribute") == src).select(
             "cluster", F.col("value").alias(src), F.col("code").alias(code_col)
         )
-        out = out.join(F.broadcast(table) if broadcast else table, ["cluster", src], "left")
+        out = out.join(table, ["cluster", src], "left")
         out = out.withColumn(code_col, F.coalesce(F.col(code_col), F.lit(-1)))
     return out
 
 
-def cluster_maxima(jobs: DataFrame) -> DataFrame:
+def cluster_maxima(jobs: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per cluster: the maxima and distinct-value facts the scores need.
 
     ``power_d`` is the number of distinct watts values plus one if any is null,
@@ -149,7 +147,6 @@ def cluster_maxima(jobs: DataFrame) -> DataFrame:
     first = jobs.groupBy("cluster").agg(
         F.max("eligible_wait_s").alias("_max_wait"),
         F.max("wasted_s").alias("_max_waste"),
-        F.max("account_code").alias("_max_account"),
         F.min("watts_per_node").alias("_w_min"),
         F.max("watts_per_node").alias("_w_max"),
         F.max(F.col("watts_per_node").isNull().cast("int")).alias("_w_null"),
@@ -166,25 +163,26 @@ def cluster_maxima(jobs: DataFrame) -> DataFrame:
     distinct_minmax = (
         F.when(F.col("_w_min").isNull(), 0).when(F.col("_w_min") == F.col("_w_max"), 1).otherwise(2)
     )
-    return first.join(between, "cluster", "left").select(
+    accounts = codes.filter("attribute = 'account'").groupBy("cluster").agg(F.max("code").alias("_max_account"))
+    return first.join(between, "cluster", "left").join(accounts, "cluster", "left").select(
         "cluster",
         "_max_wait",
         "_max_waste",
-        "_max_account",
+        F.coalesce("_max_account", F.lit(-1)).alias("_max_account"),
         "_w_max",
         (distinct_minmax + F.coalesce(F.col("_w_mid"), F.lit(0)) + F.col("_w_null")).alias("_power_d"),
     )
 
 
-def attach_scores(jobs: DataFrame) -> DataFrame:
-    """Adds wait, waste and power scores and the account opacity value."""
-    maxima = F.broadcast(cluster_maxima(jobs))
+def attach_scores(jobs: DataFrame, maxima: DataFrame) -> DataFrame:
+    """Adds wait, waste and power scores and the account opacity value.
+    ``maxima`` has one row per cluster."""
     w = F.col("watts_per_node")
     power = F.when(
         F.col("_power_d") > 2,
         F.coalesce(C.truncated_score(w, F.col("_w_max")).cast("double"), F.lit(0.0)),
     ).otherwise(w)
-    return jobs.join(maxima, "cluster").select(
+    return jobs.join(F.broadcast(maxima), "cluster").select(
         "*",
         C.truncated_score(F.col("eligible_wait_s"), F.col("_max_wait"), one_minus=True).alias("wait_score"),
         C.truncated_score(F.col("wasted_s"), F.col("_max_waste")).alias("waste_score"),
@@ -203,8 +201,6 @@ def build_job_table(scan: DataFrame, **options) -> DataFrame:
     returned frame is still lazy in its final joins."""
     typed = materialize(typed_jobs(scan, **options))
     codes = materialize(code_tables(typed))
-    small = codes.count() <= CODE_BROADCAST_ROWS
-    coded = attach_codes(typed, codes, broadcast=small)
-    scored = attach_scores(coded)
+    scored = attach_scores(attach_codes(typed, codes), cluster_maxima(typed, codes))
     heads = chain_heads(typed).select("cluster", "line_no", "chain_head", F.col("depth").alias("chain_depth"))
     return scored.join(heads, ["cluster", "line_no"], "left").select(*JOB_TABLE_COLUMNS, "chain_depth")

@@ -35,10 +35,11 @@ def timestamp_of(sec: Column) -> Column:
     return F.timestamp_add("SECOND", sec, _epoch())
 
 
-def load_jobs(jobs: DataFrame, excluded: list[str] | None = None) -> DataFrame:
-    """Rows that count as load: purpose not excluded, node count known."""
+def load_jobs(jobs: DataFrame, excluded: list[str] | None = None, known: str = "n_nodes") -> DataFrame:
+    """Rows that count as load: purpose not excluded, and the node count (or
+    with ``known='nodes'`` the node list) not missing."""
     excluded = ["reservation"] if excluded is None else excluded
-    return jobs.filter(~F.col("purpose").isin(excluded) & F.col("n_nodes").isNotNull())
+    return jobs.filter(~F.col("purpose").isin(excluded) & F.col(known).isNotNull())
 
 
 def capacity(config: DataFrame) -> DataFrame:
@@ -220,7 +221,7 @@ def history_utilization(jobs: DataFrame, config: DataFrame, excluded: list[str]
     )
     span = load_jobs(jobs, excluded).groupBy("cluster").agg(
         F.floor(F.min(seconds("start_ts")) / DAY_S).cast("long").alias("_d0"),
-        F.floor((F.max(seconds("finish_ts")) - 1) / DAY_S).cast("long").alias("_d1"),
+        F.floor(F.max(seconds("finish_ts")) / DAY_S).cast("long").alias("_d1"),
     )
     grid = span.select("cluster", F.explode(F.sequence("_d0", F.greatest("_d0", "_d1"))).alias("_d"))
     return (
@@ -252,7 +253,7 @@ def node_busy_time(jobs: DataFrame, window: DataFrame, domain: DataFrame, exclud
     are summed per position, then accumulated over positions, so no job is
     expanded into single nodes.
     """
-    runs = clip_to_window(load_jobs(jobs, excluded).filter(F.col("nodes").isNotNull()), window)
+    runs = clip_to_window(load_jobs(jobs, excluded, known="nodes"), window)
     ranges = runs.select("cluster", (F.col("_e") - F.col("_s")).alias("_o"), F.explode(C.merge_node_ranges("nodes")).alias("_r"))
     deltas = ranges.select(
         "cluster",
@@ -288,12 +289,13 @@ def node_idle_gaps(jobs: DataFrame, window: DataFrame, domain: DataFrame, min_ga
     wherever a start lies after the latest end seen so far. Partitions are
     single nodes, so their size is the jobs one node ran in the window.
     """
-    runs = clip_to_window(load_jobs(jobs, excluded).filter(F.col("nodes").isNotNull()), window)
-    per_node = runs.select(
-        "cluster", "_s", "_e", F.explode(C.merge_node_ranges("nodes")).alias("_r")
-    ).select("cluster", "_s", "_e", F.explode(F.sequence(F.col("_r.lo"), F.col("_r.hi"))).alias("node_id"))
+    runs = clip_to_window(load_jobs(jobs, excluded, known="nodes"), window)
+    # Cut to the panels first: a job may name far more nodes than there are.
+    ranges = runs.select("cluster", "_s", "_e", F.explode(C.merge_node_ranges("nodes")).alias("_r")).join(
+        F.broadcast(domain.select("cluster", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))), "cluster"
+    ).select("cluster", "_s", "_e", F.greatest("_r.lo", "_lo").alias("_lo"), F.least("_r.hi", "_hi").alias("_hi"))
+    busy = ranges.filter("_lo <= _hi").select("cluster", "_s", "_e", F.explode(F.sequence("_lo", "_hi")).alias("node_id"))
     ids = domain_node_ids(domain).select("cluster", "node_id")
-    busy = per_node.join(ids, ["cluster", "node_id"], "left_semi")
     w = window.select("cluster", seconds("window_start").alias("_ws"), seconds("window_end").alias("_we"))
     # Each node also gets a zero-length interval at each window edge, so the
     # leading and trailing idle stretches come out of the same rule.

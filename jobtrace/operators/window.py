@@ -109,8 +109,9 @@ def tag_top_users(window_rows: DataFrame, top: DataFrame) -> DataFrame:
     ).withColumn("user_rank", F.coalesce(F.col("user_rank"), F.lit(0)))
 
 
-def ordinal_in_cluster(df: DataFrame, order_col: str = "line_no", block_rows: int = 1 << 16) -> DataFrame:
-    """Adds ``_ordinal``: 0, 1, 2, ... per cluster in increasing ``order_col``.
+def ordinal_in_cluster(df: DataFrame, order_col: str = "line_no", block_rows: int = 1 << 16,
+                       keys: tuple[str, ...] = ("cluster",)) -> DataFrame:
+    """Adds ``_ordinal``: 0, 1, 2, ... per ``keys`` in increasing ``order_col``.
 
     A single window over a whole cluster would run in one task. Instead rows
     are numbered within fixed ``order_col`` blocks, and each block is offset by
@@ -118,12 +119,12 @@ def ordinal_in_cluster(df: DataFrame, order_col: str = "line_no", block_rows: in
     per block.
     """
     blocked = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_rows)))
-    sizes = blocked.groupBy("cluster", "_block").agg(F.count("*").alias("_n"))
-    w_blocks = Window.partitionBy("cluster").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = blocked.groupBy(*keys, "_block").agg(F.count("*").alias("_n"))
+    w_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(w_blocks), F.lit(0)))
-    w_rows = Window.partitionBy("cluster", "_block").orderBy(order_col)
+    w_rows = Window.partitionBy(*keys, "_block").orderBy(order_col)
     numbered = blocked.withColumn("_in_block", F.row_number().over(w_rows) - 1)
-    return numbered.join(offsets.select("cluster", "_block", "_offset"), ["cluster", "_block"]).withColumn(
+    return numbered.join(offsets.select(*keys, "_block", "_offset"), [*keys, "_block"]).withColumn(
         "_ordinal", F.col("_offset") + F.col("_in_block")
     ).drop("_block", "_offset", "_in_block")
 

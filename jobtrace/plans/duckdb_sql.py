@@ -632,7 +632,7 @@ FROM scan WHERE ({_ts('submit')}) IS NOT NULL AND user_name IS NOT NULL GROUP BY
 
 HISTORY_UTILIZATION_SQL = "WITH " + JOBS_CTE + r""",
 l AS (SELECT * FROM jobs WHERE purpose <> 'reservation' AND n_nodes IS NOT NULL),
-span AS (SELECT cluster, min(start_ts)::DATE AS d0, (max(finish_ts) - INTERVAL 1 SECOND)::DATE AS d1 FROM l GROUP BY cluster),
+span AS (SELECT cluster, min(start_ts)::DATE AS d0, max(finish_ts)::DATE AS d1 FROM l GROUP BY cluster),
 days AS (SELECT cluster, unnest(generate_series(d0, greatest(d0, d1), INTERVAL 1 DAY))::DATE AS day FROM span),
 agg AS (
   SELECT d.cluster, d.day,
@@ -784,7 +784,24 @@ FROM net n JOIN win w USING (cluster)
 """
 
 # Queries whose reference statement is above, by registered name.
+ARRAY_JOB_SUMMARY_SQL = "WITH " + JOBS_CTE + rf""",
+tasks AS (
+  SELECT cluster, line_no, state, ({_ts('submit')}) AS submit_ts,
+    try_cast(regexp_extract(job_id, '^([0-9]+)_([0-9]+)$', 1) AS BIGINT) AS base_id,
+    try_cast(regexp_extract(job_id, '^([0-9]+)_([0-9]+)$', 2) AS BIGINT) AS task
+  FROM scan WHERE regexp_full_match(job_id, '[0-9]+_[0-9]+')),
+last AS (SELECT cluster, base_id, task, arg_max(coalesce(state, ''), line_no) AS state, min(submit_ts) AS submit_ts FROM tasks GROUP BY ALL),
+runs AS (
+  SELECT t.cluster, t.base_id, max(finish_ts) AS last_finish, sum(coalesce(n_nodes, 0)::BIGINT * date_diff('second', start_ts, finish_ts)) AS node_s
+  FROM tasks t JOIN jobs j ON j.cluster = t.cluster AND j.line_no = t.line_no GROUP BY ALL)
+SELECT l.cluster, l.base_id, count(*) AS n_tasks,
+  count(*) FILTER (WHERE regexp_matches(l.state, 'FAILED|NODE_FAIL|OUT_OF_MEMORY') AND NOT regexp_matches(l.state, 'COMPLETED|TIMEOUT|CANCELLED')) AS failed_tasks,
+  min(l.submit_ts) AS first_submit, any_value(r.last_finish) AS last_finish, coalesce(any_value(r.node_s), 0)::BIGINT AS node_s
+FROM last l LEFT JOIN runs r ON r.cluster = l.cluster AND r.base_id = l.base_id GROUP BY l.cluster, l.base_id
+"""
+
 REFERENCE_SQL = {
+    "array_job_summary": ARRAY_JOB_SUMMARY_SQL,
     "snapshot_upsert": SNAPSHOT_UPSERT_SQL,
     "queue_depth_timeline": QUEUE_DEPTH_TIMELINE_SQL,
     "window_cardinalities": WINDOW_CARDINALITIES_SQL,

@@ -5,6 +5,8 @@ Each function takes a session and a data folder and returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,18 +98,23 @@ def dedupe_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dedupe_jobs(inputs.scan(spark, data_dir))
 
 
+def _own_store(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting store of one data folder."""
+    return work_dir(spark, "jobtrace", name, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def publish_snapshot(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Seals each cluster's latest collection once per date when it is non-empty
-    and reconciled. ``store`` defaults to a folder of this application."""
+    and reconciled. ``store`` outlasts the run; by default each data folder has its own."""
     lines, files = inputs.lines_and_files(spark, data_dir)
-    store = store or work_dir(spark, "jobtrace", "snapshots", spark.sparkContext.applicationId)
+    store = store or _own_store(spark, "snapshots", data_dir)
     return publish_collection(spark, lines, files, store)
 
 
 def export_intake(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The collector's whole job per cluster: normalize, reconcile, publish, count."""
     lines, files = inputs.lines_and_files(spark, data_dir)
-    store = store or work_dir(spark, "jobtrace", "intake", spark.sparkContext.applicationId)
+    store = store or _own_store(spark, "intake", data_dir)
     return export_intake_status(spark, lines, files, store)
 
 

@@ -28,23 +28,9 @@ def job_store_root(spark: SparkSession) -> str:
     return work_dir(spark, "jobtrace", "job_store")
 
 
-def source_key(spark: SparkSession, data_dir: str) -> tuple:
-    """Names the input tables with their files' sizes and modification times,
-    so a session recomputes the content fingerprint only when they change."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for name in ("export_files", "export_lines"):
-        path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
-        fs = path.getFileSystem(conf)
-        for st in fs.listStatus(path):
-            entries.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
-    return tuple(sorted(entries))
-
-
 def builds(spark: SparkSession, data_dir: str, **options) -> dict[str, str]:
     lines, files = lines_and_files(spark, data_dir)
-    return resolve_builds(spark, lines, files, job_store_root(spark), source_key=source_key(spark, data_dir), **options)
+    return resolve_builds(spark, lines, files, job_store_root(spark), **options)
 
 
 def jobs(spark: SparkSession, data_dir: str, with_depth: bool = False, **options) -> DataFrame:

@@ -12,20 +12,22 @@ from jobtrace.session import work_dir
 from jobtrace.sources.job_store import stored_job_table
 
 
-def job_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_table(spark: SparkSession, data_dir: str, as_of: str | None = None, **options) -> DataFrame:
     """The typed job table of every cluster's newest export, stored partitioned
     by cluster (and reused while the export is unchanged). The same build
-    writes the unparsable lines to a quarantine table beside it."""
-    return inputs.jobs(spark, data_dir)
+    writes the unparsable lines to a quarantine table beside it. ``as_of`` ends
+    running jobs; ``options`` are those of :func:`~jobtrace.operators.cleaning.clean_rows`."""
+    return inputs.jobs(spark, data_dir, as_of=as_of, **options)
 
 
-def cached_jobs(spark: SparkSession, data_dir: str, clear: bool = False, root: str | None = None) -> DataFrame:
+def cached_jobs(spark: SparkSession, data_dir: str, clear: bool = False, root: str | None = None,
+                as_of: str | None = None, **options) -> DataFrame:
     """The job table of the clusters whose settings ask for a cache, kept in a
     store of its own and rebuilt per cluster when its fingerprint changes."""
     lines, files = inputs.lines_and_files(spark, data_dir)
     wanted = [r["cluster"] for r in inputs.config(spark, data_dir).filter("cache").select("cluster").collect()]
     root = root or work_dir(spark, "jobtrace", "job_cache")
-    return stored_job_table(spark, lines, files, root, clusters=wanted, clear=clear)
+    return stored_job_table(spark, lines, files, root, clusters=wanted, as_of=as_of, clear=clear, **options)
 
 
 def reservation_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,12 @@ class ReportInputs:
     jobs: DataFrame
     config: DataFrame
     window: DataFrame
-    rows: DataFrame  # window jobs with their job-table columns and phase
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The jobs of the padded window with their phase; written when first
+        used, so that the several outputs of a report do not recompute them."""
+        return materialize(W.window_cut(self.jobs, self.window, W.longest_job(self.jobs)))
 
     @property
     def domain(self) -> DataFrame:
@@ -38,14 +44,12 @@ class ReportInputs:
 
 
 def report_inputs(spark: SparkSession, data_dir: str, hours: int | None = None) -> ReportInputs:
-    """The job table, the report window of every cluster (from anchors stored
-    with the job table) and the jobs of the padded window, written once so
-    the several outputs of a report do not recompute them."""
+    """The job table and the report window of every cluster (from anchors stored
+    with the job table)."""
     jobs, anchors = inputs.jobs_and_anchors(spark, data_dir)
     config = inputs.config(spark, data_dir)
     window = W.window_from_anchors(anchors, config, hours=hours)
-    rows = materialize(W.window_cut(jobs, window, W.longest_job(jobs)))
-    return ReportInputs(spark, data_dir, jobs, config, window, rows)
+    return ReportInputs(spark, data_dir, jobs, config, window)
 
 
 def report_window(spark: SparkSession, data_dir: str, anchor: str = "last_line") -> DataFrame:
@@ -246,7 +250,8 @@ def write_views(spark: SparkSession, r: ReportInputs, target: str) -> DataFrame:
         "t", "next_t", "busy_nodes", "window_start", "window_end",
     )
     out = attrs.unionByName(timeline)
-    out.write.partitionBy("cluster", "view").parquet(f"{run}/views")
+    # Gathered by output first, in even parts, so each gets few files.
+    out.hint("rebalance", "cluster", "view").write.partitionBy("cluster", "view").parquet(f"{run}/views")
     written = spark.read.parquet(f"{run}/views")
     counts = written.groupBy("cluster", "view").agg(F.count("*").alias("n_rows"))
     expected = r.config.select(

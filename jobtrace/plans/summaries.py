@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from jobtrace.functions import columns as C
 from jobtrace.operators.dependencies import chain_stats
+from jobtrace.operators.load import seconds
 from jobtrace.plans import inputs
 from jobtrace.plans.jobs import node_failures
+from jobtrace.sources.exports import DELIMITED_FORMATS, newest_exports, scan_all_delimited
+from jobtrace.sources.tables import read_table
 
 
 def node_seconds() -> F.Column:
@@ -203,3 +206,94 @@ def heavy_submitters_approx(spark: SparkSession, data_dir: str, phi: float = 0.0
         .select("cluster", "user_name", (F.col("_n") / F.col("_total")).alias("est_share"))
         .filter(F.col("est_share") >= phi)
     )
+
+
+FAILURES = ["FAILED", "NODE_FAIL", "OUT_OF_MEMORY"]
+
+
+def array_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per array job: its tasks, how many failed in the end, first submission,
+    last finish and the node time of all its runs."""
+    base, index, _ = C.job_id_parts("job_id")
+    tasks = inputs.scan(spark, data_dir).select(
+        "cluster", "line_no", base.alias("base_id"), index.alias("_task"), C.exit_class("state").alias("_exit"),
+        C.parse_timestamp("submit").alias("_submit"),
+    ).filter("_task is not null")
+    last = tasks.groupBy("cluster", "base_id", "_task").agg(
+        F.max_by("_exit", "line_no").alias("_exit"), F.min("_submit").alias("_submit")
+    )
+    summary = last.groupBy("cluster", "base_id").agg(
+        F.count("*").alias("n_tasks"), F.count_if(F.col("_exit").isin(FAILURES)).alias("failed_tasks"),
+        F.min("_submit").alias("first_submit"),
+    )
+    base, index, _ = C.job_id_parts("job_label")
+    runs = inputs.jobs(spark, data_dir).filter(index.isNotNull()).groupBy("cluster", base.alias("base_id")).agg(
+        F.max("finish_ts").alias("last_finish"), F.sum(node_seconds()).alias("node_s")
+    )
+    return summary.join(runs, ["cluster", "base_id"], "left").select(
+        "cluster", "base_id", "n_tasks", "failed_tasks", "first_submit", "last_finish", F.coalesce("node_s", F.lit(0)).alias("node_s")
+    )
+
+
+def recurring_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commands by their text with all numbers left out: how often each runs, for
+    how many users, at what node time and with how many failures."""
+    text = inputs.scan(spark, data_dir).select("cluster", "line_no", "submit_line")
+    pattern = F.trim(F.regexp_replace(F.regexp_replace("submit_line", "[0-9]+", "#"), r"\s+", " "))
+    rows = inputs.jobs(spark, data_dir).filter("launcher is not null").join(text, ["cluster", "line_no"])
+    exit_class = C.exit_class("state")
+    counts = rows.groupBy("cluster", pattern.alias("pattern"), "username").agg(
+        F.count("*").alias("n"), F.sum(node_seconds()).alias("s"), F.count_if(exit_class.isin(FAILURES)).alias("f"),
+        F.count_if(exit_class == "TIMEOUT").alias("t"), F.min("submit_ts").alias("a"), F.max("submit_ts").alias("b"),
+    )
+    return counts.groupBy("cluster", "pattern").agg(
+        F.sum("n").alias("n_jobs"), F.count("username").alias("n_users"), F.sum("s").alias("node_s"), F.sum("f").alias("failed"),
+        F.sum("t").alias("timeouts"), F.min("a").alias("first_submit"), F.max("b").alias("last_submit"),
+    )
+
+
+def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the states of the same jobs change from each export of a cluster to its next."""
+    lines, files = inputs.lines_and_files(spark, data_dir)
+    order = Window.partitionBy("cluster").orderBy("generated_at", "file_name")
+    exports = files.filter(F.col("format").isin(DELIMITED_FORMATS)).select("cluster", "file_name", F.lead("file_name").over(order).alias("_next"))
+    states = scan_all_delimited(lines, files).select(
+        "file_name", F.col("job_id_raw").try_cast("long").alias("_job"), "line_no", C.canonical_state("state").alias("_state")
+    ).filter("_job is not null").groupBy("file_name", "_job").agg(F.max(F.struct("line_no", "_state"))["_state"].alias("_state"))
+    older = states.join(F.broadcast(exports.filter("_next is not null")), "file_name").select(
+        "cluster", F.col("file_name").alias("older_file"), F.col("_next").alias("newer_file"), "_job", F.col("_state").alias("from_state")
+    )
+    newer = states.select(F.col("file_name").alias("newer_file"), "_job", F.col("_state").alias("to_state"))
+    return older.join(newer, ["newer_file", "_job"]).groupBy("cluster", "older_file", "newer_file", "from_state", "to_state").agg(
+        F.count("*").alias("n_jobs")
+    )
+
+
+def reservation_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reservation: the node time it held up to the export, and how much of
+    that time its jobs used. Overlapping periods each hold nodes, but a job's
+    time counts once."""
+    scan = inputs.scan(spark, data_dir)
+    as_of = newest_exports(inputs.lines_and_files(spark, data_dir)[1]).select("cluster", seconds("generated_at").alias("_now"))
+    periods = read_table(spark, data_dir, "reservations").join(F.broadcast(as_of), "cluster").select(
+        "cluster", F.col("name").alias("reservation"), "node_count", seconds("start_ts").alias("lo"),
+        F.least(F.coalesce(seconds("end_ts"), F.col("_now")), F.col("_now")).alias("hi"),
+    )
+    keys = ["cluster", "reservation"]
+    held = periods.groupBy(*keys).agg(
+        F.sum(F.col("node_count").cast("long") * F.greatest(F.col("hi") - F.col("lo"), F.lit(0))).alias("held_node_s"),
+        F.array_sort(F.collect_list(F.when(F.col("hi") > F.col("lo"), F.struct("lo", "hi")))).alias("_periods"),
+    )
+    jobs = inputs.jobs(spark, data_dir).join(scan.filter("reservation is not null").select("cluster", "line_no", "reservation"), ["cluster", "line_no"])
+    runs = jobs.select(*keys, "n_nodes", seconds("start_ts").alias("_s"), seconds("finish_ts").alias("_e")).join(F.broadcast(held.select(*keys, "_periods")), keys, "left")
+    # Periods come by start, so the time since the last one counted is new.
+    step = lambda seen, p: F.struct(
+        (seen["n"] + F.greatest(F.least(F.col("_e"), p["hi"]) - F.greatest(F.col("_s"), p["lo"], seen["end"]), F.lit(0))).alias("n"),
+        F.greatest(seen["end"], p["hi"]).alias("end"),
+    )
+    inside = F.aggregate("_periods", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-(1 << 60)).cast("long").alias("end")), step, lambda seen: seen["n"])
+    used = runs.groupBy(*keys).agg(
+        F.count("*").alias("n_jobs"), F.sum(F.coalesce(F.col("n_nodes"), F.lit(0)).cast("long") * F.coalesce(inside, F.lit(0))).alias("used_node_s")
+    )
+    whole = held.drop("_periods").join(used, keys, "full").fillna(0, ["n_jobs", "held_node_s", "used_node_s"])
+    return whole.select(*keys, "n_jobs", "held_node_s", "used_node_s", F.try_divide(F.col("used_node_s").cast("double"), F.col("held_node_s")).alias("used_share"))

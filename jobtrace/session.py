@@ -44,9 +44,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared working folder."""
-    configured = checkpoint_dir(spark)
-    root = spark.conf.get(LOCAL_DIR_CONF, None) or configured
-    return "/".join([root.rstrip("/"), *parts])
+    return "/".join([checkpoint_dir(spark).rstrip("/"), *parts])
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -97,16 +95,3 @@ def materialize(df: DataFrame) -> DataFrame:
     if _STAGE_SCOPES:
         _STAGE_SCOPES[-1].append(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartitions ``df`` over all cores when its input has fewer
-    partitions than the session's parallelism (a few large files or row
-    groups). Large inputs already have many splits and pass unchanged, so the
-    extra shuffle only ever moves small data."""
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

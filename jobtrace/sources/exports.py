@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrace.functions.columns import col_, null_if_blank_token, parse_timestamp
-from jobtrace.session import spread
 
 # Header names of the 22 exported fields and the column each binds to.
 EXPORT_FIELDS = [
@@ -138,8 +137,7 @@ def lines_of(lines: DataFrame, chosen_files: DataFrame, extra: list[str] | None
     # snapshots, other formats) before any line is decoded. The manifest has
     # one row per file, so collecting the names is cheap.
     names = sorted({r[0] for r in chosen_files.select("file_name").collect()})
-    wanted = spread(lines.filter(F.col("file_name").isin(names)))
-    return wanted.join(F.broadcast(manifest), "file_name")
+    return lines.filter(F.col("file_name").isin(names)).join(F.broadcast(manifest), "file_name")
 
 
 def bind_fields(with_manifest: DataFrame) -> DataFrame:
@@ -195,19 +193,28 @@ def bad_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return quarantined(bind_fields(lines_of(lines, newest_exports(files))))
 
 
-def quarantined(bound: DataFrame) -> DataFrame:
-    """Bound lines (:func:`bind_fields`) that cannot become a job row, with the reason."""
-    reason = (
+def quarantine_reason() -> Column:
+    """Why a bound line (:func:`bind_fields`) cannot become a job row; null if it can."""
+    return (
         F.when(F.trim(F.regexp_replace("_text", r"\s", "")) == "", F.lit("empty"))
         .when(F.col("_is_header"), F.lit("header"))
         .when(~F.col("_fits"), F.lit("field_count"))
         .when(F.col("job_id_raw").try_cast("long").isNull(), F.lit("bad_id"))
         .when(bad_time(F.col("submit")) | bad_time(F.col("start")) | bad_time(F.col("end_time")), F.lit("bad_time"))
     )
-    return (
-        bound.select("file_name", "line_no", reason.alias("reason"), "line")
-        .filter(F.col("reason").isNotNull())
-    )
+
+
+def quarantined(bound: DataFrame) -> DataFrame:
+    """Bound lines that cannot become a job row, with the reason."""
+    return bound.select("file_name", "line_no", quarantine_reason().alias("reason"), "line").filter("reason is not null")
+
+
+def parsed_lines(bound: DataFrame) -> DataFrame:
+    """Bound lines as scan rows with the ``reason`` that quarantines them, whether
+    the line ``fits`` its header, and the text of quarantined lines only."""
+    rows = computed_once(bound, quarantine_reason().alias("reason"))
+    text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return rows.select(*SCAN_COLUMNS, "generated_at", "reason", (F.col("_fits") & ~F.col("_is_header")).alias("fits"), text)
 
 
 def usable_scan_rows(scan: DataFrame) -> DataFrame:

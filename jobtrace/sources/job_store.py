@@ -22,26 +22,23 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrace.operators.jobs import JOB_TABLE_COLUMNS, JOB_TABLE_SCHEMA, build_job_table
 from jobtrace.functions.columns import parse_timestamp
-from jobtrace.session import stage_scope
+from jobtrace.session import materialize, stage_scope
 from jobtrace.sources.exports import (
     bind_fields,
     lines_of,
     newest_exports,
-    quarantined,
-    scan_rows,
-    usable_scan_rows,
+    parsed_lines,
 )
 
 
 # Layout version of a build folder; part of every fingerprint, so folders
 # written by an older layout are rebuilt rather than misread.
-STORE_LAYOUT = 3
+STORE_LAYOUT = 4
 
 
 def options_text(as_of: str | None, options: dict) -> str:
@@ -134,9 +131,7 @@ def _pointer_name(cluster: str) -> str:
 
 ANCHOR_SCHEMA = "cluster string, anchor_line_no bigint, anchor_t timestamp_ntz, max_t timestamp_ntz"
 
-# Fingerprints already computed in this application, by source key; a source
-# key names the input files with their sizes and modification times.
-_KNOWN_FINGERPRINTS: dict[tuple, dict[str, str]] = {}
+BAD_LINES_SCHEMA = "cluster string, file_name string, line_no bigint, reason string, line string"
 
 
 def window_anchors(scan: DataFrame) -> DataFrame:
@@ -152,20 +147,12 @@ def window_anchors(scan: DataFrame) -> DataFrame:
 
 def resolve_builds(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str,
                    clusters: list[str] | None = None, as_of: str | None = None, clear: bool = False,
-                   source_key: tuple | None = None, **options) -> dict[str, str]:
+                   **options) -> dict[str, str]:
     """Build folder holding the current job table of each wanted cluster,
     building the stale clusters (all of them in one run) first."""
     fs = SharedFiles(spark, root)
-    memo_key = None
-    if source_key is not None:
-        memo_key = (spark.sparkContext.applicationId, source_key, options_text(as_of, options))
-    wanted_all = _KNOWN_FINGERPRINTS.get(memo_key) if memo_key else None
-    if wanted_all is None:
-        prints = source_fingerprint(lines, files, as_of, options)
-        wanted_all = {r["cluster"]: r["fingerprint"] for r in prints.select("cluster", "fingerprint").collect()}
-        if memo_key:
-            _KNOWN_FINGERPRINTS[memo_key] = wanted_all
-    wanted = {c: fp for c, fp in wanted_all.items() if clusters is None or c in clusters}
+    prints = source_fingerprint(lines, files, as_of, options).select("cluster", "fingerprint").collect()
+    wanted = {r["cluster"]: r["fingerprint"] for r in prints if clusters is None or r["cluster"] in clusters}
 
     current: dict[str, str] = {}
     stale: list[str] = []
@@ -182,18 +169,15 @@ def resolve_builds(spark: SparkSession, lines: DataFrame, files: DataFrame, root
     if stale:
         build = f"{root}/build-{uuid.uuid4().hex}"
         exports = newest_exports(files).filter(F.col("cluster").isin(stale))
-        # The bound lines feed three outputs (anchors, quarantine, job rows);
-        # keeping them cached for the build parses each line once.
-        bound = bind_fields(lines_of(lines, exports)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            with stage_scope(spark):
-                scan = scan_rows(bound)
-                window_anchors(scan).write.parquet(f"{build}/_anchors")
-                quarantined(bound).write.parquet(f"{build}/_bad_lines")
-                table = build_job_table(usable_scan_rows(scan), as_of=as_of, **options)
-                table.write.mode("append").partitionBy("cluster").parquet(build)
-        finally:
-            bound.unpersist()
+        with stage_scope(spark):
+            # The parsed fields feed three outputs (anchors, quarantine, job
+            # rows); written once, each reads only the columns it needs.
+            parsed = materialize(parsed_lines(bind_fields(lines_of(lines, exports))))
+            window_anchors(parsed.filter("fits")).write.parquet(f"{build}/_anchors")
+            bad = parsed.filter("reason is not null")
+            bad.select("cluster", "file_name", "line_no", "reason", "line").write.parquet(f"{build}/_bad_lines")
+            table = build_job_table(parsed.filter("reason is null"), as_of=as_of, **options)
+            table.write.mode("append").partitionBy("cluster").parquet(build)
         for cluster in stale:
             version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
             fs.write_text(f"{root}/current/{_pointer_name(cluster)}/{version}", f"{wanted[cluster]} {build}")
@@ -228,12 +212,11 @@ def read_job_table(spark: SparkSession, current: dict[str, str], with_depth: boo
 
 
 def read_bad_lines(spark: SparkSession, current: dict[str, str]) -> DataFrame:
-    """The quarantined lines written by the builds in ``current``."""
-    paths = sorted({f"{build}/_bad_lines" for build in current.values()})
-    schema = "file_name string, line_no bigint, reason string, line string"
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    """The quarantined lines of the clusters in ``current``, each from its own build."""
+    out = spark.createDataFrame([], BAD_LINES_SCHEMA)
+    for build, names in _by_build(current):
+        out = out.unionByName(spark.read.schema(BAD_LINES_SCHEMA).parquet(f"{build}/_bad_lines").filter(F.col("cluster").isin(names)))
+    return out.drop("cluster")
 
 
 def read_anchors(spark: SparkSession, current: dict[str, str]) -> DataFrame:

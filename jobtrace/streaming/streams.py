@@ -38,11 +38,12 @@ HOUR_S = 3600
 
 def line_stream(spark: SparkSession, folder: str, pattern: str = "export_lines*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    """Export lines of the Parquet files in ``folder`` as a stream."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", pattern)
+    """Export lines of the Parquet tables in ``folder`` as a stream; a table may
+    be one file or a folder of part files."""
+    reader = spark.readStream.schema(LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 class VersionedTable:

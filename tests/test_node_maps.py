@@ -39,7 +39,7 @@ def test_node_busy_time(spark, small):
             for i in range(lo, hi + 1):
                 want.setdefault((c, i), (panel, 0, 0))
     for j in jobs:
-        if j["purpose"] == "reservation" or j["nodes"] is None or j["n_nodes"] is None or j["cluster"] not in window:
+        if j["purpose"] == "reservation" or j["nodes"] is None or j["cluster"] not in window:
             continue
         o = _overlap(j["start_ts"], j["finish_ts"], *window[j["cluster"]])
         if o <= 0:
@@ -57,7 +57,7 @@ def test_node_idle_gaps(spark, small):
     got = sorted(tuple(x) for x in report.node_idle_gaps(spark, d, min_gap_s=3600).collect())
     busy = {}
     for j in jobs:
-        if j["purpose"] == "reservation" or j["nodes"] is None or j["n_nodes"] is None or j["cluster"] not in window:
+        if j["purpose"] == "reservation" or j["nodes"] is None or j["cluster"] not in window:
             continue
         ws, we = window[j["cluster"]]
         s, e = max(j["start_ts"], ws), min(j["finish_ts"], we)

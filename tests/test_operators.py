@@ -4,7 +4,7 @@ import pyspark.sql.functions as F
 
 from jobtrace.operators import load
 from jobtrace.operators.dependencies import chain_heads
-from jobtrace.operators.jobs import attach_scores
+from jobtrace.operators.jobs import attach_scores, cluster_maxima
 from jobtrace.plans import inputs, report, summaries
 
 
@@ -36,11 +36,13 @@ def test_deep_chain(spark):
 
 
 def test_power_score_rule(spark):
+    codes = spark.createDataFrame([("a", "account", "x", 0), ("b", "account", "x", 0)], "cluster string, attribute string, value string, code int")
+    scored = lambda jobs: attach_scores(jobs, cluster_maxima(jobs, codes))
     base = "cluster string, line_no long, eligible_wait_s long, wasted_s long, account_code int, watts_per_node double"
     two = spark.createDataFrame([("a", 1, 0, 0, 0, 100.0), ("a", 2, 0, 0, 0, 200.0)], base)
     three = spark.createDataFrame([("b", 1, 0, 0, 0, 100.0), ("b", 2, 0, 0, 0, 200.0), ("b", 3, 0, 0, 0, None)], base)
-    got2 = sorted(r["power_score"] for r in attach_scores(two).collect())
-    got3 = [r["power_score"] for r in attach_scores(three).orderBy("line_no").collect()]
+    got2 = sorted(r["power_score"] for r in scored(two).collect())
+    got3 = [r["power_score"] for r in scored(three).orderBy("line_no").collect()]
     assert got2 == [100.0, 200.0]
     assert got3 == [50.0, 100.0, 0.0]
 

@@ -8,6 +8,7 @@ import pytest
 from jobtrace.plans import duckdb_sql, ingest, jobs, report, summaries
 
 QUERIES = {
+    "array_job_summary": summaries.array_job_summary,
     "snapshot_upsert": ingest.snapshot_upsert,
     "queue_depth_timeline": report.queue_depth_timeline,
     "window_cardinalities": report.window_cardinalities,
