@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrace.llm import decontamination, near_duplicates, packing, personal_data, quality
-from jobtrace.session import work_dir
+from jobtrace.session import materialize, work_dir
 from jobtrace.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -29,8 +29,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     duplicates; of rows with the same id, one. Documents without an id stay."""
     classes = near_duplicates.group_near_duplicates(docs, work_dir(spark, "jobtrace", "llm", f"frequencies-{uuid.uuid4().hex}"))
     copies = classes.filter("doc_id != class_id").select("doc_id").distinct()
-    repeated = classes.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    once = docs.join(copies, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
+    repeated = materialize(classes.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    once = docs.join(copies.unionAll(repeated), "doc_id", "left_anti").select(*COLUMNS)
+    if repeated.isEmpty():
+        return once
     one_of_each = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return once.unionByName(one_of_each).select(*COLUMNS)
 
