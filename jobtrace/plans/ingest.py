@@ -34,7 +34,7 @@ def normalize_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw (``∆``) export lines rewritten into the delimited form."""
     lines, files = inputs.lines_and_files(spark, data_dir)
     raw = files.filter(F.col("format") == "raw").select("file_name")
-    return lines.join(F.broadcast(raw), "file_name").select(
+    return X.in_files(lines, raw).select(
         "file_name", "line_no", X.normalize_delimiters("line").alias("converted")
     )
 
@@ -43,7 +43,7 @@ def strip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delimited export lines with every single quote removed (the stored lines stay)."""
     lines, files = inputs.lines_and_files(spark, data_dir)
     delim = files.filter(F.col("format") == "delim").select("file_name")
-    return lines.join(F.broadcast(delim), "file_name").select(
+    return X.in_files(lines, delim).select(
         "file_name", "line_no", X.strip_quotes("line").alias("stripped")
     )
 

@@ -112,6 +112,12 @@ def computed_once(df: DataFrame, *columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
+def in_files(lines: DataFrame, chosen_files: DataFrame) -> DataFrame:
+    """Lines of the chosen files. Their names, one per row of the manifest, become
+    a filter that the Parquet scan uses to skip other files' row groups."""
+    return lines.filter(F.col("file_name").isin(sorted({r[0] for r in chosen_files.select("file_name").collect()})))
+
+
 def lines_of(lines: DataFrame, chosen_files: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Lines of the chosen files, each with its manifest columns.
 
@@ -132,12 +138,7 @@ def lines_of(lines: DataFrame, chosen_files: DataFrame, extra: list[str] | None
             *[F.array_position("_header_pieces", F.lit(h)).cast("int") - 1 for h, _ in EXPORT_FIELDS]
         ).alias("_positions"),
     )
-    # The chosen files also become a literal filter on the lines, which the
-    # Parquet scan pushes down to skip row groups of other files (older
-    # snapshots, other formats) before any line is decoded. The manifest has
-    # one row per file, so collecting the names is cheap.
-    names = sorted({r[0] for r in chosen_files.select("file_name").collect()})
-    return lines.filter(F.col("file_name").isin(names)).join(F.broadcast(manifest), "file_name")
+    return in_files(lines, chosen_files).join(F.broadcast(manifest), "file_name")
 
 
 def bind_fields(with_manifest: DataFrame) -> DataFrame:
@@ -252,7 +253,7 @@ def scan_fixed_width_ids(lines: DataFrame, files: DataFrame) -> DataFrame:
     text_files = files.filter(F.col("format") == "text").select("file_name")
     token = F.regexp_extract("line", r"^\s*(\S+)", 1)
     job_id = F.when(token.rlike(r"^\d+$"), token.try_cast("long"))
-    return lines.join(F.broadcast(text_files), "file_name").select("file_name", "line_no", job_id.alias("job_id"))
+    return in_files(lines, text_files).select("file_name", "line_no", job_id.alias("job_id"))
 
 
 def scan_json_ids(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -261,7 +262,7 @@ def scan_json_ids(lines: DataFrame, files: DataFrame) -> DataFrame:
     json_files = files.filter(F.col("format") == "json").select("file_name")
     ids = F.regexp_extract_all("line", F.lit(r'"job_id":\s*(\d+)'), 1)
     return (
-        lines.join(F.broadcast(json_files), "file_name")
+        in_files(lines, json_files)
         .select("file_name", "line_no", F.explode(ids).alias("_id"))
         .select("file_name", "line_no", F.col("_id").try_cast("long").alias("job_id"))
         .filter(F.col("job_id").isNotNull() & (F.col("job_id") != 0))
