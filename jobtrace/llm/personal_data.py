@@ -25,12 +25,13 @@ from jobtrace.session import materialize
 KINDS = ("email", "ip", "card", "phone")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An address starts with a whole number, so a long run of digits is tried only once.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Looser forms: "name at host dot com", and numbers in groups, as cards and phones are written.
 _LOOSE = {
-    "email": re.compile(r"(?i)\b[a-z0-9._%+-]+ ?[\[(]?(?:@| at )[\])]? ?[a-z0-9-]+(?: ?[\[(]?(?:\.| dot )[\])]? ?[a-z0-9-]+)+\b"),
+    "email": re.compile(r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]+ ?[\[(]?(?:@| at )[\])]? ?[a-z0-9-]+(?: ?[\[(]?(?:\.| dot )[\])]? ?[a-z0-9-]+)+\b"),
     "card": re.compile(r"(?<![0-9.-])[0-9]{4}(?:[ -]?[0-9]){9,11}(?![0-9.-])"),
     "phone": re.compile(r"(?<![0-9A-Za-z.+-])(?:\([0-9]{2,4}\) ?|0[0-9]{1,4}[ /-]|[0-9]{3}[ .-])[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}(?![0-9A-Za-z-])"),
 }
@@ -55,6 +56,12 @@ SPANS = "array<struct<kind: string, start: int, end: int, votes: int>>"
 _STRICT = -1
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number of any length, leading zeros included, is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def luhn(digits: str) -> bool:
     double = sum(divmod(2 * int(d), 10)[0] + divmod(2 * int(d), 10)[1] for d in digits[-2::-2])
     return (sum(map(int, digits[-1::-2])) + double) % 10 == 0
@@ -76,7 +83,7 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     """What the strict patterns find, by kind and place."""
     digits = lambda m: re.sub("[^0-9]", "", m[0])
     found = [("email", *span) for span in _emails(text)] if "@" in text else []
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(int(part) <= 255 for part in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_is_byte(part) for part in m[0].split("."))]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if 16 <= len(digits(m)) <= 19 and luhn(digits(m))]
     return found + [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(digits(m)) <= 15]
 
@@ -84,11 +91,13 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
 def loose_spans(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str, int, int, tuple[int, ...]]]:
     """Further candidates that no strict span touches, with the labelers' votes."""
     found = []
-    taken = [span[1:] for span in strict]
+    taken = bytearray(len(text))
+    for _, start, end in strict:
+        taken[start:end] = b"\1" * (end - start)
     for kind, pattern in _LOOSE.items():
         for m in pattern.finditer(text):
             start, end = m.span()
-            if any(a < end and start < b for a, b in taken):
+            if 1 in taken[start:end]:
                 continue
             before, number = text[max(0, start - CONTEXT_CHARS) : start], re.sub("[^0-9]", "", m[0])
             shape = {"email": " at " in m[0].lower() and " dot " in m[0].lower(), "card": len(number) in (13, 14, 15) and luhn(number), "phone": 9 <= len(number) <= 12}[kind]
@@ -99,7 +108,7 @@ def loose_spans(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str
                 NO if OTHERWISE.search(before) else ABSTAIN,
             )
             found.append((kind, start, end, votes))
-            taken.append((start, end))
+            taken[start:end] = b"\1" * (end - start)
     return found
 
 

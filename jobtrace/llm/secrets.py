@@ -46,11 +46,13 @@ def candidates(text: str) -> list[tuple[str, int, int, str]]:
     """``(kind, start, end, value)`` by place. A random-looking string is one of
     upper and lower case and digits that no strict match touches."""
     found = [(kind, *m.span(), m[group]) for kind, (pattern, least, group) in STRICT.items() for m in pattern.finditer(text) if len(m[group]) >= least]
-    strict = list(found)
+    taken = bytearray(len(text))
+    for _, start, end, _ in found:
+        taken[start:end] = b"\1" * (end - start)
     for m in RANDOM.finditer(text):
         value, (start, end) = m[0], m.span()
         mixed = all(any(test(c) for c in value) for test in (str.isupper, str.islower, str.isdigit))
-        if mixed and _bits(value) >= RANDOM_BITS and not any(a < end and start < b for _, a, b, _ in strict):
+        if mixed and _bits(value) >= RANDOM_BITS and 1 not in taken[start:end]:
             found.append(("random", start, end, value))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

@@ -20,6 +20,12 @@ def test_strict_rules():
     assert [(k, text[a:b]) for k, a, b in p.strict_spans(text)] == [("ip", "10.0.0.255"), ("card", "4111 1111-1111 1111"), ("phone", "+49 (30) 1234-567")]
 
 
+def test_numbers_of_any_length():
+    text = f"{'1' * 200_000} {'0' * 5000}10.1.2.003 {'9' * 5000}.1.1.1 " + "1." * 100_000
+    ips = [text[a:b] for k, a, b in p.strict_spans(text) if k == "ip"]
+    assert ips == ["0" * 5000 + "10.1.2.003"] + ["1.1.1.1"] * 25_000
+
+
 def test_labelers_add_spans_and_masking_replaces_them(spark):
     phones = [f"call my phone (555) {200 + k}-01{k:02}" for k in range(60)]
     others = [f"invoice nr. 555-{100 + k}-77" for k in range(60)]
