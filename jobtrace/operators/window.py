@@ -110,8 +110,9 @@ def tag_top_users(window_rows: DataFrame, top: DataFrame) -> DataFrame:
 
 
 def ordinal_in_cluster(df: DataFrame, order_col: str = "line_no", block_rows: int = 1 << 16,
-                       keys: tuple[str, ...] = ("cluster",)) -> DataFrame:
-    """Adds ``_ordinal``: 0, 1, 2, ... per ``keys`` in increasing ``order_col``.
+                       keys: tuple[str, ...] = ("cluster",), ties: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``_ordinal``: 0, 1, 2, ... per ``keys`` in increasing ``order_col``,
+    rows equal in it by ``ties``.
 
     A single window over a whole cluster would run in one task. Instead rows
     are numbered within fixed ``order_col`` blocks, and each block is offset by
@@ -122,7 +123,7 @@ def ordinal_in_cluster(df: DataFrame, order_col: str = "line_no", block_rows: in
     sizes = blocked.groupBy(*keys, "_block").agg(F.count("*").alias("_n"))
     w_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(w_blocks), F.lit(0)))
-    w_rows = Window.partitionBy(*keys, "_block").orderBy(order_col)
+    w_rows = Window.partitionBy(*keys, "_block").orderBy(order_col, *ties)
     numbered = blocked.withColumn("_in_block", F.row_number().over(w_rows) - 1)
     return numbered.join(offsets.select(*keys, "_block", "_offset"), [*keys, "_block"]).withColumn(
         "_ordinal", F.col("_offset") + F.col("_in_block")

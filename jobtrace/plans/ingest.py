@@ -6,6 +6,7 @@ Each function takes a session and a data folder and returns a DataFrame.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from jobtrace.operators.snapshots import (
 from jobtrace.plans import inputs
 from jobtrace.session import work_dir
 from jobtrace.sources import exports as X
+from jobtrace.sources.export_folder import import_exports as write_imported
 from jobtrace.sources.job_store import read_bad_lines
 from jobtrace.sources.job_store import source_fingerprint as fingerprint_of
 
@@ -233,3 +235,15 @@ def job_id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.scan(spark, data_dir).select(
         "cluster", "line_no", base.alias("base_id"), idx.alias("array_index"), het.alias("het_offset")
     )
+
+
+def import_exports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """A collector's folder of export files, written as tables that every other
+    query reads; returns the imported lines with their file's facts. ``target``
+    is the new data folder, by default one under the working folder."""
+    target = target or work_dir(spark, "jobtrace", "imports", uuid.uuid4().hex)
+    write_imported(spark, folder, target)
+    lines, files = inputs.lines_and_files(spark, target)
+    return lines.join(F.broadcast(files), "file_name").select(
+        "file_name", "line_no", "cluster", "format", "snapshot_date", "generated_at", "sched_version", "line"
+    )

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrace.functions import columns as C
+from jobtrace.operators.trace import workload_trace as trace_of
+from jobtrace.operators.trace import write_traces
 from jobtrace.operators.window import longest_job as longest_job_of
 from jobtrace.plans import inputs
-from jobtrace.session import work_dir
+from jobtrace.session import materialize, work_dir
 from jobtrace.sources.job_store import stored_job_table
 
 
@@ -123,3 +127,11 @@ def dependency_chain_head(spark: SparkSession, data_dir: str) -> DataFrame:
         "cluster", "line_no", "job_id", "chain_head", F.col("chain_depth").alias("depth")
     )
 
+
+
+def workload_trace(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each cluster's job history as a trace for scheduling simulators, written
+    as text under the new ``folder``; returns the trace's rows."""
+    trace = materialize(trace_of(inputs.jobs(spark, data_dir)))
+    write_traces(trace, folder or work_dir(spark, "jobtrace", "traces", uuid.uuid4().hex))
+    return trace
