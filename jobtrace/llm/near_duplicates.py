@@ -8,6 +8,11 @@ outweigh everything that a popular text shares with its many copies.
 Improved consistent weighted sampling picks the same element from two sets with
 a probability equal to their weighted Jaccard similarity. Bands of samples
 bring candidates together, and their exact similarity decides.
+
+A few rounds compare each text with one other member of its groups, which joins
+most copies. Groups that still hold several classes are then searched in full:
+similar texts must share one of their rarest runs, so that a passage common to
+thousands of texts makes no candidates.
 """
 
 from __future__ import annotations
@@ -29,8 +34,10 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 #: Texts of similarity 0.8 share one of 9 bands of 3 samples with a probability of 0.998.
 BANDS, SAMPLES_PER_BAND = 9, 3
-#: Rounds of candidates; each compares every text with another member of its groups.
+#: Rounds that compare every text with another member of its groups, before the full search.
 ROUNDS = 3
+#: Bits of a run by which texts that hold it are counted: enough to tell rare runs from common ones.
+COUNTED_BITS = np.uint64(0xFFFFFFFFFF000000)
 #: Key under which the table of document frequencies counts the documents.
 ALL_DOCUMENTS = np.uint64(0)
 
@@ -158,6 +165,92 @@ def _similar(pairs: DataFrame, frequencies: tables.HashTable) -> DataFrame:
     return pairs.select("id", "other", "left", "right").mapInArrow(run, f"id {key}, other {key}")
 
 
+def _count_runs(frequencies: tables.HashTable, buckets: int):
+    """For each run, in how many texts it is."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [runs & COUNTED_BITS for runs, _, _, _ in weighted_runs(batch.column(0), frequencies)]
+            if found:
+                key, n = np.unique(np.concatenate(found), return_counts=True)
+                yield tables.dealt(np.vstack([key, n.astype(np.uint64)]), buckets)
+
+    return run
+
+
+def _shared_runs(texts: DataFrame, frequencies: tables.HashTable, folder: str) -> tables.HashTable:
+    """A table, written under ``folder``, of the texts that hold each run; runs
+    of a single text are left out."""
+    buckets = tables.bucket_count(texts)
+
+    def finish(bucket: int, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+        key, n = matrix[:, matrix[1] > 1]
+        if len(key):
+            yield tables.report(bucket, json.dumps([bucket, tables.write_part(folder, "runs", key, n[None], "f4")]))
+
+    done = tables.merged(texts.select("text").mapInArrow(_count_runs(frequencies, buckets), tables.ROWS), 2, 0, finish).select("done").collect()
+    return tables.HashTable(dict(json.loads(r.done) for r in done), buckets, 1, "f4")
+
+
+def _rarest_runs(texts: DataFrame, frequencies: tables.HashTable, shared: tables.HashTable) -> DataFrame:
+    """The runs, rarest first, by which a similar text can be found: ``size`` is
+    the weight of the whole text, and ``reach`` the largest size of a similar
+    text that shares this run and none before it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for runs, weights, first, _ in weighted_runs(batch.column(2), frequencies):
+                row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                n = shared.lookup(runs & COUNTED_BITS)[0]
+                order = np.lexsort((runs, n, row))
+                sums = np.concatenate([[0], np.cumsum(weights[order])])
+                size, left = (sums[first[1:]] - sums[first[:-1]])[row], sums[first[1:]][row] - sums[:-1]
+                # Two similar texts share at least this part of their summed sizes; the rest allows for rounding.
+                reach = left * (1 + SIMILARITY) / SIMILARITY - size + 1e-6 * size
+                kept = np.flatnonzero((n[order] > 1) & (reach >= SIMILARITY * size))
+                ids = pa.array(row[kept] + done)
+                columns = [pa.array(runs[order][kept].view(np.int64)), batch.column(0).take(ids), batch.column(1).take(ids), pa.array(size[kept]), pa.array(reach[kept])]
+                yield pa.RecordBatch.from_arrays(columns, names=["run", "id", "class_id", "size", "reach"])
+                done += len(first) - 1
+
+    key = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "class_id", "text").mapInArrow(run, f"run long, id {key}, class_id {key}, size double, reach double")
+
+
+def _chosen_pairs(texts: DataFrame, classes: DataFrame | None, depth: int) -> DataFrame:
+    """Each text with one other member of each of its groups, if of another class.
+    Later rounds take another member to compare with, and narrower groups."""
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, *(F.get("bands", (b + k) % BANDS) for k in range(depth + 1))))
+    members = texts.select("id", F.explode(bands).alias("band"))
+    chosen = members.groupBy("band").agg(F.min_by("id", F.xxhash64("id", F.lit(depth)) if depth else F.col("id")).alias("other"), F.count("*").alias("n"))
+    pairs = members.join(materialize(chosen.filter("n > 1").select("band", "other")), "band").filter("id != other").select("id", "other").distinct()
+    if classes is None:
+        return pairs
+    of = lambda name: classes.select(F.col("id").alias(name), F.col("class_id").alias(f"{name}_class"))
+    return pairs.join(of("id"), "id").join(of("other"), "other").filter("id_class != other_class").select("id", "other")
+
+
+def _remaining_pairs(signed: DataFrame, classes: DataFrame, docs: DataFrame, frequencies: tables.HashTable, folder: str) -> DataFrame:
+    """All pairs of texts that share a band but no class and may be similar."""
+    members = signed.select("id", F.explode("bands").alias("band")).join(classes, "id")
+    open_bands = members.groupBy("band").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).filter("a != b")
+    unsettled = members.join(open_bands, "band", "left_semi").select("id", "class_id").distinct()
+    texts = materialize(unsettled.join(docs, "id"))
+    runs = materialize(_rarest_runs(texts, frequencies, _shared_runs(texts, frequencies, folder)))
+    # Classes meet before their texts do, so the members of a large class are never paired with each other.
+    met = runs.groupBy("run", "class_id").agg(F.min("size").alias("least"), F.max("reach").alias("most"), F.max(F.expr("reach >= size")).alias("leads"))
+    met = materialize(met)
+    other = met.select("run", F.col("class_id").alias("other_class"), F.col("least").alias("other_least"), F.col("most").alias("other_most"))
+    met = met.filter("leads").join(other, "run").filter("class_id != other_class and least <= other_most and other_least <= most")
+    smaller = runs.filter("reach >= size")
+    larger = runs.select("run", *(F.col(c).alias(name) for c, name in (("id", "other"), ("class_id", "other_class"), ("size", "other_size"), ("reach", "other_reach"))))
+    pairs = met.select("run", "class_id", "other_class").join(smaller, ["run", "class_id"]).join(larger, ["run", "other_class"])
+    pairs = pairs.filter("size <= other_size and other_size <= reach and size <= other_reach").select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct()
+    bands = lambda name: signed.select(F.col("id").alias(name), F.col("bands").alias(f"{name}_bands"))
+    return pairs.join(bands("id"), "id").join(bands("other"), "other").filter(F.arrays_overlap("id_bands", "other_bands")).select("id", "other")
+
+
 def group_near_duplicates(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``text_id`` (smallest id with the same
     words), ``class_id`` (smallest id in its group of near duplicates) and
@@ -172,15 +265,11 @@ def group_near_duplicates(docs: DataFrame, folder: str, doc_id: str = "doc_id",
     texts = materialize(signed.filter("same is not null").groupBy("same").agg(F.min("id").alias("id"), F.first("bands").alias("bands")))
     classes = texts.select("id", F.col("id").alias("class_id"))
     links = None
-    for depth in range(ROUNDS):
-        # Later rounds take another member of each group to compare with, and narrower groups.
-        bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, *(F.get("bands", (b + k) % BANDS) for k in range(depth + 1))))
-        members = texts.select("id", F.explode(bands).alias("band"))
-        chosen = members.groupBy("band").agg(F.min_by("id", F.xxhash64("id", F.lit(depth)) if depth else F.col("id")).alias("other"), F.count("*").alias("n"))
-        pairs = members.join(materialize(chosen.filter("n > 1").select("band", "other")), "band").filter("id != other").select("id", "other").distinct()
-        if links is not None:
-            of = lambda name: classes.select(F.col("id").alias(name), F.col("class_id").alias(f"{name}_class"))
-            pairs = pairs.join(of("id"), "id").join(of("other"), "other").filter("id_class != other_class").select("id", "other")
+    for depth in range(ROUNDS + 1):
+        if depth == ROUNDS:
+            pairs = _remaining_pairs(texts, classes, docs, frequencies, folder)
+        else:
+            pairs = _chosen_pairs(texts, classes if depth else None, depth)
         pairs = materialize(pairs)
         with_text = pairs.join(docs.select("id", F.col("text").alias("left")), "id").join(docs.select(F.col("id").alias("other"), F.col("text").alias("right")), "other")
         found = materialize(_similar(with_text, frequencies).distinct())

@@ -47,5 +47,17 @@ def test_groups_equal_all_pairs(spark, scratch):
     assert sum(want[r.doc_id] != r.class_id for r in found) <= 2  # weights move a few pairs over the bound
 
 
+def test_copies_among_many_texts_around_one_passage(spark, scratch):
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage = words(100)
+    own = [words(12) for _ in range(1500)]
+    copies = {k: [*own[k][:-1], "changed"] for k in range(700, 1500, 40)}
+    texts = [" ".join(passage + x) for x in [*own, *copies.values()]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.class_id for r in group_near_duplicates(docs, scratch).collect()}
+    assert found == {k: k for k in range(1500)} | dict(zip(range(1500, len(texts)), copies))
+
+
 def test_no_documents(spark, scratch):
     assert group_near_duplicates(spark.createDataFrame([], "doc_id long, text string"), scratch).count() == 0
