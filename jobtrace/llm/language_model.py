@@ -164,7 +164,7 @@ class NgramModel:
         return docs.select(text, *kept).mapInArrow(run, schema + "n_tokens long, n_known long, base_score double, score double")
 
 
-def train(docs: DataFrame, folder: str, text: str = "text", order: int = 2, where: Column | None = None) -> NgramModel:
+def train(docs: DataFrame, folder: str, text: str = "text", order: int = 3, where: Column | None = None) -> NgramModel:
     """Counts all texts of ``docs`` (those of ``where`` if given) and writes the
     model's arrays under ``folder``, which all executors share."""
     texts = (docs if where is None else docs.filter(where)).select(F.col(text).cast("string"))

@@ -83,6 +83,12 @@ def test_no_training_text(spark, scratch):
     assert (found.n_tokens, found.n_known, found.base_score, found.score) == (3, 0, 0.0, 0.0)
 
 
+def test_scores_depend_on_more_than_the_word_before(spark, scratch):
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(["a x b", "d x c"] * 5 + ["d x b"])], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.train(rows, scratch, where=rows.doc_id < 10).score(rows).collect()}
+    assert found[0] > found[10] + 0.1
+
+
 def test_held_out_documents_are_likelier_than_by_single_words(spark, data_root, scratch):
     rows = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
     held = [i for (i,) in rows.select("doc_id").collect() if zlib.crc32(str(i).encode()) % 7 == 2]
