@@ -26,15 +26,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves one document, that with the smallest id, of each group of near
-    duplicates; of rows with the same id, one. Documents without an id stay."""
-    classes = near_duplicates.group_near_duplicates(docs, work_dir(spark, "jobtrace", "llm", f"frequencies-{uuid.uuid4().hex}"))
-    copies = classes.filter("doc_id != class_id").select("doc_id").distinct()
-    repeated = materialize(classes.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
-    once = docs.join(copies.unionAll(repeated), "doc_id", "left_anti").select(*COLUMNS)
-    if repeated.isEmpty():
-        return once
-    one_of_each = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return once.unionByName(one_of_each).select(*COLUMNS)
+    duplicates. Rows are told apart by a key of their own, as ids may be missing
+    or repeat."""
+    keyed = materialize(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()))
+    classes = near_duplicates.group_near_duplicates(keyed, work_dir(spark, "jobtrace", "llm", f"frequencies-{uuid.uuid4().hex}"), doc_id="row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = classes.join(keyed.select("row", "doc_id"), "row").groupBy("class_id").agg(F.min_by("row", order).alias("row"))
+    return keyed.join(first.select("row"), "row", "left_semi").select(*COLUMNS)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

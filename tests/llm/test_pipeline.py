@@ -25,3 +25,11 @@ def test_stages_take_effect_and_bear_odd_rows(spark, data_root, scratch):
     assert {9000, 9001, 9004, None} <= set(kept["quality"]) and not {9002, 9003} & set(kept["quality"])
     assert 9000 not in kept["near duplicates"] and one.doc_id in kept["near duplicates"]
     assert 9001 not in kept["benchmark passages"] and None in kept["packing"]
+
+
+def test_texts_that_share_an_id_stay(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(1, text("a")), (1, text("b")), (0, text("a")), (2, text("c")), (2, text("c")), (None, text("d"))]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r.doc_id, r.text) for r in pipeline.distinct_documents(spark, docs, "").collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(0, text("a")), (1, text("b")), (2, text("c")), (None, text("d"))]
