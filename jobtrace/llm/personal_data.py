@@ -168,9 +168,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = Tr
 
 def masked(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each span of ``personal_data`` replaced by its kind, as in
-    ``<email>``; of overlapping spans the first counts. Drops the spans."""
-    spans = F.array_sort(F.transform("personal_data", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    step = lambda seen, s: F.when(s["start"] < seen["end"], seen).otherwise(
+    ``<email>``; overlapping spans are replaced together, by the kind of the first
+    and longest. Drops the spans."""
+    spans = F.array_sort(F.transform("personal_data", lambda s: F.struct(s["start"], (-s["end"]).alias("longest"), s["end"], s["kind"])))
+    step = lambda seen, s: F.when(s["start"] < seen["end"], F.struct(seen["out"].alias("out"), F.greatest(seen["end"], s["end"]).alias("end"))).otherwise(
         F.struct(F.concat(seen["out"], F.substring(F.col(text), seen["end"] + 1, s["start"] - seen["end"]), F.lit("<"), s["kind"], F.lit(">")).alias("out"), s["end"].alias("end"))
     )
     rest = lambda seen: F.concat(seen["out"], F.substring(F.col(text), seen["end"] + 1, F.length(text)))

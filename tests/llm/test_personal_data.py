@@ -39,5 +39,12 @@ def test_labelers_add_spans_and_masking_replaces_them(spark):
     assert (masked[0], masked[2], masked[4], masked[70]) == (None, "mail <email> and <phone> now", "call my phone <phone>", others[6])
 
 
+def test_overlapping_spans_are_masked_whole(spark):
+    texts = ["to +4915112345678.mueller@web.example now", "to +49 151 12345678.mueller@web.example now, a@b.example"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in p.masked(p.find_personal_data(docs)).collect()}
+    assert masked == {0: "to <email> now", 1: "to <phone> now, <email>"}
+
+
 def test_no_documents(spark):
     assert p.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
