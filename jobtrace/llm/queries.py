@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrace.llm import decontamination, language_id, language_model, near_duplicates, packing, personal_data, quality, secrets, urls, warc
+from jobtrace.llm import decontamination, exact_duplicates, filter_audit, language_id, language_model, near_duplicates, packing, personal_data, quality, secrets, urls, warc
 from jobtrace.session import work_dir
 from jobtrace.sources.tables import read_table
 
@@ -104,3 +104,20 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     strict = F.filter("personal_data", lambda s: s["votes"] < 0)
     count = lambda kind: F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(_listed(strict).cast("binary"), 256).alias("base_sha256"), _listed(F.col("personal_data")).alias("spans"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with the same text as every document, and which of them stays."""
+    return exact_duplicates.equal_texts(read_table(spark, data_dir, "documents"))
+
+
+def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from every source, in every order: short
+    texts (A), few different words (B), many capitals (C), symbols (D), copies (E)."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", text.alias("text")).withColumn("words", F.array_remove(F.split("text", exact_duplicates.SPACES), ""))
+    capitals = F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))
+    few_kinds = 100 * F.size(F.array_distinct("words")) < 65 * F.size("words")
+    conditions = [F.size("words") < 50, few_kinds, 100 * capitals > 5 * F.length("text"), F.col("text").rlike("[#$%&*|]")]
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(filter_audit.failures(docs, conditions).join(labels, "doc_id", "left"), "ABCDE")
