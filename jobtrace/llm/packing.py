@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -21,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from jobtrace.session import materialize
 
@@ -43,6 +44,21 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def id_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Turns texts into their ids. The quick encoder gives up on about a million
+    white-space characters in a row; such a text goes to the library that the
+    vocabulary was made for."""
+    quick = encoding(path)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return quick.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
     """Packs ``counts[length]`` pieces of each length. Rows ``(length, rank,
     pieces, sequence, each, offset)``: the pieces of this length from this rank
@@ -125,11 +141,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, doc_id: str
     key = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = encoding(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        encode, task, seen = id_encoder(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             row, piece, start, length, crc, nth, ids = [], [], [], [], [], [], []
             for i, value in enumerate(batch.column(1)):
-                data = np.append(encoder.encode_to_numpy(value.as_py() or "", allowed_special="all"), SEPARATOR).astype("<u4")
+                data = np.append(encode(value.as_py() or ""), SEPARATOR).astype("<u4")
                 total = len(data)
                 at = 0
                 for k, end in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):

@@ -35,7 +35,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to WARC archives, and what reading them back finds."""
     archives = warc.write_archives(read_table(spark, data_dir, "pages"), _scratch(spark, "warc"))
-    page = lambda uri: F.substring_index(uri, ":", -1).cast("long")
+    page = lambda uri: F.substring_index(uri, ":", -1).try_cast("long")
     return warc.read_archives(archives).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "intact", "problem"
     )

@@ -18,6 +18,12 @@ def test_ids_equal_those_of_the_tokenizers_library():
         assert own.encode(text, allowed_special="all") == other.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space():
+    text = "a" + " " * 1_200_000 + "b\n"
+    ids = packing.id_encoder(VOCABULARY)(text)
+    assert ids.tolist() == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("seed", range(60))
 def test_plans_place_every_piece_without_gaps(seed):
     rng = random.Random(seed)
