@@ -159,8 +159,8 @@ def launcher(submit_line: Column | str) -> Column:
 
 
 def dependency_parent(submit_line: Column | str) -> Column:
-    """Digits directly after the first ``afterany:`` or ``afterok:``, as a long."""
-    digits = F.regexp_extract(col_(submit_line), r"(?:afterany|afterok):(\d*)", 1)
+    """Digits directly after the first ``afterany:`` or ``afterok:`` that has any, as a long."""
+    digits = F.regexp_extract(col_(submit_line), r"(?:afterany|afterok):(\d+)", 1)
     return F.when(digits != "", digits.try_cast("long"))
 
 

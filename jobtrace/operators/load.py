@@ -66,7 +66,7 @@ def utilization_summary(jobs: DataFrame, window: DataFrame, config: DataFrame, b
     """``(cluster, bucket_start, bucket_end, busy_node_s, capacity, utilization)``.
 
     Buckets of ``bucket_s`` seconds tile the window (the last may be shorter);
-    by default one bucket is the whole window. Each run is exploded only into
+    by default one bucket is the whole window, also one of no length. Each run is exploded only into
     the buckets it overlaps, then summed; empty buckets come from the bucket
     grid, whose size depends on the window, not on the data.
     """
@@ -74,13 +74,13 @@ def utilization_summary(jobs: DataFrame, window: DataFrame, config: DataFrame, b
     b = F.lit(bucket_s).cast("long") if bucket_s else (F.col("_we") - F.col("_ws"))
     grid = w.select(
         "cluster", "_ws", "_we", b.alias("_b"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.ceil((F.col("_we") - F.col("_ws")) / b) - 1, F.lit(0)).cast("long"))).alias("_i"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.ceil(F.try_divide(F.col("_we") - F.col("_ws"), b)) - 1, F.lit(0)).cast("long"))).alias("_i"),
     )
     runs = clip_to_window(load_jobs(jobs, excluded), window).join(
         F.broadcast(w.select("cluster", b.alias("_b"))), "cluster"
     )
-    first = F.floor((F.col("_s") - F.col("_ws")) / F.col("_b")).cast("long")
-    last = F.floor((F.col("_e") - 1 - F.col("_ws")) / F.col("_b")).cast("long")
+    first = F.floor(F.try_divide(F.col("_s") - F.col("_ws"), F.col("_b"))).cast("long")
+    last = F.floor(F.try_divide(F.col("_e") - 1 - F.col("_ws"), F.col("_b"))).cast("long")
     pieces = runs.select(
         "cluster", "n_nodes", "_s", "_e", "_ws", "_b", F.explode(F.sequence(first, last)).alias("_i")
     )

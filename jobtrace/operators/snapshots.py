@@ -12,13 +12,18 @@ format costs one scan with partial aggregation and no sort of the lines.
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrace.functions import columns as C
+from jobtrace.session import materialize
 from jobtrace.sources import exports as X
+from jobtrace.sources.job_store import SharedFiles, line_sums
 
 
 def _latest(files: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def collection_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
     delimited file's date, generation time and scheduler version."""
     latest = _latest(files)
     counts = (
-        lines.join(F.broadcast(latest.select("file_name", "cluster", "format")), "file_name")
+        X.in_files(lines, latest).join(F.broadcast(latest.select("file_name", "cluster", "format")), "file_name")
         .groupBy("cluster", "format")
         .agg(F.count("*").alias("n"))
     )
@@ -126,26 +131,27 @@ def collection_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _published_before(spark: SparkSession, store: str) -> DataFrame:
-    from jobtrace.sources.job_store import SharedFiles
-
     manifest = f"{store}/manifest"
     if SharedFiles(spark, store).exists(manifest):
         return spark.read.parquet(manifest).select("cluster", "snapshot_date").distinct()
     return spark.createDataFrame([], "cluster string, snapshot_date date")
 
 
-def publish_collection(spark: SparkSession, lines: DataFrame, files: DataFrame, store: str) -> DataFrame:
+def publish_collection(spark: SparkSession, lines: DataFrame, files: DataFrame, store: str,
+                       reconciled: DataFrame | None = None) -> DataFrame:
     """Decides and performs publishing of each cluster's latest collection.
 
-    The reason is ``mismatch`` (reconcile status not 0), ``empty`` (a delimited
-    or text export without lines, or a JSON export without lines), ``exists``
-    (already published for that cluster and date) or ``ok``. Published lines
+    The reason is the first that applies of ``mismatch`` (reconcile status not 0),
+    ``exists`` (already published for that cluster and date), ``empty`` (a
+    delimited, text or JSON export without lines) and ``ok``. Published lines
     go to ``store/lines/cluster=<c>/snapshot_date=<d>`` in a fresh folder per
     run; a manifest row records generation time and scheduler version. Nothing
-    already published is overwritten.
+    already published is overwritten. ``reconciled`` is the result of
+    :func:`reconcile_collection` where it is known.
     """
     facts = collection_facts(lines, files)
-    status = reconcile_collection(lines, files).select("cluster", "status")
+    reconciled = reconcile_collection(lines, files) if reconciled is None else reconciled
+    status = reconciled.select("cluster", "status")
     before = _published_before(spark, store).withColumn("_exists", F.lit(True))
     decided = (
         facts.join(status, "cluster", "left")
@@ -153,13 +159,13 @@ def publish_collection(spark: SparkSession, lines: DataFrame, files: DataFrame,
         .select(
             "*",
             F.when(F.coalesce(F.col("status"), F.lit(2)) != 0, F.lit("mismatch"))
+            .when(F.col("_exists").isNotNull(), F.lit("exists"))
             .when(
                 (F.col("delim_lines") == 0)
                 | (F.col("text_lines") == 0)
                 | (F.col("has_json") & (F.col("json_lines") == 0)),
                 F.lit("empty"),
             )
-            .when(F.col("_exists").isNotNull(), F.lit("exists"))
             .otherwise(F.lit("ok"))
             .alias("reason"),
         )
@@ -172,9 +178,8 @@ def publish_collection(spark: SparkSession, lines: DataFrame, files: DataFrame,
 
     to_publish = decided.filter("published").select("cluster", "snapshot_date", "generated_at", "sched_version")
     latest = _latest(files)
-    sealed = lines.join(
-        F.broadcast(latest.select("file_name", "cluster", "format")), "file_name"
-    ).join(F.broadcast(to_publish.select("cluster", "snapshot_date")), "cluster")
+    sealed_files = latest.join(F.broadcast(to_publish.select("cluster", "snapshot_date")), ["cluster", "snapshot_date"]).select("file_name", "cluster", "format", "snapshot_date")
+    sealed = X.in_files(lines, sealed_files).join(F.broadcast(sealed_files), "file_name")
     sealed.write.partitionBy("cluster", "snapshot_date").parquet(f"{store}/lines/{run}")
     to_publish.withColumn("lines_path", F.lit(f"{store}/lines/{run}")).write.mode("append").parquet(
         f"{store}/manifest"
@@ -185,29 +190,24 @@ def publish_collection(spark: SparkSession, lines: DataFrame, files: DataFrame,
 def export_intake_status(spark: SparkSession, lines: DataFrame, files: DataFrame, store: str) -> DataFrame:
     """The collector's run per cluster: reconcile status, publishing outcome and
     how the newest delimited export's lines split into data rows and bad lines."""
-    status = reconcile_collection(lines, files).select("cluster", "status")
-    published = publish_collection(spark, lines, files, store).select("cluster", "published", "reason")
+    reconciled = materialize(reconcile_collection(lines, files))
+    published = publish_collection(spark, lines, files, store, reconciled).select("cluster", "published", "reason")
     exports = X.newest_exports(files)
-    bound = X.bind_fields(X.lines_of(lines, exports))
-    good = bound.filter(F.col("_fits") & ~F.col("_is_header"))
-    data_rows = good.groupBy("cluster").agg(F.count("*").alias("data_rows"))
-    n_lines = bound.groupBy("cluster").agg(F.count("*").alias("delim_lines"))
-    bad = X.bad_lines(lines, files).join(F.broadcast(exports.select("file_name", "cluster")), "file_name")
-    bad_rows = bad.groupBy("cluster").agg(F.count("*").alias("bad_rows"))
+    counts = X.parsed_lines(X.bind_fields(X.lines_of(lines, exports))).groupBy("cluster").agg(
+        F.count("*").alias("delim_lines"), F.count("reason").alias("bad_rows")
+    )
     return (
         exports.select("cluster")
-        .join(status, "cluster", "left")
+        .join(reconciled.select("cluster", "status"), "cluster", "left")
         .join(published, "cluster", "left")
-        .join(n_lines, "cluster", "left")
-        .join(data_rows, "cluster", "left")
-        .join(bad_rows, "cluster", "left")
+        .join(counts, "cluster", "left")
         .select(
             "cluster",
             "status",
             "published",
             "reason",
             F.coalesce("delim_lines", F.lit(0)).cast("long").alias("delim_lines"),
-            F.coalesce("data_rows", F.lit(0)).cast("long").alias("data_rows"),
+            F.coalesce(F.col("delim_lines") - F.col("bad_rows"), F.lit(0)).cast("long").alias("data_rows"),
             F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"),
         )
     )
@@ -216,74 +216,74 @@ def export_intake_status(spark: SparkSession, lines: DataFrame, files: DataFrame
 HISTORY_COLUMNS = [
     "cluster", "job_id", "state", "start_ts", "finish_ts", "file_name", "line_no", "first_seen_at", "n_snapshots",
 ]
+HISTORY_SCHEMA = (
+    "cluster string, job_id bigint, state string, start_ts timestamp_ntz, finish_ts timestamp_ntz, file_name string, "
+    "line_no bigint, first_seen_at timestamp_ntz, n_snapshots int, seen_at timestamp_ntz"
+)
 
 
-def snapshot_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Every parsed row of every delimited snapshot, keyed by (cluster, job id)."""
-    rows = X.scan_all_delimited(lines, files)
-    return rows.select(
+def snapshot_history(lines: DataFrame, exports: DataFrame) -> DataFrame:
+    """Every job of the given delimited exports, as history rows (:data:`HISTORY_SCHEMA`):
+    one per job and export, with the job's last line in it."""
+    rows = X.scan_accounting(lines, exports, exports=exports).select(
         "cluster",
         F.col("job_id_raw").try_cast("long").alias("job_id"),
-        C.canonical_state("state").alias("state"),
-        C.parse_timestamp("start").alias("start_ts"),
-        C.parse_timestamp("end_time").alias("finish_ts"),
         "file_name",
-        "line_no",
-        "generated_at",
+        F.struct(
+            "line_no", C.canonical_state("state").alias("state"),
+            C.parse_timestamp("start").alias("start_ts"), C.parse_timestamp("end_time").alias("finish_ts"),
+        ).alias("_row"),
+        F.col("generated_at").alias("seen_at"),
     ).filter(F.col("job_id").isNotNull())
+    last = rows.groupBy("cluster", "job_id", "file_name", "seen_at").agg(F.max_by("_row", "_row.line_no").alias("_row"))
+    return last.select("*", "_row.*", F.col("seen_at").alias("first_seen_at"), F.lit(1).alias("n_snapshots")).drop("_row")
 
 
-def history_of(records: DataFrame) -> DataFrame:
-    """One row per (cluster, job id): the record of the newest file, last line
-    within it; first time seen and number of snapshots holding the id.
-
-    Two aggregation levels: per (job, file) first, so a job seen on many
-    lines of one file shuffles once per task, then per job.
-    """
-    per_file = records.groupBy("cluster", "job_id", "file_name").agg(
-        F.max_by(F.struct("state", "start_ts", "finish_ts", "line_no"), "line_no").alias("_last"),
-        F.first("generated_at").alias("generated_at"),
-    )
-    return per_file.groupBy("cluster", "job_id").agg(
-        F.max_by(
-            F.struct("_last.state", "_last.start_ts", "_last.finish_ts", "file_name", "_last.line_no"),
-            F.struct("generated_at", "_last.line_no", "file_name"),
-        ).alias("_w"),
-        F.min("generated_at").alias("first_seen_at"),
-        F.count("*").cast("int").alias("n_snapshots"),
-    ).select(
-        "cluster",
-        "job_id",
-        F.col("_w.state").alias("state"),
-        F.col("_w.start_ts").alias("start_ts"),
-        F.col("_w.finish_ts").alias("finish_ts"),
-        F.col("_w.file_name").alias("file_name"),
-        F.col("_w.line_no").alias("line_no"),
-        "first_seen_at",
-        "n_snapshots",
-    )
+def merge_histories(histories: DataFrame) -> DataFrame:
+    """One row per (cluster, job id) from the rows of separate sets of exports: the
+    record of the newest export, first time seen, and number of exports."""
+    record = ["state", "start_ts", "finish_ts", "file_name", "line_no", "seen_at"]
+    return histories.groupBy("cluster", "job_id").agg(
+        F.max_by(F.struct(*record), F.struct("seen_at", "line_no", "file_name")).alias("_newest"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.sum("n_snapshots").cast("int").alias("n_snapshots"),
+    ).select("*", "_newest.*").drop("_newest")
 
 
 def merge_snapshot_history(spark: SparkSession, lines: DataFrame, files: DataFrame, history: str) -> DataFrame:
-    """Upserts the snapshots into the history table at ``history`` and returns it.
-
-    The table is keyed by (cluster, job id). The new version is the history of
-    all snapshot records, which already contains every record an earlier
-    version was built from, so rerunning with the same snapshots writes an
-    equal table. Versions are new folders; the newest complete one is current.
+    """Upserts the exports not yet merged into the history table at ``history``
+    and returns it.
+
+    Only new exports are parsed, and only their clusters' histories are written
+    anew; without new exports nothing is written. Jobs stay when their exports
+    have left ``lines``. Exports are known by their names and the sums of their
+    lines. One whose lines have changed since cannot be taken out again, so its
+    cluster's history starts anew from the exports that are there.
     """
-    from jobtrace.sources.job_store import SharedFiles
-
-    fs = SharedFiles(spark, history)
-    merged = history_of(snapshot_records(lines, files))
-    version = f"{history}/v-{uuid.uuid4().hex}"
-    merged.write.parquet(version)
-    newest = f"{history}/current"
-    fs.write_text(f"{newest}/{_version_name()}", version)
-    return spark.read.parquet(version).select(*HISTORY_COLUMNS)
-
-
-def _version_name() -> str:
-    import time
-
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    store = SharedFiles(spark, history)
+    newest = store.newest_child(f"{history}/current")
+    current = json.loads(store.read_text(newest)) if newest else {"merged": {}, "folders": {}}
+    exports = files.filter(F.col("format").isin(X.DELIMITED_FORMATS))
+    sums = line_sums(X.in_files(lines, exports)).join(F.broadcast(exports.select("file_name", "cluster")), "file_name").collect()
+    found = {r.file_name: [r.cluster, r.n_lines, r.h1, r.h2] for r in sums}
+    merged, folders = current["merged"], current["folders"]
+    restarted = {found[name][0] for name in found if name in merged and merged[name] != found[name]}
+    new = [name for name in found if name not in merged or found[name][0] in restarted]
+    clusters = sorted({found[name][0] for name in new})
+
+    def stored(wanted: Iterable[str]) -> DataFrame:
+        out = spark.createDataFrame([], HISTORY_SCHEMA)
+        for folder in sorted({folders[c] for c in wanted}):
+            rows = spark.read.schema(HISTORY_SCHEMA).parquet(folder)
+            out = out.unionByName(rows.filter(F.col("cluster").isin([c for c in wanted if folders[c] == folder])))
+        return out
+
+    if new:
+        added = snapshot_history(lines, exports.filter(F.col("file_name").isin(new)))
+        before = stored([c for c in clusters if c in folders and c not in restarted])
+        version = f"{history}/versions/{uuid.uuid4().hex}"
+        merge_histories(before.unionByName(added)).write.partitionBy("cluster").parquet(version)
+        merged = {name: x for name, x in merged.items() if x[0] not in restarted} | {name: found[name] for name in new}
+        folders = folders | dict.fromkeys(clusters, version)
+        store.write_text(f"{history}/current/{time.time_ns():020d}-{uuid.uuid4().hex}", json.dumps({"merged": merged, "folders": folders}))
+    return stored(folders).select(*HISTORY_COLUMNS)

@@ -115,7 +115,7 @@ jobs AS (
          ELSE 'DAT' END AS purpose,
     try_cast(consumed_energy_raw AS BIGINT) AS energy_j,
     nullif(regexp_extract(submit_line, '^\s*(\S+)', 1), '') AS launcher,
-    try_cast(nullif(regexp_extract(submit_line, '(?:afterany|afterok):(\d*)', 1), '') AS BIGINT) AS parent_id,
+    try_cast(nullif(regexp_extract(submit_line, '(?:afterany|afterok):(\d+)', 1), '') AS BIGINT) AS parent_id,
     failed_node, flags
   FROM kept
   WHERE submit_ts IS NOT NULL AND start_ts IS NOT NULL AND finish_ts IS NOT NULL
@@ -413,7 +413,7 @@ SELECT cluster, line_no, nullif(regexp_extract(submit_line, '^\s*(\S+)', 1), '')
 
 DEPENDENCY_PARENT_SQL = "WITH " + SCAN_ACCOUNTING_CTE + r"""
 SELECT cluster, line_no,
-  try_cast(nullif(regexp_extract(submit_line, '(?:afterany|afterok):(\d*)', 1), '') AS BIGINT) AS parent_id
+  try_cast(nullif(regexp_extract(submit_line, '(?:afterany|afterok):(\d+)', 1), '') AS BIGINT) AS parent_id
 FROM scan
 """
 

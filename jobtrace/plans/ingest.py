@@ -123,7 +123,7 @@ def export_intake(spark: SparkSession, data_dir: str, store: str | None = None)
 def snapshot_upsert(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """One history row per (cluster, job id) over all snapshots; newest record wins."""
     lines, files = inputs.lines_and_files(spark, data_dir)
-    history = history or work_dir(spark, "jobtrace", "job_history")
+    history = history or _own_store(spark, "job_history", data_dir)
     return merge_snapshot_history(spark, lines, files, history)
 
 

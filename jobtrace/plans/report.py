@@ -261,6 +261,11 @@ def write_views(spark: SparkSession, r: ReportInputs, target: str) -> DataFrame:
         "cluster", "view", "window_start", "window_end", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
     )
     listing.write.parquet(f"{run}/listing")
+    # A view without rows still is an output; there are no more of them than configured views.
+    partition = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for r in spark.read.parquet(f"{run}/listing").filter("n_rows = 0").collect():
+        folder = "/".join(partition(name, r[name]) for name in ("cluster", "view"))
+        out.drop("cluster", "view").limit(0).write.parquet(f"{run}/views/{folder}")
     SharedFiles(spark, target).write_text(f"{target}/current/{time.time_ns():020d}-{uuid.uuid4().hex}", run)
     return spark.read.parquet(f"{run}/listing")
 

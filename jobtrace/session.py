@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,8 +65,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     )
 
 
-# Open stage scopes, innermost last; each collects the stage folders written in it.
-_STAGE_SCOPES: list[list[str]] = []
+# Collects the stage folders written in the innermost open scope of a thread.
+_STAGES: ContextVar[list[str] | None] = ContextVar("stages", default=None)
 
 
 @contextmanager
@@ -73,11 +74,11 @@ def stage_scope(spark: SparkSession) -> Iterator[list[str]]:
     """Removes, on exit, the stage folders that :func:`materialize` wrote inside
     the block; use it around work whose results are written elsewhere."""
     paths: list[str] = []
-    _STAGE_SCOPES.append(paths)
+    outer = _STAGES.set(paths)
     try:
         yield paths
     finally:
-        _STAGE_SCOPES.pop()
+        _STAGES.reset(outer)
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in paths:
@@ -92,6 +93,6 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, "jobtrace", "stages", uuid.uuid4().hex)
     df.write.parquet(path)
-    if _STAGE_SCOPES:
-        _STAGE_SCOPES[-1].append(path)
+    if (stages := _STAGES.get()) is not None:
+        stages.append(path)
     return spark.read.parquet(path)

@@ -30,6 +30,7 @@ from jobtrace.functions.columns import parse_timestamp
 from jobtrace.session import materialize, stage_scope
 from jobtrace.sources.exports import (
     bind_fields,
+    in_files,
     lines_of,
     newest_exports,
     parsed_lines,
@@ -38,7 +39,7 @@ from jobtrace.sources.exports import (
 
 # Layout version of a build folder; part of every fingerprint, so folders
 # written by an older layout are rebuilt rather than misread.
-STORE_LAYOUT = 4
+STORE_LAYOUT = 5
 
 
 def options_text(as_of: str | None, options: dict) -> str:
@@ -46,31 +47,50 @@ def options_text(as_of: str | None, options: dict) -> str:
     return f"layout={STORE_LAYOUT};as_of={as_of!r};" + ";".join(f"{k}={v}" for k, v in items)
 
 
-def source_fingerprint(lines: DataFrame, files: DataFrame, as_of: str | None = None,
-                       options: dict | None = None) -> DataFrame:
-    """``(cluster, file_name, n_lines, fingerprint)`` of each cluster's newest export.
+SUMS_SCHEMA = "file_name string, n_lines bigint, h1 bigint, h2 bigint"
+
+
+def line_sums(lines: DataFrame) -> DataFrame:
+    """Number and two independent 64-bit sums of each file's lines (:data:`SUMS_SCHEMA`).
 
-    Two independent 64-bit hashes of every ``(line_no, line)`` are combined
-    with ``bit_xor``, an order-free aggregate, so the value does not depend on
-    partitioning, yet any changed, moved, added or removed line changes it.
-    The header, ``as_of`` and the options are mixed in at the end.
+    The sums join the hashes of every ``(line_no, line)`` by ``bit_xor``, so
+    partitioning and order don't matter, yet any changed, moved, added or
+    removed line changes them. Sums of separate sets of lines can be merged
+    (:func:`merge_sums`) without reading the lines again.
     """
-    exports = newest_exports(files)
-    per_line = lines.join(F.broadcast(exports.select("file_name")), "file_name").groupBy("file_name").agg(
+    return lines.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
-        F.bit_xor(F.xxhash64("line_no", "line")).alias("_h1"),
-        F.bit_xor(F.xxhash64(F.lit("jobtrace"), "line", "line_no")).alias("_h2"),
+        F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
+        F.bit_xor(F.xxhash64(F.lit("jobtrace"), "line", "line_no")).alias("h2"),
     )
+
+
+def merge_sums(sums: DataFrame) -> DataFrame:
+    """One row per file from the sums of separate sets of its lines."""
+    return sums.groupBy("file_name").agg(F.sum("n_lines").alias("n_lines"), F.bit_xor("h1").alias("h1"), F.bit_xor("h2").alias("h2"))
+
+
+def source_fingerprint(lines: DataFrame, files: DataFrame, as_of: str | None = None,
+                       options: dict | None = None) -> DataFrame:
+    """``(cluster, file_name, n_lines, fingerprint)`` of each cluster's newest
+    export, from its lines, its header, ``as_of`` and the options."""
+    return fingerprint_of_sums(line_sums(in_files(lines, newest_exports(files))), files, as_of, options)
+
+
+def fingerprint_of_sums(sums: DataFrame, files: DataFrame, as_of: str | None = None,
+                        options: dict | None = None) -> DataFrame:
+    """:func:`source_fingerprint` from the sums of the files' lines."""
+    exports = newest_exports(files)
     opts = options_text(as_of, options or {})
-    joined = exports.select("cluster", "file_name", "header", "generated_at").join(per_line, "file_name", "left")
+    joined = exports.select("cluster", "file_name", "header", "generated_at").join(sums, "file_name", "left")
     n_lines = F.coalesce(F.col("n_lines"), F.lit(0)).cast("long")
     key = F.concat_ws(
         "\u0001",
         F.col("cluster"),
         F.col("file_name"),
         n_lines.cast("string"),
-        F.coalesce(F.col("_h1"), F.lit(0)).cast("string"),
-        F.coalesce(F.col("_h2"), F.lit(0)).cast("string"),
+        F.coalesce(F.col("h1"), F.lit(0)).cast("string"),
+        F.coalesce(F.col("h2"), F.lit(0)).cast("string"),
         F.col("header"),
         F.col("generated_at").cast("string"),
         F.lit(opts),
@@ -147,11 +167,13 @@ def window_anchors(scan: DataFrame) -> DataFrame:
 
 def resolve_builds(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str,
                    clusters: list[str] | None = None, as_of: str | None = None, clear: bool = False,
-                   **options) -> dict[str, str]:
+                   sums: DataFrame | None = None, **options) -> dict[str, str]:
     """Build folder holding the current job table of each wanted cluster,
-    building the stale clusters (all of them in one run) first."""
+    building the stale clusters (all of them in one run) first. With the
+    ``sums`` of all files' lines, only the stale clusters' lines are read."""
     fs = SharedFiles(spark, root)
-    prints = source_fingerprint(lines, files, as_of, options).select("cluster", "fingerprint").collect()
+    sums = line_sums(in_files(lines, newest_exports(files))) if sums is None else sums
+    prints = fingerprint_of_sums(sums, files, as_of, options).select("cluster", "fingerprint").collect()
     wanted = {r["cluster"]: r["fingerprint"] for r in prints if clusters is None or r["cluster"] in clusters}
 
     current: dict[str, str] = {}
@@ -235,9 +257,9 @@ def read_anchors(spark: SparkSession, current: dict[str, str]) -> DataFrame:
 
 def stored_job_table(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str,
                      clusters: list[str] | None = None, as_of: str | None = None, clear: bool = False,
-                     **options) -> DataFrame:
+                     sums: DataFrame | None = None, **options) -> DataFrame:
     """The job table of the given clusters (all with an export when None),
     reused from ``root`` where the fingerprint is unchanged and rebuilt, for
     the stale clusters only, otherwise."""
-    current = resolve_builds(spark, lines, files, root, clusters, as_of, clear, **options)
+    current = resolve_builds(spark, lines, files, root, clusters, as_of, clear, sums, **options)
     return read_job_table(spark, current)

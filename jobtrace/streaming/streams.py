@@ -7,18 +7,17 @@ resumes from the checkpoint and processes only new files, so a line is
 neither lost nor counted twice, and a rerun without new lines changes
 nothing.
 
-Lines may arrive in any order and late: no watermark drops anything. The
-counting jobs keep their per-key counts in Spark's state store (an ordinary
-streaming aggregation) and publish the complete result of each micro-batch
-to a versioned table through ``foreachBatch``. The manifest
-(``export_files``) is static and joined by broadcast.
+A micro-batch turns its own lines into a part of the result, such as counts
+of the hours it touches, and adds it to a :class:`MergedTable`. Parts merge in
+any order, so lines may arrive late, and nothing but the batch is read.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,10 +29,14 @@ from jobtrace.operators.load import DAY_S, load_jobs, seconds, timestamp_of
 from jobtrace.session import work_dir
 from jobtrace.sources import exports as X
 from jobtrace.sources import tables
-from jobtrace.sources.job_store import SharedFiles, stored_job_table
+from jobtrace.sources.job_store import SUMS_SCHEMA, SharedFiles, line_sums, merge_sums, stored_job_table
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 HOUR_S = 3600
+#: Parts that a table may have before they are merged into one.
+MOST_PARTS = 24
+#: Version of the folders below; another one starts anew instead of misreading them.
+LAYOUT = 2
 
 
 def line_stream(spark: SparkSession, folder: str, pattern: str = "export_lines*.parquet",
@@ -46,215 +49,229 @@ def line_stream(spark: SparkSession, folder: str, pattern: str = "export_lines*.
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-class VersionedTable:
-    """A table replaced as a whole by each micro-batch, readable at any time.
+class Commits:
+    """What each micro-batch has left behind, under the number of the batch.
 
-    Each batch writes a new folder and then a commit marker named by the batch
-    id; readers take the folder of the greatest committed batch. A batch
-    replayed after a failure writes a fresh folder, so nothing is overwritten
-    or deleted, and a half-written folder is never read.
+    A batch counts once its text is written, after everything that it names.
+    Spark may repeat the last batch after a failure: then it is committed
+    already, or nobody reads what the failed attempt wrote.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.files = SharedFiles(spark, root)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.files, self.folder = SharedFiles(spark, folder), folder
 
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        folder = f"{self.root}/data/{batch_id:012d}-{uuid.uuid4().hex}"
-        df.write.parquet(folder)
-        self.files.write_text(f"{self.root}/commits/{batch_id:012d}-{time.time_ns():020d}", folder)
+    def latest(self) -> dict:
+        newest = self.files.newest_child(self.folder)
+        return json.loads(self.files.read_text(newest)) if newest else {}
 
-    def read(self, schema: str) -> DataFrame:
-        newest = self.files.newest_child(f"{self.root}/commits")
-        if newest is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.files.read_text(newest))
+    def has(self, batch_id: int) -> bool:
+        return self.files.exists(f"{self.folder}/{batch_id:012d}")
 
+    def write(self, batch_id: int, state: dict) -> None:
+        self.files.write_text(f"{self.folder}/{batch_id:012d}", json.dumps(state))
 
-def _run(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
 
+class MergedTable:
+    """A table kept as the parts that micro-batches add to it.
+
+    ``merge`` makes the table from the rows of all parts. It also takes its own
+    results, so that many parts can become one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.root, self.schema, self.merge = spark, root, schema, merge
+        self.commits = Commits(spark, f"{root}/commits")
+
+    def add(self, part: DataFrame, batch_id: int) -> None:
+        if self.commits.has(batch_id):
+            return
+        parts = self.commits.latest().get("parts", [])
+        if len(parts) >= MOST_PARTS:
+            part, parts = self.merge(self.spark.read.schema(self.schema).parquet(*parts).unionByName(part)), []
+        folder = f"{self.root}/parts/{batch_id:012d}-{uuid.uuid4().hex}"
+        part.write.parquet(folder)
+        self.commits.write(batch_id, {"parts": [*parts, folder]})
+
+    def read(self) -> DataFrame:
+        parts = self.commits.latest().get("parts", [])
+        return self.merge(self.spark.read.schema(self.schema).parquet(*parts)) if parts else self.spark.createDataFrame([], self.schema)
 
-def _state_root(spark: SparkSession, name: str, folder: str) -> str:
-    key = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
-    return work_dir(spark, "jobtrace", "streams", name, key)
 
+def _run(lines: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Processes all lines that are there, each in one batch."""
+    query = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
 
-def scan_stream(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Scan rows (as in the batch scan) of the streamed lines of each cluster's
-    newest delimited export."""
-    return X.scan_accounting(lines, files)
 
+def keep_merged(spark: SparkSession, lines_folder: str, root: str, schema: str,
+                part_of: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table that ``merge`` makes of what ``part_of`` makes of each batch of lines."""
+    table = MergedTable(spark, f"{root}/table", schema, merge)
+    _run(line_stream(spark, lines_folder), lambda lines, batch_id: table.add(part_of(lines), batch_id), f"{root}/checkpoint")
+    return table.read()
 
-def publish_complete(aggregated: DataFrame, table: VersionedTable, finish) -> DataFrame:
-    """Streams a complete-mode aggregate into ``table`` after ``finish`` (a
-    batch function on the complete state)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.commit(finish(batch), batch_id)
 
-    return aggregated.writeStream.outputMode("complete").foreachBatch(write)
+def _state_root(spark: SparkSession, name: str, folder: str) -> str:
+    key = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return work_dir(spark, "jobtrace", f"streams-{LAYOUT}", name, key)
+
+
+def _hour(ts) -> F.Column:
+    return timestamp_of(F.floor(seconds(ts) / HOUR_S) * HOUR_S)
 
 
 def submissions_per_hour(spark: SparkSession, lines_folder: str, files: DataFrame, root: str) -> DataFrame:
     """``(cluster, hour_start, n_submitted, n_users)`` of scan rows whose submit parses."""
-    scan = scan_stream(line_stream(spark, lines_folder), files)
-    submit = C.parse_timestamp("submit")
-    hour = timestamp_of(F.floor(seconds(submit) / HOUR_S) * HOUR_S)
-    per_user = scan.filter(submit.isNotNull()).groupBy("cluster", hour.alias("hour_start"), "user_name").agg(
-        F.count("*").alias("n")
-    )
+    keys = ["cluster", "hour_start", "user_name"]
 
-    def finish(state: DataFrame) -> DataFrame:
-        return state.groupBy("cluster", "hour_start").agg(
-            F.sum("n").cast("long").alias("n_submitted"), F.count("user_name").alias("n_users")
-        )
+    def part(lines: DataFrame) -> DataFrame:
+        submit = C.parse_timestamp("submit")
+        rows = X.scan_accounting(lines, files).filter(submit.isNotNull())
+        return rows.groupBy("cluster", _hour(submit).alias("hour_start"), "user_name").agg(F.count("*").alias("n"))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(F.sum("n").alias("n"))
 
-    table = VersionedTable(spark, f"{root}/table")
-    _run(publish_complete(per_user, table, finish), f"{root}/checkpoint")
-    return table.read("cluster string, hour_start timestamp_ntz, n_submitted bigint, n_users bigint")
+    per_user = keep_merged(spark, lines_folder, root, "cluster string, hour_start timestamp_ntz, user_name string, n bigint", part, merge)
+    return per_user.groupBy("cluster", "hour_start").agg(F.sum("n").alias("n_submitted"), F.count("user_name").alias("n_users"))
 
 
-def _clean_stream_rows(spark: SparkSession, lines_folder: str, files: DataFrame) -> DataFrame:
-    scan = X.usable_scan_rows(scan_stream(line_stream(spark, lines_folder), files))
-    return typed_columns(clean_rows(scan))
+def _clean_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return typed_columns(clean_rows(X.usable_scan_rows(X.scan_accounting(lines, files))))
 
 
 def finished_jobs(spark: SparkSession, lines_folder: str, files: DataFrame, root: str) -> DataFrame:
     """``(cluster, hour_start, exit_class, n_jobs, node_s)`` of clean jobs by finish hour."""
-    rows = _clean_stream_rows(spark, lines_folder, files)
-    hour = timestamp_of(F.floor(seconds("finish_ts") / HOUR_S) * HOUR_S)
-    node_s = F.coalesce(F.col("n_nodes"), F.lit(0)).cast("long") * F.col("run_s")
-    agg = rows.groupBy("cluster", hour.alias("hour_start"), C.exit_class("state").alias("exit_class")).agg(
-        F.count("*").alias("n_jobs"), F.sum(node_s).cast("long").alias("node_s")
-    )
-    table = VersionedTable(spark, f"{root}/table")
-    _run(publish_complete(agg, table, lambda s: s), f"{root}/checkpoint")
-    return table.read("cluster string, hour_start timestamp_ntz, exit_class string, n_jobs bigint, node_s bigint")
+
+    def part(lines: DataFrame) -> DataFrame:
+        node_s = F.coalesce(F.col("n_nodes"), F.lit(0)).cast("long") * F.col("run_s")
+        rows = _clean_rows(lines, files).select("cluster", _hour("finish_ts").alias("hour_start"), C.exit_class("state").alias("exit_class"), node_s.alias("node_s"))
+        return merge(rows.withColumn("n_jobs", F.lit(1).cast("long")))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("cluster", "hour_start", "exit_class").agg(F.sum("n_jobs").alias("n_jobs"), F.sum("node_s").alias("node_s"))
+
+    schema = "cluster string, hour_start timestamp_ntz, exit_class string, n_jobs bigint, node_s bigint"
+    return keep_merged(spark, lines_folder, root, schema, part, merge)
 
 
 def hourly_load(spark: SparkSession, lines_folder: str, files: DataFrame, root: str,
                 excluded: list[str] | None = None) -> DataFrame:
     """``(cluster, hour_start, busy_node_s)``: node-seconds of load jobs within
     each wall-clock hour; a run spanning hours adds to each of them."""
-    rows = load_jobs(_clean_stream_rows(spark, lines_folder, files), excluded)
-    s, e = seconds("start_ts"), seconds("finish_ts")
-    pieces = rows.select(
-        "cluster", F.col("n_nodes").cast("long").alias("_n"), s.alias("_s"), e.alias("_e"),
-        F.explode(F.sequence(F.floor(s / HOUR_S), F.floor((e - 1) / HOUR_S))).alias("_h"),
-    )
-    overlap = F.least(F.col("_e"), (F.col("_h") + 1) * HOUR_S) - F.greatest(F.col("_s"), F.col("_h") * HOUR_S)
-    agg = pieces.groupBy("cluster", "_h").agg(F.sum(F.col("_n") * overlap).cast("long").alias("busy_node_s"))
 
-    def finish(state: DataFrame) -> DataFrame:
-        return state.filter(F.col("busy_node_s") > 0).select(
-            "cluster", timestamp_of(F.col("_h") * HOUR_S).alias("hour_start"), "busy_node_s"
+    def part(lines: DataFrame) -> DataFrame:
+        s, e = seconds("start_ts"), seconds("finish_ts")
+        pieces = load_jobs(_clean_rows(lines, files), excluded).filter("n_nodes > 0").select(
+            "cluster", F.col("n_nodes").cast("long").alias("_n"), s.alias("_s"), e.alias("_e"),
+            F.explode(F.sequence(F.floor(s / HOUR_S), F.floor((e - 1) / HOUR_S))).alias("_h"),
         )
+        overlap = F.least(F.col("_e"), (F.col("_h") + 1) * HOUR_S) - F.greatest(F.col("_s"), F.col("_h") * HOUR_S)
+        return merge(pieces.select("cluster", timestamp_of(F.col("_h") * HOUR_S).alias("hour_start"), (F.col("_n") * overlap).alias("busy_node_s")))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("cluster", "hour_start").agg(F.sum("busy_node_s").alias("busy_node_s"))
+
+    return keep_merged(spark, lines_folder, root, "cluster string, hour_start timestamp_ntz, busy_node_s bigint", part, merge)
 
-    table = VersionedTable(spark, f"{root}/table")
-    _run(publish_complete(agg, table, finish), f"{root}/checkpoint")
-    return table.read("cluster string, hour_start timestamp_ntz, busy_node_s bigint")
+
+def merge_sessions(sessions: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
+    """Joins sessions ``(session_start, session_end, n_jobs)`` of one key that
+    overlap or are at most ``gap_s`` apart. A key has no more sessions to sort
+    than its time span divided by ``gap_s``, for each part they come from."""
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce((seconds("session_start") - seconds("_reached") > gap_s).cast("int"), F.lit(1))
+    numbered = sessions.withColumn("_reached", reached).withColumn("_session", F.sum(new).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("n_jobs").alias("n_jobs")
+    ).drop("_session")
 
 
 def sessionize(points: DataFrame, keys: list[str], gap_s: int, block_s: int = DAY_S) -> DataFrame:
-    """Sessions of sorted times per key: consecutive times at most ``gap_s``
-    apart belong to one session.
-
-    ``points`` has the keys, ``_t`` (seconds) and ``n`` (rows at that time).
-    Sessions are first found within fixed time blocks (partitions per key
-    and block, so one heavy key is spread over its blocks). Sessions inside a
-    block are final; only the first and last session of each block can join
-    a neighbouring block's, so just those, at most two rows per block, are
-    stitched in a second pass per key.
-    """
-    blk = F.floor(F.col("_t") / block_s)
-    local_order = Window.partitionBy(*keys, "_blk").orderBy("_t")
-    starts = points.withColumn("_blk", blk).withColumn(
-        "_new", F.coalesce((F.col("_t") - F.lag("_t").over(local_order) > gap_s).cast("int"), F.lit(1))
-    ).withColumn("_sid", F.sum("_new").over(local_order.rowsBetween(Window.unboundedPreceding, 0)))
-    local = starts.groupBy(*keys, "_blk", "_sid").agg(
-        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("n").alias("n_jobs")
-    )
-    in_block = Window.partitionBy(*keys, "_blk")
-    local = local.withColumn(
-        "_edge", (F.col("_sid") == F.min("_sid").over(in_block)) | (F.col("_sid") == F.max("_sid").over(in_block))
-    )
-    finished = local.filter(~F.col("_edge")).select(
-        *keys,
-        timestamp_of(F.col("_first")).alias("session_start"),
-        timestamp_of(F.col("_last")).alias("session_end"),
-        F.col("n_jobs").cast("long").alias("n_jobs"),
+    """Sessions of times per key: consecutive times at most ``gap_s`` apart belong
+    to one session. ``points`` has the keys, ``_t`` (seconds) and ``n`` (rows at
+    that time). Sessions are found within blocks of time first, which spreads a
+    heavy key over many tasks, and then joined across blocks."""
+    order = Window.partitionBy(*keys, "_block").orderBy("_t")
+    new = F.coalesce((F.col("_t") - F.lag("_t").over(order) > gap_s).cast("int"), F.lit(1))
+    numbered = points.withColumn("_block", F.floor(F.col("_t") / block_s)).withColumn("_new", new)
+    numbered = numbered.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    local = numbered.groupBy(*keys, "_block", "_session").agg(
+        timestamp_of(F.min("_t")).alias("session_start"), timestamp_of(F.max("_t")).alias("session_end"), F.sum("n").alias("n_jobs")
     )
-    by_key = Window.partitionBy(*keys).orderBy("_first")
-    stitched = local.filter(F.col("_edge")).withColumn(
-        "_prev_last", F.lag("_last").over(by_key)
-    ).withColumn(
-        "_new", F.coalesce((F.col("_first") - F.col("_prev_last") > gap_s).cast("int"), F.lit(1))
-    ).withColumn("_gid", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = stitched.groupBy(*keys, "_gid").agg(
-        timestamp_of(F.min("_first")).alias("session_start"),
-        timestamp_of(F.max("_last")).alias("session_end"),
-        F.sum("n_jobs").cast("long").alias("n_jobs"),
-    ).drop("_gid")
-    return finished.unionByName(merged)
+    return merge_sessions(local.drop("_block", "_session"), keys, gap_s)
 
 
 def submission_bursts(spark: SparkSession, lines_folder: str, files: DataFrame, root: str,
                       gap_s: int = 1800) -> DataFrame:
     """``(cluster, user_name, session_start, session_end, n_jobs)``: sessions of
     one user's submissions at most ``gap_s`` apart. A late line that bridges
-    two sessions merges them, because sessions are recomputed from the
-    per-second counts kept in the state store."""
-    scan = scan_stream(line_stream(spark, lines_folder), files)
-    submit = C.parse_timestamp("submit")
-    counts = scan.filter(submit.isNotNull() & F.col("user_name").isNotNull()).groupBy(
-        "cluster", "user_name", seconds(submit).alias("_t")
-    ).agg(F.count("*").alias("n"))
-    table = VersionedTable(spark, f"{root}/table")
-    _run(publish_complete(counts, table, lambda s: sessionize(s, ["cluster", "user_name"], gap_s)), f"{root}/checkpoint")
-    return table.read(
-        "cluster string, user_name string, session_start timestamp_ntz, session_end timestamp_ntz, n_jobs bigint"
-    )
+    two sessions joins them. ``root`` belongs to one ``gap_s``."""
+    keys = ["cluster", "user_name"]
+
+    def part(lines: DataFrame) -> DataFrame:
+        submit = C.parse_timestamp("submit")
+        rows = X.scan_accounting(lines, files).filter(submit.isNotNull() & F.col("user_name").isNotNull())
+        return sessionize(rows.groupBy(*keys, seconds(submit).alias("_t")).agg(F.count("*").alias("n")), keys, gap_s)
+
+    schema = "cluster string, user_name string, session_start timestamp_ntz, session_end timestamp_ntz, n_jobs bigint"
+    return keep_merged(spark, lines_folder, root, schema, part, lambda parts: merge_sessions(parts, keys, gap_s))
+
+
+class LineStore:
+    """All lines that have arrived, one folder per batch and export file, with
+    the running sums of every file's lines. So a change is noticed, and the
+    lines of the changed files are read, without reading any others."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.commits = Commits(spark, f"{root}/commits")
+
+    def add(self, lines: DataFrame, batch_id: int) -> list[str]:
+        """Stores a batch of lines and returns the names of its files."""
+        state = self.commits.latest()
+        if not self.commits.has(batch_id):
+            name = f"{batch_id:012d}-{uuid.uuid4().hex}"
+            lines.write.partitionBy("file_name").parquet(f"{self.root}/lines/batch={name}")
+            new = line_sums(self._read([name]))
+            # One row per export file, as in the manifest.
+            sums = merge_sums(new.unionByName(self.spark.createDataFrame(state.get("sums", []), SUMS_SCHEMA))).collect()
+            state = {"batches": [*state.get("batches", []), name], "sums": [list(r) for r in sums], "files": [r.file_name for r in new.select("file_name").collect()]}
+            self.commits.write(batch_id, state)
+        return state["files"]
+
+    def _read(self, batches: list[str]) -> DataFrame:
+        stored = self.spark.read.schema(LINES_SCHEMA + ", batch string").parquet(f"{self.root}/lines")
+        return stored.filter(F.col("batch").isin(batches)).select("file_name", "line_no", "line")
+
+    def lines(self) -> DataFrame:
+        batches = self.commits.latest().get("batches", [])
+        return self._read(batches) if batches else self.spark.createDataFrame([], LINES_SCHEMA)
+
+    def sums(self) -> DataFrame:
+        return self.spark.createDataFrame(self.commits.latest().get("sums", []), SUMS_SCHEMA)
 
 
 def incremental_refresh(spark: SparkSession, lines_folder: str, files: DataFrame, root: str) -> DataFrame:
     """The job table kept current as lines arrive.
 
-    Every micro-batch appends its lines to a line store (one committed folder
-    per batch) and rebuilds the job table of the clusters its lines belong
-    to; the job store's fingerprints make untouched clusters reuse their
-    stored table. Each cluster's newest export (by the manifest) is the one
-    used, so a newer export replaces the rows of older ones.
+    A batch rebuilds the clusters whose newest export it has lines of, from
+    these exports' stored lines; nothing is read of other clusters. One new line
+    can change codes and scores of all rows of its cluster, but of no other.
     """
-    store = f"{root}/lines"
-    fs = SharedFiles(spark, root)
-    manifest = F.broadcast(files.select("file_name", "cluster"))
-
-    def committed_lines() -> DataFrame:
-        commits = f"{store}/commits"
-        if not fs.exists(commits):
-            return spark.createDataFrame([], LINES_SCHEMA)
-        p, hfs = fs._path(commits)
-        folders = sorted({fs.read_text(f"{commits}/{st.getPath().getName()}") for st in hfs.listStatus(p)})
-        return spark.read.schema(LINES_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], LINES_SCHEMA)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        marker_prefix = f"{batch_id:012d}"
-        p, hfs = fs._path(f"{store}/commits")
-        if hfs.exists(p) and any(str(st.getPath().getName()).startswith(marker_prefix) for st in hfs.listStatus(p)):
-            return
-        folder = f"{store}/data/{marker_prefix}-{uuid.uuid4().hex}"
-        batch.write.parquet(folder)
-        touched = [r["cluster"] for r in spark.read.parquet(folder).join(manifest, "file_name").select("cluster").distinct().collect()]
-        fs.write_text(f"{store}/commits/{marker_prefix}-{time.time_ns():020d}", folder)
+    store = LineStore(spark, f"{root}/store")
+    newest = {r.file_name: r.cluster for r in X.newest_exports(files).select("file_name", "cluster").collect()}
+
+    def process(lines: DataFrame, batch_id: int) -> None:
+        touched = sorted({newest[name] for name in store.add(lines, batch_id) if name in newest})
         if touched:
-            stored_job_table(spark, committed_lines(), files, f"{root}/jobs", clusters=touched)
+            stored_job_table(spark, store.lines(), files, f"{root}/jobs", clusters=touched, sums=store.sums())
 
-    _run(line_stream(spark, lines_folder).writeStream.foreachBatch(process), f"{root}/checkpoint")
-    return stored_job_table(spark, committed_lines(), files, f"{root}/jobs")
+    _run(line_stream(spark, lines_folder), process, f"{root}/checkpoint")
+    return stored_job_table(spark, store.lines(), files, f"{root}/jobs", sums=store.sums())
 
 
 # Entry points over a data folder: the folder's export_lines files are the stream.

@@ -69,7 +69,7 @@ def test_state_purpose_exit_launcher_parent(spark):
         assert _one(spark, C.exit_class, text) == want, text
     assert _one(spark, C.launcher, "  srun x") == "srun"
     assert _one(spark, C.launcher, "   ") is None
-    parents = {"sbatch --dependency=afterok:1:2 a": 1, "-d afterany:7 x": 7, "afternotok:1": None,
+    parents = {"sbatch --dependency=afterok:1:2 a": 1, "-d afterany:7 x": 7, "afterok:x afterany:5": 5, "afternotok:1": None,
                "after:5": None, "afterok:99999999999999999999": None, None: None}
     for text, want in parents.items():
         assert _one(spark, C.dependency_parent, text) == want, text

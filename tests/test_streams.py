@@ -1,6 +1,8 @@
 """Streamed results equal the batch computation over the same lines, also when
 lines arrive in several files, out of order, and the job is restarted."""
 
+import random
+
 import pyspark.sql.functions as F
 import pytest
 
@@ -78,6 +80,48 @@ def test_incremental_refresh_equals_batch_job_table(spark, streamed, tmp_path):
     assert _sorted(result.select(*cols)) == _sorted(batch.select(*cols))
 
 
+def test_a_batch_reads_no_other_clusters_lines(spark, streamed, tmp_path):
+    data_dir, _ = streamed
+    files = tables.export_files(spark, data_dir)
+    name = files.filter("cluster = 'aster' and format = 'delim'").first().file_name
+    lines = tables.export_lines(spark, data_dir)
+    late = (F.col("file_name") == name) & (F.col("line_no") % 10 == 3)
+    incoming, root = tmp_path / "in", tmp_path / "state"
+    lines.filter(~late).write.parquet(f"{incoming}/export_lines_0.parquet")
+    streams.incremental_refresh(spark, str(incoming), files, str(root))
+    others = [p for p in root.glob("store/lines/*/*/*.parquet") if "aster" not in p.parent.name]
+    assert others
+    for path in others:
+        path.write_bytes(b"unreadable")
+    lines.filter(late).write.parquet(f"{incoming}/export_lines_1.parquet")
+    result = streams.incremental_refresh(spark, str(incoming), files, str(root))
+    batch = stored_job_table(spark, lines, files, str(tmp_path / "batch"))
+    cols = [c for c in JOB_TABLE_COLUMNS if c not in ("nodes", "flags")]
+    assert sorted(map(repr, result.select(*cols).collect())) == sorted(map(repr, batch.select(*cols).collect()))
+
+
+def test_sessions_in_parts_merge_to_the_sessions_of_all_times(spark):
+    rng = random.Random(2)
+    points = [("a", rng.choice("xy"), rng.randrange(0, 400_000), 1) for _ in range(300)]
+    frame = lambda rows: spark.createDataFrame(rows, "cluster string, user_name string, _t long, n long")
+    keys = ["cluster", "user_name"]
+    parts = [streams.sessionize(frame(points[k::3]), keys, 1800) for k in range(3)]
+    merged = streams.merge_sessions(parts[0].unionByName(parts[1]).unionByName(parts[2]), keys, 1800)
+    assert _sorted(merged) == _sorted(streams.sessionize(frame(points), keys, 1800))
+
+
+def test_many_batches_write_only_what_they_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "MOST_PARTS", 3)
+    table = streams.MergedTable(spark, str(tmp_path), "k string, n bigint", lambda parts: parts.groupBy("k").agg(F.sum("n").alias("n")))
+    part = lambda k: spark.createDataFrame([(k, 1)], "k string, n bigint")
+    for batch in range(8):
+        table.add(part("ab"[batch % 2]), batch)
+        table.add(part("repeated"), batch)
+    assert _sorted(table.read()) == [("a", 4), ("b", 4)]
+    rows = [spark.read.parquet(str(p)).count() for p in sorted((tmp_path / "parts").iterdir())]
+    assert rows == [1, 1, 1, 2, 1, 1, 2, 1]
+
+
 def test_submission_bursts_brute_force(spark, streamed, tmp_path):
     data_dir, stage = streamed
     files = tables.export_files(spark, data_dir)
