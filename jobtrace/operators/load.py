@@ -245,39 +245,31 @@ def domain_node_ids(domain: DataFrame) -> DataFrame:
     return domain.select("cluster", "panel", F.explode(F.sequence("lo", "hi")).alias("node_id"))
 
 
-def node_busy_time(jobs: DataFrame, window: DataFrame, domain: DataFrame, excluded: list[str] | None = None) -> DataFrame:
-    """``(cluster, node_id, panel, busy_s, n_jobs)`` for every panel node.
+def sums_per_node(ranges: DataFrame, domain: DataFrame, measures: list[str]) -> DataFrame:
+    """``(cluster, node_id, panel)`` and the sums of ``measures`` over the node
+    ranges ``lo`` to ``hi`` that hold the node, for every panel node.
 
-    Each merged node range of a job adds its in-window seconds at ``lo`` and
-    removes them after ``hi`` (a difference array over node ids); the changes
-    are summed per position, then accumulated over positions, so no job is
-    expanded into single nodes.
+    Each range adds its measures at ``lo`` and takes them away after ``hi`` (a
+    difference array over node ids); the changes are summed per position, then
+    accumulated over positions, so no range is expanded into single nodes.
     """
+    change = lambda place, sign: F.struct(place.cast("long").alias("_pos"), *((sign * F.col(m)).alias(m) for m in measures))
+    deltas = ranges.select("cluster", F.inline(F.array(change(F.col("lo"), 1), change(F.col("hi").cast("long") + 1, -1))))
+    deltas = deltas.groupBy("cluster", "_pos").agg(*(F.sum(m).alias(m) for m in measures))
+    ids = domain_node_ids(domain).select("cluster", F.col("node_id").cast("long").alias("_pos"), "panel")
+    w = Window.partitionBy("cluster").orderBy("_pos").rangeBetween(Window.unboundedPreceding, 0)
+    # Where panels overlap, a position has several rows, of which one carries the change.
+    once = F.row_number().over(Window.partitionBy("cluster", "_pos").orderBy("panel")) == 1
+    points = ids.join(deltas, ["cluster", "_pos"], "full").withColumn("_once", once)
+    sums = [F.sum(F.when(F.col("_once"), F.coalesce(m, F.lit(0))).otherwise(0)).over(w).alias(m) for m in measures]
+    return points.select("cluster", F.col("_pos").cast("int").alias("node_id"), "panel", *sums).filter("panel is not null")
+
+
+def node_busy_time(jobs: DataFrame, window: DataFrame, domain: DataFrame, excluded: list[str] | None = None) -> DataFrame:
+    """``(cluster, node_id, panel, busy_s, n_jobs)`` for every panel node."""
     runs = clip_to_window(load_jobs(jobs, excluded, known="nodes"), window)
-    ranges = runs.select("cluster", (F.col("_e") - F.col("_s")).alias("_o"), F.explode(C.merge_node_ranges("nodes")).alias("_r"))
-    deltas = ranges.select(
-        "cluster",
-        F.inline(
-            F.array(
-                F.struct(F.col("_r.lo").cast("long").alias("_pos"), F.col("_o").alias("_ds"), F.lit(1).cast("long").alias("_dn")),
-                F.struct((F.col("_r.hi").cast("long") + 1).alias("_pos"), (-F.col("_o")).alias("_ds"), F.lit(-1).cast("long").alias("_dn")),
-            )
-        ),
-    ).groupBy("cluster", "_pos").agg(F.sum("_ds").alias("_ds"), F.sum("_dn").alias("_dn"))
-    ids = domain_node_ids(domain)
-    points = ids.select("cluster", F.col("node_id").cast("long").alias("_pos"), "panel").join(
-        deltas, ["cluster", "_pos"], "full"
-    )
-    w = Window.partitionBy("cluster").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    acc = points.select(
-        "cluster", "_pos", "panel",
-        F.sum(F.coalesce("_ds", F.lit(0))).over(w).alias("busy_s"),
-        F.sum(F.coalesce("_dn", F.lit(0))).over(w).alias("n_jobs"),
-    )
-    return acc.filter(F.col("panel").isNotNull()).select(
-        "cluster", F.col("_pos").cast("int").alias("node_id"), "panel",
-        F.col("busy_s").cast("long").alias("busy_s"), F.col("n_jobs").cast("long").alias("n_jobs"),
-    )
+    ranges = runs.select("cluster", (F.col("_e") - F.col("_s")).alias("busy_s"), F.lit(1).cast("long").alias("n_jobs"), F.inline(C.merge_node_ranges("nodes")))
+    return sums_per_node(ranges, domain, ["busy_s", "n_jobs"])
 
 
 def node_idle_gaps(jobs: DataFrame, window: DataFrame, domain: DataFrame, min_gap_s: int = 3600,

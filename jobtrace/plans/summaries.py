@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from jobtrace.functions import columns as C
 from jobtrace.operators.dependencies import chain_stats
 from jobtrace.operators.load import seconds
+from jobtrace.operators.node_failures import FAILURES
+from jobtrace.operators.workloads import command_pattern
 from jobtrace.plans import inputs
 from jobtrace.plans.jobs import node_failures
 from jobtrace.sources.exports import DELIMITED_FORMATS, newest_exports, scan_all_delimited
@@ -208,9 +210,6 @@ def heavy_submitters_approx(spark: SparkSession, data_dir: str, phi: float = 0.0
     )
 
 
-FAILURES = ["FAILED", "NODE_FAIL", "OUT_OF_MEMORY"]
-
-
 def array_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per array job: its tasks, how many failed in the end, first submission,
     last finish and the node time of all its runs."""
@@ -239,10 +238,9 @@ def recurring_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commands by their text with all numbers left out: how often each runs, for
     how many users, at what node time and with how many failures."""
     text = inputs.scan(spark, data_dir).select("cluster", "line_no", "submit_line")
-    pattern = F.trim(F.regexp_replace(F.regexp_replace("submit_line", "[0-9]+", "#"), r"\s+", " "))
     rows = inputs.jobs(spark, data_dir).filter("launcher is not null").join(text, ["cluster", "line_no"])
     exit_class = C.exit_class("state")
-    counts = rows.groupBy("cluster", pattern.alias("pattern"), "username").agg(
+    counts = rows.groupBy("cluster", command_pattern("submit_line").alias("pattern"), "username").agg(
         F.count("*").alias("n"), F.sum(node_seconds()).alias("s"), F.count_if(exit_class.isin(FAILURES)).alias("f"),
         F.count_if(exit_class == "TIMEOUT").alias("t"), F.min("submit_ts").alias("a"), F.max("submit_ts").alias("b"),
     )
