@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney n-gram model of a corpus.
 
-Spark counts the n-grams, longest first: each merged level is written as
-sorted hash arrays and deals out, for the level below, how often its contexts
+Spark counts the words, then the n-grams, longest first: each merged level is
+written as sorted hash arrays and deals out, for the level below, how often its contexts
 occur, with how many continuations, and in how many places a shorter n-gram
 continues something. Scoring maps these arrays in every worker, so the model
 may be larger than memory.
@@ -13,7 +13,7 @@ ends in an end token. A null or empty text is the end token alone.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrace.llm import hash_tables as tables
+from jobtrace.llm.ngram_tables import BEGIN, NgramTable, Vocabulary, dealt, gathered, magnitude, ngram_keys, write_table
 from jobtrace.llm.words import SPACED, blocks, hashed_words
 
-BEGIN, END = np.uint64(1), np.uint64(2)
-_STEP = 0xD6E8FEB86659FD93  # odd; the key of an n-gram is its prefix's key times this plus its last word
-_BACK = np.uint64(pow(_STEP, -1, 1 << 64))
+END = np.uint64(2)
 #: Tokens that a task gathers before it sums them up and sends them on.
 GATHERED = 2_500_000
+#: Tokens for each bucket of n-grams.
+BUCKET_TOKENS = 1_000_000
 #: Numbers kept for n-grams below the longest: occurrences, distinct words before, and as a context
 #: the sum of its continuations' counts and how many of these are 1, 2 and more.
 STATISTICS = 6
@@ -38,10 +39,9 @@ def _token_grid(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.n
     """All tokens with ``order - 1`` begin marks before each text; the places of
     the tokens that count; and where each text's tokens start among those."""
     words, first = hashed_words(data, offsets, SPACED)
-    words &= np.uint64(0xFFFFFFFFFFFFFF00)  # 56 bits tell words apart and take less room on the way
     texts = len(offsets) - 1
     row = np.repeat(np.arange(texts), np.diff(first))
-    grid = np.full(len(words) + texts * order, BEGIN)
+    grid = np.full(len(words) + texts * order, BEGIN, np.uint64)
     at = np.arange(len(words)) + row * order + order - 1
     ends = first[1:] + np.arange(1, texts + 1) * order - 1
     grid[at], grid[ends] = words, END
@@ -51,28 +51,64 @@ def _token_grid(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.n
     return grid, np.flatnonzero(real), first[:-1] + np.arange(texts)
 
 
-def _keys(grid: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Keys of the n-grams of this length that end at the given places."""
-    key = grid[at - length + 1]
-    for k in range(length - 2, -1, -1):
-        key = key * np.uint64(_STEP) + grid[at - k]
-    return key
+def _id_grid(data: np.ndarray, offsets: np.ndarray, order: int, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`_token_grid` with the words' ids."""
+    grid, at, first = _token_grid(data, offsets, order)
+    ids = np.full(len(grid), BEGIN, np.uint64)
+    ids[at] = vocabulary.ids(grid[at])
+    return ids, at, first
 
 
-def _count_task(order: int, buckets: int):
+def _ngrams(ids: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """The n-grams of this length that end at the given places, a column each."""
+    return np.stack([ids[at - k] for k in range(length - 1, -1, -1)])
+
+
+def _count_words(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in _in_portions(batches, lambda data, offsets: (lambda grid, at, _: np.vstack([grid[at], np.ones(len(at), np.uint64)]))(*_token_grid(data, offsets, 1))):
+            yield tables.dealt(tables.summed(counts), buckets)
+
+    return run
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch], columns: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+    """What ``columns`` makes of the texts, :data:`GATHERED` columns at a time."""
+    waiting, held = [], 0
+    for batch in batches:
+        for _, data, offsets in blocks(batch.column(0)):
+            waiting.append(columns(data, offsets))
+            held += waiting[-1].shape[1]
+            if held >= GATHERED:
+                yield np.concatenate(waiting, axis=1)
+                waiting, held = [], 0
+    if held:
+        yield np.concatenate(waiting, axis=1)
+
+
+def _vocabulary(texts: DataFrame, folder: str) -> tuple[Vocabulary, int]:
+    """The words of all texts, and how many tokens there are."""
+    buckets = tables.bucket_count(texts)
+
+    def finish(bucket: int, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+        keys, count = matrix
+        of = magnitude(count)
+        order = np.argsort(of, kind="stable")
+        sizes = np.bincount(of)
+        place = np.empty(len(keys), np.int64)
+        place[order] = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        path = tables.write_part(folder, "words", keys, np.vstack([count, place.astype(np.uint64)]), "u4")
+        yield tables.report(bucket, json.dumps([bucket, path, sizes.tolist(), int(count.sum())]))
+
+    told = [json.loads(r.done) for r in tables.merged(texts.mapInArrow(_count_words(buckets), tables.ROWS), 2, 0, finish).select("done").collect()]
+    table = tables.HashTable({b: path for b, path, *_ in told}, buckets, 2, "u4")
+    return Vocabulary(table, {b: sizes for b, _, sizes, _ in told}), sum(x[-1] for x in told)
+
+
+def _count_task(order: int, buckets: int, vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [], 0
-        for batch in batches:
-            for _, data, offsets in blocks(batch.column(0)):
-                grid, at, _ = _token_grid(data, offsets, order)
-                words = [grid[at - k] for k in range(order - 2, -1, -1)]
-                waiting.append(np.vstack([_keys(grid, at, order), *words, np.ones(len(at), np.uint64)]))
-                held += len(at)
-                if held >= GATHERED:
-                    yield tables.dealt(tables.summed(np.concatenate(waiting, axis=1), order - 1), buckets)
-                    waiting, held = [], 0
-        if held:
-            yield tables.dealt(tables.summed(np.concatenate(waiting, axis=1), order - 1), buckets)
+        for ids in _in_portions(batches, lambda data, offsets: (lambda ids, at, _: _ngrams(ids, at, order))(*_id_grid(data, offsets, order, vocabulary))):
+            yield dealt(ids, np.ones((1, ids.shape[1]), np.uint64), buckets)
 
     return run
 
@@ -80,25 +116,27 @@ def _count_task(order: int, buckets: int):
 def _merge_level(level: int, order: int, buckets: int, folder: str):
     """Writes a bucket of n-grams of one length and deals out what the next
     shorter ones and the contexts gain from it."""
+    height = 1 if level == order else STATISTICS
 
-    def run(bucket: int, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-        key, words, values = matrix[0], matrix[1:level], matrix[level:]
+    def run(table: pa.Table) -> pa.Table:
+        bucket = table["bucket"][0].as_py()
+        return table if bucket < 0 else pa.Table.from_batches(merge(bucket, *gathered(table["data"], level, height)))
+
+    def merge(bucket: int, key: np.ndarray, ids: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
         seen = values[0]
         # What starts a text has nothing before it, so its occurrences count instead.
         count = seen if level == order else np.where(values[1] == 0, seen, values[1])
         of = [int((count == n).sum()) for n in (1, 2, 3, 4)]
-        path = tables.write_part(folder, f"{level}-grams", key, values, "f4")
+        path = write_table(folder, f"{level}-grams", key, values, bucket, buckets)
         told = {"level": level, "bucket": bucket, "path": path, "of": of, "more": int((count > 2).sum()), "sum": int(count.sum()), "tokens": int(seen.sum()), "known": int((seen > 0).sum())}
         yield tables.report(bucket + level * buckets, json.dumps(told))
         if level == 1:
             return
         none = np.zeros_like(key)
-        last = words[-1]
-        start = (key - sum((w * np.uint64(pow(_STEP, level - 2 - i, 1 << 64)) for i, w in enumerate(words)), none)) * np.uint64(pow(int(_BACK), level - 1, 1 << 64))
-        context = [(key - last) * _BACK, *words[:-1], none, none, count, count == 1, count == 2, count > 2]
-        shorter = [key - start * np.uint64(pow(_STEP, level - 1, 1 << 64)), *words[1:], seen, (seen > 0) & (words[0] != BEGIN), none, none, none, none]
-        both = np.concatenate([np.vstack([np.asarray(x, np.uint64) for x in part]) for part in (context, shorter)], axis=1)
-        yield tables.dealt(tables.summed(both, level - 2), buckets)
+        context = [none, none, count, count == 1, count == 2, count > 2]
+        shorter = [seen, (seen > 0) & (ids[1] != BEGIN), none, none, none, none]
+        gains = np.concatenate([np.vstack([np.asarray(x, np.uint64) for x in part]) for part in (context, shorter)], axis=1)
+        yield dealt(np.concatenate([ids[:-1], ids[1:]], axis=1), gains, buckets)
 
     return run
 
@@ -117,25 +155,26 @@ class NgramModel:
     """A trained model: its tables by n-gram length and their discounts."""
 
     order: int
-    tables: dict[int, tables.HashTable]
+    words: Vocabulary
+    tables: dict[int, NgramTable]
     discounts: dict[int, np.ndarray]
     train_tokens: int
     vocabulary: int
     continuations: int
     left_over: float
 
-    def token_scores(self, grid: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def token_scores(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's occurrences in training and its log10 probability."""
-        known = self.tables[1].lookup(grid[at])
+        known = self.tables[1].lookup(ngram_keys(ids[at][None]))
         count = np.where(known[1] == 0, known[0], known[1])
         p = np.full(len(at), 1 / (self.vocabulary + 1))
         if self.continuations:
             cut = self.discounts[1][np.minimum(count, 3).astype(int)]
             p = (count - cut + self.left_over * p) / self.continuations
         for length in range(2, self.order + 1):
-            values = self.tables[length].lookup(_keys(grid, at, length))
+            values = self.tables[length].lookup(ngram_keys(_ngrams(ids, at, length)))
             count = values[0] if length == self.order else np.where(values[1] == 0, values[0], values[1])
-            _, _, total, *of = self.tables[length - 1].lookup(_keys(grid, at - 1, length - 1))
+            _, _, total, *of = self.tables[length - 1].lookup(ngram_keys(_ngrams(ids, at - 1, length - 1)))
             off = self.discounts[length]
             longer = (count - off[np.minimum(count, 3).astype(int)] + sum(d * n for d, n in zip(off[1:], of)) * p) / np.maximum(total, 1)
             p = np.where(total > 0, longer, p)
@@ -151,8 +190,8 @@ class NgramModel:
             for batch in batches:
                 out = [[], [], [], []]
                 for _, data, offsets in blocks(batch.column(0)):
-                    grid, at, first = _token_grid(data, offsets, self.order)
-                    seen, score = self.token_scores(grid, at)
+                    ids, at, first = _id_grid(data, offsets, self.order, self.words)
+                    seen, score = self.token_scores(ids, at)
                     base = np.log10((seen + 1) / (self.train_tokens + self.vocabulary + 1))
                     sizes = np.diff(np.append(first, len(at)))
                     for column, values in zip(out, (sizes, *(np.add.reduceat(x, first) for x in ((seen > 0).astype(np.int64), base, score)))):
@@ -168,11 +207,11 @@ def train(docs: DataFrame, folder: str, text: str = "text", order: int = 3, wher
     """Counts all texts of ``docs`` (those of ``where`` if given) and writes the
     model's arrays under ``folder``, which all executors share."""
     texts = (docs if where is None else docs.filter(where)).select(F.col(text).cast("string"))
-    buckets = tables.bucket_count(texts)
-    rows = texts.mapInArrow(_count_task(order, buckets), tables.ROWS)
+    vocabulary, tokens = _vocabulary(texts, folder)
+    buckets = 2 + tokens // BUCKET_TOKENS
+    rows = texts.mapInArrow(_count_task(order, buckets, vocabulary), tables.ROWS)
     for level in range(order, 0, -1):
-        height = level + (1 if level == order else STATISTICS)
-        rows = tables.merged(rows, height, level - 1, _merge_level(level, order, buckets, folder))
+        rows = rows.groupBy("bucket").applyInArrow(_merge_level(level, order, buckets, folder), tables.ROWS)
     told = [json.loads(r.done) for r in rows.select("done").collect()]
     by = {level: [x for x in told if x["level"] == level] for level in range(1, order + 1)}
     discounts = {level: _discounts(np.array([x["of"] for x in found]).reshape(-1, 4).sum(0)) for level, found in by.items()}
@@ -180,7 +219,8 @@ def train(docs: DataFrame, folder: str, text: str = "text", order: int = 3, wher
     once, twice = (sum(x["of"][k] for x in words) for k in (0, 1))
     return NgramModel(
         order,
-        {level: tables.HashTable({x["bucket"]: x["path"] for x in found}, buckets, 1 if level == order else STATISTICS, "f4") for level, found in by.items()},
+        vocabulary,
+        {level: NgramTable({x["bucket"]: x["path"] for x in found}, buckets, 1 if level == order else STATISTICS) for level, found in by.items()},
         discounts,
         sum(x["tokens"] for x in words),
         sum(x["known"] for x in words),
