@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrace.llm import hash_tables as tables
@@ -26,6 +27,8 @@ from jobtrace.llm.ngram_tables import BEGIN, NgramTable, Vocabulary, dealt, gath
 from jobtrace.llm.words import SPACED, blocks, hashed_words
 
 END = np.uint64(2)
+#: What an n-gram tells the next shorter ones: how often what it begins with goes on like this, and how often what it ends in occurs.
+CONTEXT, SHORTER = 0, 1
 #: Tokens that a task gathers before it sums them up and sends them on.
 GATHERED = 2_500_000
 #: Tokens for each bucket of n-grams.
@@ -108,7 +111,7 @@ def _vocabulary(texts: DataFrame, folder: str) -> tuple[Vocabulary, int]:
 def _count_task(order: int, buckets: int, vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids in _in_portions(batches, lambda data, offsets: (lambda ids, at, _: _ngrams(ids, at, order))(*_id_grid(data, offsets, order, vocabulary))):
-            yield dealt(ids, np.ones((1, ids.shape[1]), np.uint64), buckets)
+            yield dealt(SHORTER, ids, np.ones(ids.shape[1], np.uint64), buckets)
 
     return run
 
@@ -116,27 +119,30 @@ def _count_task(order: int, buckets: int, vocabulary: Vocabulary):
 def _merge_level(level: int, order: int, buckets: int, folder: str):
     """Writes a bucket of n-grams of one length and deals out what the next
     shorter ones and the contexts gain from it."""
-    height = 1 if level == order else STATISTICS
 
     def run(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
-        return table if bucket < 0 else pa.Table.from_batches(merge(bucket, *gathered(table["data"], level, height)))
+        return table if bucket < 0 else pa.Table.from_batches(merge(bucket, *gathered(table["data"], level)))
 
-    def merge(bucket: int, key: np.ndarray, ids: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-        seen = values[0]
+    def merge(bucket: int, starts: np.ndarray, key: np.ndarray, ids: np.ndarray, kind: np.ndarray, value: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+        total = lambda rows: np.add.reduceat(rows, starts)
+        own = kind == SHORTER
+        seen = total(value * times * own)
+        values = seen[None]
         # What starts a text has nothing before it, so its occurrences count instead.
-        count = seen if level == order else np.where(values[1] == 0, seen, values[1])
+        count = seen
+        if level < order:
+            before = total(times * (own & (value > 0))) * (ids[0] != BEGIN)
+            followed = times * ~own
+            values = np.stack([seen, before, total(value * followed), *(total(followed * x) for x in (value == 1, value == 2, value > 2))])
+            count = np.where(before == 0, seen, before)
         of = [int((count == n).sum()) for n in (1, 2, 3, 4)]
         path = write_table(folder, f"{level}-grams", key, values, bucket, buckets)
         told = {"level": level, "bucket": bucket, "path": path, "of": of, "more": int((count > 2).sum()), "sum": int(count.sum()), "tokens": int(seen.sum()), "known": int((seen > 0).sum())}
         yield tables.report(bucket + level * buckets, json.dumps(told))
-        if level == 1:
-            return
-        none = np.zeros_like(key)
-        context = [none, none, count, count == 1, count == 2, count > 2]
-        shorter = [seen, (seen > 0) & (ids[1] != BEGIN), none, none, none, none]
-        gains = np.concatenate([np.vstack([np.asarray(x, np.uint64) for x in part]) for part in (context, shorter)], axis=1)
-        yield dealt(np.concatenate([ids[:-1], ids[1:]], axis=1), gains, buckets)
+        if level > 1:
+            yield dealt(CONTEXT, ids[:-1], count, buckets)
+            yield dealt(SHORTER, ids[1:], seen, buckets)
 
     return run
 
@@ -165,19 +171,25 @@ class NgramModel:
 
     def token_scores(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's occurrences in training and its log10 probability."""
-        known = self.tables[1].lookup(ngram_keys(ids[at][None]))
+        places = np.arange(len(ids))
+        # The statistics of what ends at each place serve the place itself and, as a context, the next one.
+        shorter = self.tables[1].lookup(ngram_keys(ids[None]))
+        known = shorter[:, at]
         count = np.where(known[1] == 0, known[0], known[1])
         p = np.full(len(at), 1 / (self.vocabulary + 1))
         if self.continuations:
             cut = self.discounts[1][np.minimum(count, 3).astype(int)]
             p = (count - cut + self.left_over * p) / self.continuations
         for length in range(2, self.order + 1):
-            values = self.tables[length].lookup(ngram_keys(_ngrams(ids, at, length)))
-            count = values[0] if length == self.order else np.where(values[1] == 0, values[0], values[1])
-            _, _, total, *of = self.tables[length - 1].lookup(ngram_keys(_ngrams(ids, at - 1, length - 1)))
+            ends = at if length == self.order else places[length - 1 :]
+            values = self.tables[length].lookup(ngram_keys(_ngrams(ids, ends, length)))
+            here = values if length == self.order else values[:, at - length + 1]
+            count = here[0] if length == self.order else np.where(here[1] == 0, here[0], here[1])
+            _, _, total, *of = shorter[:, at - length + 1]
             off = self.discounts[length]
             longer = (count - off[np.minimum(count, 3).astype(int)] + sum(d * n for d, n in zip(off[1:], of)) * p) / np.maximum(total, 1)
             p = np.where(total > 0, longer, p)
+            shorter = values
         return known[0], np.log10(p)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -203,10 +215,27 @@ class NgramModel:
         return docs.select(text, *kept).mapInArrow(run, schema + "n_tokens long, n_known long, base_score double, score double")
 
 
+@contextmanager
+def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Removes the shuffle files of each job in the block as soon as it is done."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def train(docs: DataFrame, folder: str, text: str = "text", order: int = 3, where: Column | None = None) -> NgramModel:
     """Counts all texts of ``docs`` (those of ``where`` if given) and writes the
     model's arrays under ``folder``, which all executors share."""
     texts = (docs if where is None else docs.filter(where)).select(F.col(text).cast("string"))
+    with _brief_shuffles(docs.sparkSession):
+        return _trained(texts, folder, order)
+
+
+def _trained(texts: DataFrame, folder: str, order: int) -> NgramModel:
     vocabulary, tokens = _vocabulary(texts, folder)
     buckets = 2 + tokens // BUCKET_TOKENS
     rows = texts.mapInArrow(_count_task(order, buckets, vocabulary), tables.ROWS)

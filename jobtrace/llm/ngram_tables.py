@@ -57,41 +57,51 @@ def ngram_keys(ids: np.ndarray) -> np.ndarray:
     return key
 
 
-def summed(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, ids and added-up values of the different n-grams, sorted by key."""
-    key = ngram_keys(ids)
-    order = np.argsort(key)
-    key = key[order]
-    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
-    if len(starts) == len(key):
-        return key, ids[:, order], values[:, order]
-    return key[starts], ids[:, order[starts]], np.add.reduceat(values[:, order], starts, axis=1)
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where a new value begins in a sorted array that is not empty."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
 
 
-def dealt(ids: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The n-grams, added up, as compressed rows, one for each bucket."""
-    key, ids, values = summed(ids, values)
-    cut = np.searchsorted(bucket_of(key, buckets), np.arange(buckets + 1))
+def dealt(kind: int, ids: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """N-grams with a value each as compressed rows, one for each bucket. Equal ones
+    with equal values are sent once, with their number. So an n-gram takes no
+    more rows than it has different values here, however often it occurs."""
+    key = ngram_keys(ids)
+    both = key + values * _STEP
+    order = np.argsort(both)
+    starts = _starts(both[order])
+    first, times = order[starts], np.diff(starts, append=len(order))
+    bucket = bucket_of(key[first], buckets)
+    by_bucket = np.argsort(bucket << np.uint64(40) | np.minimum(ids[0, first], (1 << 40) - 1), kind="stable")
+    first = first[by_bucket]
+    rows = np.stack([*(row[first] for row in ids), values[first], times[by_bucket].astype(np.uint64)])
+    cut = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
     full, data = np.flatnonzero(cut[1:] > cut[:-1]), []
     for b in full:
-        part = np.vstack([ids[:, cut[b] : cut[b + 1]], values[:, cut[b] : cut[b + 1]]])
-        part = np.ascontiguousarray(part[:, np.argsort(part[0], kind="stable")])
-        part[0, 1:] -= part[0, :-1].copy()
+        part = rows[:, cut[b] : cut[b + 1]].copy()
+        part[0, 1:] -= rows[0, cut[b] : cut[b + 1] - 1]
         planes = part.view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1)
-        data.append(zstandard.compress(np.ascontiguousarray(planes).data, 3))
+        data.append(bytes([kind]) + zstandard.compress(np.ascontiguousarray(planes).data, 3))
     return pa.record_batch([pa.array(full, pa.int64()), pa.array(data, pa.binary()), pa.nulls(len(full), pa.string())], schema=_SCHEMA)
 
 
-def gathered(data: pa.ChunkedArray, length: int, height: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All n-grams that came to a bucket, added up (:func:`summed`)."""
-    parts = []
+def gathered(data: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All rows that came to a bucket, sorted by key: where each n-gram begins, its
+    key and ids, and of every row its kind, value and number."""
+    parts, kinds = [], []
     for x in data:
-        planes = np.frombuffer(zstandard.decompress(x.as_buffer()), np.uint8).reshape(length + height, 8, -1)
-        part = np.array(planes.transpose(0, 2, 1), order="C").view(np.uint64).reshape(length + height, -1)
+        packed = x.as_buffer()
+        planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(length + 2, 8, -1)
+        part = np.array(planes.transpose(0, 2, 1), order="C").view(np.uint64).reshape(length + 2, -1)
         part[0] = np.cumsum(part[0])
         parts.append(part)
-    whole = np.concatenate(parts, axis=1)
-    return summed(whole[:length], whole[length:])
+        kinds.append(np.full(part.shape[1], packed[0], np.uint8))
+    whole, kinds = np.concatenate(parts, axis=1), np.concatenate(kinds)
+    key = ngram_keys(whole[:length])
+    order = np.argsort(key)
+    key = key[order]
+    starts = _starts(key)
+    return starts, key[starts], np.stack([row[order[starts]] for row in whole[:length]]), kinds[order], whole[length][order], whole[length + 1][order]
 
 
 def _place(key: np.ndarray, bucket: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +149,7 @@ class NgramTable:
 
     def _part(self, bucket: int) -> list[np.ndarray]:
         if bucket not in self._open:
-            data = mapped(self.parts[bucket])
+            data = mapped(self.parts[bucket]).view(np.ndarray)
             n, common, others = data[:24].view(np.int64).tolist()
             at, arrays = 24, []
             for size, kind in ((self.height * common, np.float64), (self.height * others, np.float64), (others, np.uint32), (n, np.uint32), (n, np.uint16), (n, np.uint8)):
