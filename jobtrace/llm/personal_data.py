@@ -4,8 +4,8 @@ Strict patterns find most of it, and what they find always counts. Looser
 patterns propose more spans: addresses written out, numbers without a country
 code. On these, labelers vote or abstain: the shape, lists of known endings and
 prefixes, and words nearby. Expectation-maximisation estimates over the whole
-corpus how far to trust each labeler, and the resulting probabilities train the
-classifier that decides.
+corpus how far to trust each labeler on each kind, and the resulting
+probabilities train the classifier that decides.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Looser forms: "name at host dot com", and numbers in groups, as cards and phones are written.
 _LOOSE = {
-    "email": re.compile(r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]+ ?[\[(]?(?:@| at )[\])]? ?[a-z0-9-]+(?: ?[\[(]?(?:\.| dot )[\])]? ?[a-z0-9-]+)+\b"),
+    "email": re.compile(r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]+(?: ?[\[(] ?(?:@|at) ?[\])] ?| ?@ ?| at )[a-z0-9-]+(?:(?: ?[\[(] ?(?:\.|dot) ?[\])] ?| ?\. ?| dot )[a-z0-9-]+)+\b"),
     "card": re.compile(r"(?<![0-9.-])[0-9]{4}(?:[ -]?[0-9]){9,11}(?![0-9.-])"),
     "phone": re.compile(r"(?<![0-9A-Za-z.+-])(?:\([0-9]{2,4}\) ?|0[0-9]{1,4}[ /-]|[0-9]{3}[ .-])[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}(?![0-9A-Za-z-])"),
 }
@@ -49,6 +49,7 @@ NEARBY = {
 }
 OTHERWISE = re.compile(r"(?i)\b(order|invoice|isbn|issn|version|page|lines?|serial|id|no|nr|item)\b[ .:#]*$")
 CONTEXT_CHARS = 30
+WRITTEN_OUT = re.compile(r"(?i)\bat\b.*\bdot\b")
 #: Probability from which the classifier adds a span.
 ADDED_FROM = 0.9
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("votes", pa.int32())])
@@ -100,19 +101,18 @@ def loose_spans(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str
             if 1 in taken[start:end]:
                 continue
             before, number = text[max(0, start - CONTEXT_CHARS) : start], re.sub("[^0-9]", "", m[0])
-            shape = {"email": " at " in m[0].lower() and " dot " in m[0].lower(), "card": len(number) in (13, 14, 15) and luhn(number), "phone": 9 <= len(number) <= 12}[kind]
+            shape = {"email": WRITTEN_OUT.search(m[0]) is not None, "card": len(number) in (13, 14, 15) and luhn(number), "phone": 9 <= len(number) <= 12}[kind]
             votes = (
                 YES if shape else NO,
                 YES if (KNOWN[kind].search if kind == "email" else KNOWN[kind].match)(m[0]) else NO,
-                YES if NEARBY[kind].search(before) else ABSTAIN,
-                NO if OTHERWISE.search(before) else ABSTAIN,
+                NO if OTHERWISE.search(before) else YES if NEARBY[kind].search(before) else ABSTAIN,
             )
             found.append((kind, start, end, votes))
             taken[start:end] = b"\1" * (end - start)
     return found
 
 
-LABELERS = 4
+LABELERS = 3
 
 
 def _packed(kind: str, votes: tuple[int, ...]) -> int:
@@ -125,9 +125,10 @@ def _unpacked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_classifier(votes: np.ndarray, kinds: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Logistic regression of the estimated truth on kind and votes; returns the
-    probability for each row. Newton's steps with a small penalty."""
-    x = np.hstack([np.eye(len(KINDS))[kinds], *(np.eye(3)[v] for v in votes.T)])
+    """Logistic regression of the estimated truth on the kind and each labeler's vote
+    on this kind; returns the probability for each row. Newton's steps with a
+    small penalty."""
+    x = np.hstack([np.eye(len(KINDS))[kinds], *(np.eye(3 * len(KINDS))[3 * kinds + v] for v in votes.T)])
     w = np.zeros(x.shape[1])
     scale = weights / max(weights.max(initial=1), 1)
     for _ in range(30):
@@ -161,7 +162,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = Tr
     patterns = found.select(F.explode("personal_data.votes").alias("votes")).filter(F.col("votes") != _STRICT).groupBy("votes").count().collect()
     keys, weights = np.array([r[0] for r in patterns], int), np.array([r[1] for r in patterns], float)
     kinds, votes = _unpacked(keys)
-    likely = weak_labels.posterior(votes, *weak_labels.fit(votes, weights))
+    likely = np.zeros(len(keys))
+    for kind in np.unique(kinds):
+        own = kinds == kind
+        likely[own] = weak_labels.posterior(votes[own], *weak_labels.fit(votes[own], weights[own]))
     added = keys[train_classifier(votes, kinds, likely, weights) >= ADDED_FROM].tolist() if len(keys) else []
     return found.withColumn("personal_data", F.filter("personal_data", lambda s: s["votes"].isin(_STRICT, *added)))
 

@@ -33,3 +33,16 @@ def test_texts_that_share_an_id_stay(spark):
     docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = [(r.doc_id, r.text) for r in pipeline.distinct_documents(spark, docs, "").collect()]
     assert sorted(kept, key=lambda r: r[1]) == [(0, text("a")), (1, text("b")), (2, text("c")), (None, text("d"))]
+
+
+def test_the_whole_run_on_odd_rows_and_on_none(spark, data_root, tmp_path):
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").select(*pipeline.COLUMNS)
+    benchmark = spark.read.parquet(f"{data_root}/odd/benchmark.parquet")
+    for name, rows in (("some", docs), ("none", docs.limit(0))):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        benchmark.write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+    found = pipeline.run(spark, f"{tmp_path}/some").select("doc_id", "length").collect()
+    known = {r.doc_id for r in docs.select("doc_id").collect()}
+    assert {r.doc_id for r in found} <= known and len({r.doc_id for r in found}) > len(known) / 3
+    assert all(0 < r.length <= 2048 for r in found)
+    assert pipeline.run(spark, f"{tmp_path}/none").count() == 0
