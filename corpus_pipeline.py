@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrace.llm import decontamination, near_duplicates, packing, personal_data, quality
-from jobtrace.session import materialize, work_dir
+from jobtrace.session import materialize, stage_scope, work_dir
 from jobtrace.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -64,6 +64,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     folder = work_dir(spark, "jobtrace", "llm", f"pipeline-{uuid.uuid4().hex}")
     for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{k}")
+        with stage_scope(spark):  # what a stage has written on its way is not needed after it
+            stage(spark, docs, data_dir).write.parquet(f"{folder}/{k}")
         docs = spark.read.parquet(f"{folder}/{k}")
     return docs
