@@ -38,7 +38,12 @@ def resolve_parents(jobs: DataFrame) -> DataFrame:
 
 
 def chain_heads(jobs: DataFrame) -> DataFrame:
-    """``(cluster, line_no, job_id, chain_head, depth)`` for every job row.
+    """``(cluster, line_no, job_id, chain_head, depth)`` for every job row."""
+    return with_chain_heads(jobs.select("cluster", "line_no", "job_id"), jobs)
+
+
+def with_chain_heads(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    """``rows`` of ``jobs`` with the ``chain_head`` and ``depth`` of each.
 
     A row without a resolvable parent heads its own chain at depth 0. A row
     whose walk revisits a row (a cycle, or a path into one) gets null head and
@@ -84,24 +89,19 @@ def chain_heads(jobs: DataFrame) -> DataFrame:
         F.when(F.col("done"), F.col("anc_job")).alias("_head"),
         F.when(F.col("done"), F.col("dist")).alias("_depth"),
     )
-    return jobs.select("cluster", "line_no", "job_id").join(resolved, ["cluster", "line_no"], "left").select(
-        "cluster",
-        "line_no",
-        "job_id",
+    return rows.join(resolved, ["cluster", "line_no"], "left").select(
+        *rows.columns,
         F.when(F.col("_linked").isNull(), F.col("job_id")).otherwise(F.col("_head")).alias("chain_head"),
         F.when(F.col("_linked").isNull(), F.lit(0)).otherwise(F.col("_depth")).cast("int").alias("depth"),
     )
 
 
-def chain_stats(heads: DataFrame, jobs: DataFrame) -> DataFrame:
+def chain_stats(jobs: DataFrame) -> DataFrame:
     """Per chain (cluster, head) with at least two rows: size, depth, node time
-    and span from the first submit to the last finish."""
+    and span from the first submit to the last finish. ``jobs`` know their chain."""
     node_s = F.coalesce(F.col("n_nodes"), F.lit(0)).cast("long") * F.col("run_s")
-    rows = heads.filter(F.col("chain_head").isNotNull()).join(
-        jobs.select("cluster", "line_no", "n_nodes", "run_s", "submit_ts", "finish_ts"), ["cluster", "line_no"]
-    )
     return (
-        rows.groupBy("cluster", "chain_head")
+        jobs.filter(F.col("chain_head").isNotNull()).groupBy("cluster", "chain_head")
         .agg(
             F.count("*").alias("n_jobs"),
             F.max("depth").cast("int").alias("max_depth"),

@@ -7,7 +7,7 @@ Build order:
    a dense rank per cluster over that small table of distinct values.
 3. Scores divide by per-cluster maxima: one-row-per-cluster aggregates that
    are broadcast back (their size is the number of clusters).
-4. ``chain_heads`` resolves dependency chains by pointer doubling.
+4. ``with_chain_heads`` resolves dependency chains by pointer doubling.
 
 Steps 2 to 4 read the typed rows several times, so those are written once
 to the shared folder first.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jobtrace.functions import columns as C
 from jobtrace.operators.cleaning import clean_rows
-from jobtrace.operators.dependencies import chain_heads
+from jobtrace.operators.dependencies import with_chain_heads
 from jobtrace.operators.window import ordinal_in_cluster
 from jobtrace.session import materialize
 
@@ -202,5 +202,4 @@ def build_job_table(scan: DataFrame, **options) -> DataFrame:
     typed = materialize(typed_jobs(scan, **options))
     codes = materialize(code_tables(typed))
     scored = attach_scores(attach_codes(typed, codes), cluster_maxima(typed, codes))
-    heads = chain_heads(typed).select("cluster", "line_no", "chain_head", F.col("depth").alias("chain_depth"))
-    return scored.join(heads, ["cluster", "line_no"], "left").select(*JOB_TABLE_COLUMNS, "chain_depth")
+    return with_chain_heads(scored, typed).withColumnRenamed("depth", "chain_depth").select(*JOB_TABLE_COLUMNS, "chain_depth")

@@ -56,13 +56,14 @@ def _key_text(df: DataFrame, expr: Column) -> Column:
     return C.plain_number_text(expr) if isinstance(dtype, NumericType) else expr.cast("string")
 
 
-def view_attributes(rows: DataFrame, config: DataFrame, extra_views: dict[str, Column] | None = None) -> DataFrame:
+def view_attributes(rows: DataFrame, config: DataFrame, extra_views: dict[str, Column] | None = None,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """``(cluster, line_no, job_id, view, key, alpha)`` for every window row and
     every view configured for its cluster, plus every view of ``extra_views``
     (a mapping from a user's view name to a Column over the same rows).
 
     ``alpha`` is the account opacity for the partition view, else null. A null
-    source gives a null key; the row stays.
+    source gives a null key; the row stays. Columns named in ``keep`` come along.
     """
     keys = {name: F.col(col) for name, col in VIEW_KEYS.items()}
     extra = dict(extra_views or {})
@@ -80,19 +81,18 @@ def view_attributes(rows: DataFrame, config: DataFrame, extra_views: dict[str, C
         wanted = wanted | F.col("view").isin(list(extra))
     return (
         rows.join(F.broadcast(config.select("cluster", "views")), "cluster")
-        .select("cluster", "line_no", "job_id", "views", F.inline(F.array(*entries)))
+        .select("cluster", "line_no", "job_id", "views", *keep, F.inline(F.array(*entries)))
         .filter(wanted)
-        .select("cluster", "line_no", "job_id", "view", "key", "alpha")
+        .select("cluster", "line_no", "job_id", "view", "key", "alpha", *keep)
     )
 
 
-def view_legend(attributes: DataFrame, accounts: DataFrame, config: DataFrame) -> DataFrame:
+def view_legend(attributes: DataFrame, config: DataFrame) -> DataFrame:
     """``(cluster, view, key, account, n_jobs)``: the categories of each view with
-    counts, split by account text where the cluster lists projects in legends."""
+    counts, split by account text where the cluster lists projects in legends.
+    ``attributes`` also have the rows' ``account``."""
     split = F.col("projects_in_legend")
-    rows = attributes.join(accounts.select("cluster", "line_no", "account"), ["cluster", "line_no"], "left").join(
-        F.broadcast(config.select("cluster", "projects_in_legend")), "cluster"
-    )
+    rows = attributes.join(F.broadcast(config.select("cluster", "projects_in_legend")), "cluster")
     return rows.select(
         "cluster", "view", "key", F.when(split, F.col("account")).alias("account")
     ).groupBy("cluster", "view", "key", "account").agg(F.count("*").alias("n_jobs"))

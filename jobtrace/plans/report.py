@@ -140,8 +140,7 @@ def custom_view(spark: SparkSession, data_dir: str, extra_views: dict[str, Colum
 def view_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories present in each view, with counts, split by account where asked."""
     r = report_inputs(spark, data_dir)
-    attrs = views.view_attributes(view_rows(r), r.config)
-    return views.view_legend(attrs, r.rows, r.config)
+    return views.view_legend(views.view_attributes(view_rows(r), r.config, keep=("account",)), r.config)
 
 
 def gantt_segments(spark: SparkSession, data_dir: str) -> DataFrame:

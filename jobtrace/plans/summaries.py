@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from jobtrace.functions import columns as C
 from jobtrace.operators.dependencies import chain_stats
-from jobtrace.operators.load import seconds
+from jobtrace.operators.free_nodes import in_blocks
+from jobtrace.operators.load import DAY_S, seconds
 from jobtrace.operators.node_failures import FAILURES
 from jobtrace.operators.workloads import command_pattern
 from jobtrace.plans import inputs
@@ -140,8 +141,7 @@ def partition_wait_summary(spark: SparkSession, data_dir: str, long_wait_s: int
 def dependency_chain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, depth, node time and span of every dependency chain of two or more jobs."""
     jobs = inputs.jobs(spark, data_dir, with_depth=True)
-    heads = jobs.select("cluster", "line_no", "job_id", "chain_head", F.col("chain_depth").alias("depth"))
-    return chain_stats(heads, jobs).select(
+    return chain_stats(jobs.withColumnRenamed("chain_depth", "depth")).select(
         "cluster", "chain_head", "n_jobs", "max_depth", "node_s", "first_submit", "last_finish", "span_s"
     )
 
@@ -278,20 +278,16 @@ def reservation_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.least(F.coalesce(seconds("end_ts"), F.col("_now")), F.col("_now")).alias("hi"),
     )
     keys = ["cluster", "reservation"]
-    held = periods.groupBy(*keys).agg(
-        F.sum(F.col("node_count").cast("long") * F.greatest(F.col("hi") - F.col("lo"), F.lit(0))).alias("held_node_s"),
-        F.array_sort(F.collect_list(F.when(F.col("hi") > F.col("lo"), F.struct("lo", "hi")))).alias("_periods"),
-    )
+    held = periods.groupBy(*keys).agg(F.sum(F.col("node_count").cast("long") * F.greatest(F.col("hi") - F.col("lo"), F.lit(0))).alias("held_node_s"))
     jobs = inputs.jobs(spark, data_dir).join(scan.filter("reservation is not null").select("cluster", "line_no", "reservation"), ["cluster", "line_no"])
-    runs = jobs.select(*keys, "n_nodes", seconds("start_ts").alias("_s"), seconds("finish_ts").alias("_e")).join(F.broadcast(held.select(*keys, "_periods")), keys, "left")
-    # Periods come by start, so the time since the last one counted is new.
-    step = lambda seen, p: F.struct(
-        (seen["n"] + F.greatest(F.least(F.col("_e"), p["hi"]) - F.greatest(F.col("_s"), p["lo"], seen["end"]), F.lit(0))).alias("n"),
-        F.greatest(seen["end"], p["hi"]).alias("end"),
-    )
-    inside = F.aggregate("_periods", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-(1 << 60)).cast("long").alias("end")), step, lambda seen: seen["n"])
-    used = runs.groupBy(*keys).agg(
-        F.count("*").alias("n_jobs"), F.sum(F.coalesce(F.col("n_nodes"), F.lit(0)).cast("long") * F.coalesce(inside, F.lit(0))).alias("used_node_s")
-    )
-    whole = held.drop("_periods").join(used, keys, "full").fillna(0, ["n_jobs", "held_node_s", "used_node_s"])
+    runs = jobs.select(*keys, F.coalesce(F.col("n_nodes"), F.lit(0)).cast("long").alias("n"), seconds("start_ts").alias("s"), seconds("finish_ts").alias("e"))
+    # Overlapping periods become one; jobs meet the periods of the days that they run on.
+    order = Window.partitionBy(*keys).orderBy("lo", "hi")
+    apart = F.coalesce((F.col("lo") > F.max("hi").over(order.rowsBetween(Window.unboundedPreceding, -1))).cast("int"), F.lit(1))
+    joined = periods.filter("lo < hi").withColumn("_apart", apart).withColumn("_nth", F.sum("_apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = in_blocks(joined.groupBy(*keys, "_nth").agg(F.min("lo").alias("s"), F.max("hi").alias("e")), DAY_S)
+    inside = F.greatest(F.least("e", "_e") - F.greatest("s", "_s"), F.lit(0))
+    used = in_blocks(runs, DAY_S).join(joined.select(*keys, "block", F.col("s").alias("_s"), F.col("e").alias("_e")), [*keys, "block"]).groupBy(*keys).agg(F.sum(F.col("n") * inside).alias("used_node_s"))
+    used = runs.groupBy(*keys).agg(F.count("*").alias("n_jobs")).join(used, keys, "left")
+    whole = held.join(used, keys, "full").fillna(0, ["n_jobs", "held_node_s", "used_node_s"])
     return whole.select(*keys, "n_jobs", "held_node_s", "used_node_s", F.try_divide(F.col("used_node_s").cast("double"), F.col("held_node_s")).alias("used_share"))
