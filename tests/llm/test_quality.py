@@ -2,8 +2,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from jobtrace.llm import quality, weak_labels
+from jobtrace.llm.words import CASED, blocks, hashed_words
 
 
 def plain(text):
@@ -26,6 +28,14 @@ def test_measures_equal_a_plain_count(spark):
         assert not (r.kept and r.base_failed)
 
 
+def test_repeated_windows_are_found_for_many_texts_at_once():
+    rng = random.Random(7)
+    texts = ["".join(rng.choice(["a ", "A ", "é\n"]) for _ in range(rng.choice([0, 5, 8, 30, 200]))) for _ in range(300)]
+    ((_, data, offsets),) = blocks(pa.array(texts))
+    counts = quality.repeated_words(*hashed_words(data, offsets, CASED))
+    assert counts.tolist() == [plain(text)[-1] for text in texts] and counts.any()
+
+
 def test_reliability_of_rules_is_found():
     rng = np.random.default_rng(1)
     truth = rng.random(20_000) < 0.8
