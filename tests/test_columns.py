@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobtrace.functions import columns as C
+from jobtrace.sources.exports import split_fields
 
 
 def _one(spark, expr, value, dtype="string"):
@@ -91,3 +92,10 @@ def test_truncated_score_order(spark):
 def test_plain_number_text(spark):
     df = spark.createDataFrame([(50.0,), (1.5,), (None,)], "v double")
     assert [r[0] for r in df.select(C.plain_number_text(F.col("v"))).collect()] == ["50", "1.5", None]
+
+
+def test_lines_are_split_once(spark):
+    texts = ["", ",", ",,", "a", "a,", "a,,b,", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(split_fields(F.col("t")).alias("p")).collect()
+    assert [r.p for r in rows] == [[], [""], ["", ""], ["a"], ["a"], ["a", "", "b"], None]
+    assert str(split_fields(F.col("t"))).count("split(") == 1
