@@ -99,3 +99,7 @@ def test_lines_are_split_once(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(split_fields(F.col("t")).alias("p")).collect()
     assert [r.p for r in rows] == [[], [""], ["", ""], ["a"], ["a"], ["a", "", "b"], None]
     assert str(split_fields(F.col("t"))).count("split(") == 1
+
+
+def test_node_lists_are_parsed_once(spark):
+    assert str(C.parse_node_list("t")).count("regexp_extract_all(") == 1
