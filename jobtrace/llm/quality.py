@@ -3,23 +3,18 @@
 Each rule finds a text good or bad or abstains. Over the whole corpus, the
 agreement of the rules shows how far each can be trusted; a text stays if it is
 probably good given all votes. Only texts that fail the two hard limits go
-whatever the rules say. Repeats are found on hashes of the words, a block of
-texts at a time; all other columns are Spark expressions.
+whatever the rules say. All columns are Spark expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from jobtrace.llm import weak_labels
-from jobtrace.llm.words import CASED, blocks, hashed_words
 from jobtrace.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -28,48 +23,25 @@ SPACES = "[ \\t-\\r]+"
 WINDOW = 8
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _OTHERS = ("n_lines", "n_letters", "n_capitals", "n_ended_lines", "n_marks")
-
-
 #: Words without a letter or digit.
 MARKS = "(?<![^ \\t-\\r])[^ \\t-\\r\\p{L}\\p{N}]++(?![^ \\t-\\r])"
-_FACTOR = 0xD6E8FEB86659FD93  # odd, so no word of a window loses bits of its hash
 
 
-def repeated_words(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each row, how many of its words are in windows that the row holds
-    twice or more. ``first`` says where each row's words start."""
-    counts = np.zeros(len(first) - 1, np.int64)
-    row = np.repeat(np.arange(len(counts)), np.maximum(np.diff(first) - WINDOW + 1, 0))
-    if not len(row):
-        return counts
-    keys, width = words, 1
+def _with_windows(rows: DataFrame) -> DataFrame:
+    """``rows`` and ``_windows``, a hash of each window of :data:`WINDOW` of their
+    ``_words`` in order; none of fewer words."""
+    rows, width = rows.withColumn("_windows", F.transform("_words", lambda word: F.xxhash64(word))), 1
     while width < WINDOW:  # each step joins two neighbours to one of twice the width
-        keys, width = keys[:-width] * np.uint64(pow(_FACTOR, width, 1 << 64)) + keys[width:], 2 * width
-    starts = np.arange(len(row)) - np.searchsorted(row, row) + first[row]
-    keys = keys[starts] + row.astype(np.uint64) * np.uint64(_FACTOR)
-    ordered = np.sort(keys)
-    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
-    if len(repeated):
-        edges = np.zeros(len(words) + 1, np.int64)
-        found = starts[repeated[np.minimum(np.searchsorted(repeated, keys), len(repeated) - 1)] == keys]
-        edges[found] += 1
-        edges[found + WINDOW] -= 1
-        covered = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
-        counts = covered[first[1:]] - covered[first[:-1]]
-    return counts
-
-
-def _with_repeats(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` and ``_repeats``, the number of words in repeated windows."""
-    place = docs.columns.index(text)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [repeated_words(*hashed_words(data, offsets, CASED)) for _, data, offsets in blocks(batch.column(place))]
-            counts = pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, counts], names=[*batch.schema.names, "_repeats"])
-
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("_repeats", LongType())]))
+        n = F.greatest(F.size("_windows") - width, F.lit(0))
+        joined = F.zip_with(F.slice("_windows", 1, n), F.slice("_windows", width + 1, n), lambda a, b: F.xxhash64(a, b))
+        rows, width = rows.withColumn("_windows", joined), 2 * width
+    return rows
+
+
+def _repeated_words(starts: Column) -> Column:
+    """Words that the windows starting at these sorted places cover."""
+    step = lambda seen, at: F.struct((seen["n"] + at + WINDOW - F.greatest(seen["end"], at)).alias("n"), (at + WINDOW).alias("end"))
+    return F.aggregate(starts, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), step, lambda seen: seen["n"])
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -77,8 +49,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     A null text has no words; lines without a word don't count."""
     value = F.coalesce(F.col(text), F.lit(""))
     removed = lambda pattern: F.length(value) - F.length(F.regexp_replace(value, pattern, ""))
-    docs = docs.drop(*(c for c in chain(MEASURES, _OTHERS) if c != text))
-    rows = _with_repeats(docs, text).withColumns({
+    rows = docs.drop(*(c for c in chain(MEASURES, _OTHERS) if c != text)).withColumns({
         "_words": F.array_remove(F.split(value, SPACES), ""),
         "_lines": F.filter(F.split(value, "\n"), lambda line: line.rlike("[^ \\t-\\r]")),
         "n_symbols": F.regexp_count(value, F.lit(f"[{SYMBOLS}]")).cast("long"),
@@ -86,14 +57,19 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_letters": removed("\\p{L}+").cast("long"),
         "n_capitals": removed("\\p{Lu}+").cast("long"),
     })
-    return rows.withColumns({
+    rows = _with_windows(rows).withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_ended_lines": F.size(F.filter("_lines", lambda line: line.rlike("[.!?:;\"'”»)][ \\t-\\r]*$"))).cast("long"),
-        "n_repeat_words": F.col("_repeats"),
-    }).drop("_words", "_lines", "_repeats")
+    }).drop("_words", "_lines")
+    # Most texts repeat nothing; only the others sort their windows.
+    by_hash = F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    rows = rows.withColumn("_sorted", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), by_hash)).drop("_windows")
+    same = lambda item, k: (item["h"] == F.get("_sorted", k - 1)["h"]) | (item["h"] == F.get("_sorted", k + 1)["h"])
+    starts = F.array_sort(F.transform(F.filter("_sorted", lambda item, k: F.coalesce(same(item, k), F.lit(False))), lambda item: item["i"]))
+    return rows.withColumn("n_repeat_words", F.coalesce(_repeated_words(starts), F.lit(0)).cast("long")).drop("_sorted")
 
 
 def rule_votes() -> list[Column]:

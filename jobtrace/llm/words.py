@@ -1,7 +1,7 @@
 """Hashes of all words of a batch of texts, computed on the UTF-8 bytes at once.
 
 A table of 256 entries says what each byte counts as: 0 separates words, any
-other value is the byte to hash (this is where A-Z may become a-z). Separators are
+other value is the byte to hash (this is where A-Z become a-z). Separators are
 ASCII, so words never split a character.
 """
 
@@ -18,17 +18,16 @@ _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _POWERS: list[np.ndarray] = []
 
 
-def byte_table(separators: bytes, cased: bool = False) -> np.ndarray:
-    """Every byte is part of a word but ``separators``; A-Z count as a-z unless ``cased``."""
+def byte_table(separators: bytes) -> np.ndarray:
+    """Every byte is part of a word but ``separators``; A-Z count as a-z."""
     table = np.arange(256, dtype=np.uint8)
-    table[65:91] += 0 if cased else 32
+    table[65:91] += 32
     table[np.frombuffer(separators, np.uint8)] = 0
     table[0] = 0 if 0 in separators else 255  # 255 occurs in no UTF-8 text
     return table
 
 
 SPACED = byte_table(b" \t\n\x0b\x0c\r")
-CASED = byte_table(b" \t\n\x0b\x0c\r", cased=True)
 ALPHANUMERIC = byte_table(bytes(set(range(128)) - set(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")))
 
 

@@ -2,10 +2,8 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 
 from jobtrace.llm import quality, weak_labels
-from jobtrace.llm.words import CASED, blocks, hashed_words
 
 
 def plain(text):
@@ -28,12 +26,18 @@ def test_measures_equal_a_plain_count(spark):
         assert not (r.kept and r.base_failed)
 
 
-def test_repeated_windows_are_found_for_many_texts_at_once():
+def test_repeated_windows_are_found_for_many_texts_at_once(spark):
     rng = random.Random(7)
     texts = ["".join(rng.choice(["a ", "A ", "é\n"]) for _ in range(rng.choice([0, 5, 8, 30, 200]))) for _ in range(300)]
-    ((_, data, offsets),) = blocks(pa.array(texts))
-    counts = quality.repeated_words(*hashed_words(data, offsets, CASED))
-    assert counts.tolist() == [plain(text)[-1] for text in texts] and counts.any()
+    found = quality.measure(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    counts = [r.n_repeat_words for r in found.orderBy("doc_id").collect()]
+    assert counts == [plain(text)[-1] for text in texts] and any(counts)
+
+
+def test_texts_are_measured_without_python_workers(spark):
+    found = quality.measure(spark.range(3).selectExpr("id doc_id", "'a b' text"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Project" in plan and not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_reliability_of_rules_is_found():
