@@ -3,9 +3,11 @@ on a change, typed read-back, and publishing a collection once per date."""
 
 import pyspark.sql.functions as F
 
+from jobtrace.operators import jobs
 from jobtrace.operators.jobs import JOB_TABLE_COLUMNS
 from jobtrace.operators.snapshots import publish_collection
 from jobtrace.sources import tables
+from jobtrace.sources.exports import SCAN_COLUMNS
 from jobtrace.sources.job_store import resolve_builds, read_job_table, source_fingerprint
 
 
@@ -70,3 +72,15 @@ def test_publish_once_per_date(spark, data_root, tmp_path):
             assert second[cluster] == (published, reason)
     sealed = spark.read.parquet(f"{store}/manifest")
     assert sealed.count() == sum(1 for p, _ in first.values() if p)
+
+
+def test_more_jobs_make_more_parts_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_PER_PART", 100)
+    given = {
+        "cluster": "'c'", "line_no": "id", "job_id_raw": "cast(id as string)", "job_id": "cast(id as string)", "submit": "'2025-01-06T00:00:00'",
+        "start": "'2025-01-06T00:01:00'", "end_time": "'2025-01-06T00:02:00'", "nnodes": "'1'", "user_name": "'u'", "state": "'COMPLETED'",
+        "generated_at": "timestamp_ntz'2025-01-07 00:00:00'",
+    }
+    scan = spark.range(0, 2000, 1, 1).selectExpr(*(f"{given.get(c, 'cast(null as string)')} {c}" for c in [*SCAN_COLUMNS, "generated_at"]))
+    sizes = [r["count"] for r in jobs.build_job_table(scan).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 250
