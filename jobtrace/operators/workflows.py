@@ -1,7 +1,7 @@
 """Workflows of jobs that wait on one another, and what decides how soon they finish.
 
 Jobs are linked to the jobs they wait on. Most workflows are small and are
-solved in one task each; one of very many jobs is solved layer by layer, each
+solved many to a task; one of very many jobs is solved layer by layer, each
 job once all jobs before it are.
 """
 
@@ -18,6 +18,8 @@ from jobtrace.session import materialize
 
 #: Links of a workflow that one task solves.
 SMALL = 100_000
+#: Jobs and links of the small workflows that are handed to a task at once, on average.
+PACK = 20_000
 NODE = ("cluster", "line_no")
 
 
@@ -83,17 +85,21 @@ def longest_path(runs: dict[int, int], before: dict[int, list[int]]) -> tuple[in
 _PATHS = "cluster string, workflow_id long, critical_s long, path array<long>"
 
 
-def _solved_in_tasks(rows: DataFrame) -> DataFrame:
+def _solved_in_tasks(rows: DataFrame, packs: int) -> DataFrame:
     """Paths of workflows whose rows ``(cluster, workflow_id, line_no, run_s,
-    before)`` fit into a task."""
+    before)`` fit into a task. As most have a few jobs only, they are handed over
+    in ``packs`` of many workflows."""
 
-    def solve(key: tuple, table: pa.Table) -> pa.Table:
-        lines = table["line_no"].to_pylist()
-        found = longest_path(dict(zip(lines, table["run_s"].to_pylist())), dict(zip(lines, table["before"].to_pylist())))
-        total, path = found or (None, None)
-        return pa.table([[key[0].as_py()], [key[1].as_py()], pa.array([total], pa.int64()), pa.array([path], pa.list_(pa.int64()))], names=["cluster", "workflow_id", "critical_s", "path"])
+    def solve(table: pa.Table) -> pa.Table:
+        runs, before = defaultdict(dict), defaultdict(dict)
+        for cluster, workflow, line, run_s, parents in zip(*(table[c].to_pylist() for c in ("cluster", "workflow_id", "line_no", "run_s", "before"))):
+            runs[cluster, workflow][line], before[cluster, workflow][line] = run_s, parents
+        found = [longest_path(runs[key], before[key]) or (None, None) for key in runs]
+        clusters, workflows = zip(*runs)
+        totals, paths = zip(*found)
+        return pa.table([pa.array(clusters, pa.string()), pa.array(workflows, pa.int64()), pa.array(totals, pa.int64()), pa.array(paths, pa.list_(pa.int64()))], names=["cluster", "workflow_id", "critical_s", "path"])
 
-    return rows.groupBy("cluster", "workflow_id").applyInArrow(solve, _PATHS)
+    return rows.groupBy(F.pmod(F.xxhash64("cluster", "workflow_id"), F.lit(packs)).alias("pack")).applyInArrow(solve, _PATHS)
 
 
 def _solved_in_layers(rows: DataFrame) -> DataFrame:
@@ -141,7 +147,7 @@ def workflow_critical_path(jobs: DataFrame, small: int = SMALL) -> DataFrame:
     A job waits on all ids that its submit line lists; an id means the last
     row with this label. The path is null where jobs wait in a circle.
     """
-    links = resolve_parents(jobs.select("cluster", "line_no", "job_id", "job_label", F.explode_outer(awaited_jobs("submit_line")).alias("parent_id")))
+    links = resolve_parents(materialize(jobs.select("cluster", "line_no", "job_id", "job_label", F.explode_outer(awaited_jobs("submit_line")).alias("parent_id"))))
     links = materialize(links.select("cluster", "node", "anc").distinct())
     before = links.groupBy("cluster", F.col("node").alias("line_no")).agg(F.collect_list("anc").alias("before"))
     rows = workflow_ids(links).join(jobs.select(*NODE, "job_id", "run_s", "submit_ts", "finish_ts"), list(NODE)).join(before, list(NODE), "left")
@@ -150,9 +156,11 @@ def workflow_critical_path(jobs: DataFrame, small: int = SMALL) -> DataFrame:
     sizes = materialize(rows.groupBy("cluster", "workflow_id").agg(F.count("*").alias("n_jobs"), span.alias("span_s"), F.sum(F.size("before") + 1).alias("_size")))
     columns = ["cluster", "workflow_id", "line_no", "run_s", "before"]
     of = lambda condition: rows.join(sizes.filter(condition).select("cluster", "workflow_id"), ["cluster", "workflow_id"], "left_semi").select(columns)
-    paths = _solved_in_tasks(of(F.col("_size") <= small))
+    (in_small,) = sizes.filter(F.col("_size") <= small).agg(F.coalesce(F.sum("_size"), F.lit(0))).first()
+    paths = _solved_in_tasks(of(F.col("_size") <= small), in_small // PACK + 1)
     if not sizes.filter(F.col("_size") > small).isEmpty():
         paths = paths.unionByName(_solved_in_layers(materialize(of(F.col("_size") > small))))
+    paths = materialize(paths)
     # The jobs' ids in place of their lines.
     steps = paths.select("cluster", "workflow_id", F.posexplode("path").alias("_nth", "line_no")).join(rows.select(*NODE, "job_id"), list(NODE))
     ids = steps.groupBy("cluster", "workflow_id").agg(F.transform(F.sort_array(F.collect_list(F.struct("_nth", "job_id"))), lambda x: x["job_id"]).alias("critical_path"))

@@ -5,7 +5,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from jobtrace.operators import workflows
 from jobtrace.operators.workflows import awaited_jobs, workflow_critical_path
 
 START = dt.datetime(2025, 1, 6)
@@ -83,3 +85,12 @@ def any_path(choices, parents, run, total):
     for rows in choices[1:]:
         sums = {i: {s + run[i] for p in parents[i] for s in sums.get(p, ())} for i in rows}
     return any(total in s for s in sums.values())
+
+
+def test_small_workflows_are_solved_many_at_a_time(spark):
+    rows = [("c", i, i, str(i), 5, START, START + dt.timedelta(seconds=5), f"sbatch -d afterok:{i - 1} x" if i % 2 else "sbatch x") for i in range(400)]
+    jobs = spark.createDataFrame(rows, "cluster string, line_no long, job_id long, job_label string, run_s long, submit_ts timestamp_ntz, finish_ts timestamp_ntz, submit_line string")
+    linked = jobs.select("cluster", (F.col("line_no") - F.col("line_no") % 2).alias("workflow_id"), "line_no", "run_s", F.when(F.col("line_no") % 2 == 1, F.array(F.col("line_no") - 1)).otherwise(F.array().cast("array<long>")).alias("before"))
+    found = workflows._solved_in_tasks(linked, packs=1).collect()
+    assert sorted((r.workflow_id, r.critical_s, r.path) for r in found) == [(i, 10, [i, i + 1]) for i in range(0, 400, 2)]
+    assert workflow_critical_path(jobs).filter("n_jobs = 2 and critical_s = 10").count() == 200
