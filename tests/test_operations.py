@@ -186,9 +186,12 @@ def test_text_and_delimited_exports_differ_as_made(spark):
         ("t", 9, "abc      ann    DONE "), ("t", 10, ""), ("d", 10, "'8,cut"), ("alone", 1, "1        ann    DONE "),
     ]
     made = lambda rows, schema: spark.createDataFrame(rows, schema)
-    found = comparison.compare_exports(
+    compared = comparison.compare_exports(
         made(lines, "file_name string, line_no long, line string"), made(files, "file_name string, cluster string, format string, generated_at timestamp_ntz, header string")
-    ).collect()
+    )
+    # Whole lines are not sorted before they are sent to where their job's lines are.
+    assert "SortAggregate" not in compared._jdf.queryExecution().executedPlan().toString()
+    found = compared.collect()
     assert sorted(map(tuple, found)) == [
         ("c", 3, "User", "benja+", "bernard"), ("c", 5, "JobIDRaw", "5", None), ("c", 6, "JobIDRaw", None, "6"), ("c", 7, "State", "WAIT", "DONE"),
     ]
