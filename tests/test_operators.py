@@ -92,6 +92,30 @@ def test_double_booking_brute_force(spark, data_root):
     assert got == want
 
 
+def test_double_booking_of_long_runs_equal_starts_and_several_ranges(spark):
+    jobs = spark.sql("""
+        select 'c' cluster, line_no, line_no + 100 job_id, nodes, cast(a as timestamp_ntz) start_ts, cast(b as timestamp_ntz) finish_ts from values
+        (1L, array(named_struct('lo', 0, 'hi', 99)), '2025-01-01 00:00:00', '2025-01-09 00:00:00'),
+        (2L, array(named_struct('lo', 30, 'hi', 33)), '2025-01-03 10:00:00', '2025-01-03 10:00:01'),
+        (3L, array(named_struct('lo', 90, 'hi', 95), named_struct('lo', 10, 'hi', 12)), '2025-01-01 00:00:00', '2025-01-02 06:00:00'),
+        (4L, array(named_struct('lo', 12, 'hi', 91)), '2025-01-02 05:59:59', '2025-01-03 10:00:00'),
+        (5L, array(named_struct('lo', 30, 'hi', 33)), '2025-01-03 10:00:00', '2025-01-03 12:00:00')
+        t(line_no, nodes, a, b)""")
+    pairs = load.node_double_booking(jobs)
+    got = {tuple(r) for r in pairs.selectExpr("line_no_a", "line_no_b", "job_id_a", "job_id_b", "shared_nodes", "string(overlap_from)", "string(overlap_to)").collect()}
+    assert got == {
+        (1, 2, 101, 102, 4, "2025-01-03 10:00:00", "2025-01-03 10:00:01"),
+        (1, 3, 101, 103, 9, "2025-01-01 00:00:00", "2025-01-02 06:00:00"),
+        (1, 4, 101, 104, 80, "2025-01-02 05:59:59", "2025-01-03 10:00:00"),
+        (1, 5, 101, 105, 4, "2025-01-03 10:00:00", "2025-01-03 12:00:00"),
+        (2, 5, 102, 105, 4, "2025-01-03 10:00:00", "2025-01-03 10:00:01"),
+        (3, 4, 103, 104, 3, "2025-01-02 05:59:59", "2025-01-02 06:00:00"),
+    }
+    # Only pairs with a job of several ranges are summed up; the others are not sent anywhere.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and plan.count("Aggregate") == 1
+
+
 def test_approximate_percentiles_within_tolerance(spark, data_root):
     d = f"{data_root}/sf0.01"
     approx = summaries.wait_percentiles_approx(spark, d).collect()
